@@ -1,0 +1,239 @@
+"""DuckDB SQL restating what the jobs return, over views named after the tables.
+
+Each constant computes one job's result independently of Spark (RE2 regular
+expressions, DuckDB's own date parsing and windows), so the tests can compare a
+job's rows with it. The views are raw_posts, scoring_requests and stop_words.
+"""
+
+# The text cleaner: lower-case, drop links, drop mentions, keep a-z and digits, squeeze.
+CLEAN_TEXT_EXPR = r"""trim(regexp_replace(regexp_replace(regexp_replace(lower(coalesce(text, '')),
+    '(?:http|www\.)[^ \t\n\x0B\f\r]+', ' ', 'g'), '@[A-Za-z0-9_]+', ' ', 'g'), '[^a-z0-9]+', ' ', 'g'))"""
+
+# The date with its zone word deleted and whitespace runs collapsed.
+DATE_NO_ZONE_EXPR = r"""regexp_replace(regexp_replace(date, '(:\d\d) [A-Za-z]* (\d)', '\1 \2', 'g'),
+    '[ \t\n\x0B\f\r]+', ' ', 'g')"""
+
+
+def _posted_at(date_no_zone: str) -> str:
+    piece = f"substr({date_no_zone}, 5, 24)"
+    return (
+        f"CASE WHEN regexp_full_match({piece}, '[A-Za-z]{{3}} [0-9]{{2}} [0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}} [0-9]{{4}}') "
+        f"THEN try_strptime({piece}, '%b %d %H:%M:%S %Y') END"
+    )
+
+
+POSTED_AT_EXPR = _posted_at(DATE_NO_ZONE_EXPR)
+
+# Raw posts with every derived column of the cleaners.
+POSTS_CTE = f"""cleaned AS (
+  SELECT *, {CLEAN_TEXT_EXPR} AS clean_text,
+         CAST(length(text) - length(replace(text, '!', '')) AS INTEGER) AS num_exclaim,
+         {POSTED_AT_EXPR} AS posted_at,
+         CASE WHEN target IS NOT DISTINCT FROM 0 THEN 0 ELSE 1 END AS label
+  FROM raw_posts),
+posts AS (
+  SELECT *, CAST(length(clean_text) AS INTEGER) AS char_count,
+         CAST(length(clean_text) - length(replace(clean_text, ' ', '')) + 1 AS INTEGER) AS total_words,
+         CAST(hour(posted_at) AS INTEGER) AS hour,
+         CAST(dayofweek(posted_at) + 1 AS INTEGER) AS dayofweek
+  FROM cleaned)"""
+
+CLEAN_POST_TEXT_SQL = f"WITH {POSTS_CTE} SELECT id, clean_text, num_exclaim, char_count, total_words FROM posts"
+
+EXCLAIM_COUNT_SQL = f"WITH {POSTS_CTE} SELECT id, num_exclaim FROM posts"
+
+LOWERCASE_TEXT_SQL = "SELECT id, lower(coalesce(text, '')) AS lower_text FROM raw_posts"
+
+_NO_URLS = r"regexp_replace(lower(coalesce(text, '')), '(?:http|www\.)[^ \t\n\x0B\f\r]+', ' ', 'g')"
+_NO_MENTIONS = f"regexp_replace({_NO_URLS}, '@[A-Za-z0-9_]+', ' ', 'g')"
+_LETTERS_ONLY = rf"regexp_replace({_NO_MENTIONS}, '[^a-z0-9 \t\n\x0B\f\r]', ' ', 'g')"
+
+STRIP_URLS_SQL = f"SELECT id, {_NO_URLS} AS no_urls FROM raw_posts"
+
+STRIP_MENTIONS_SQL = f"SELECT id, {_NO_MENTIONS} AS no_mentions FROM raw_posts"
+
+STRIP_SYMBOLS_SQL = f"SELECT id, {_LETTERS_ONLY} AS letters_only FROM raw_posts"
+
+SQUEEZE_WHITESPACE_SQL = (
+    rf"SELECT id, trim(regexp_replace({_LETTERS_ONLY}, '[ \t\n\x0B\f\r]+', ' ', 'g')) AS clean_text FROM raw_posts"
+)
+
+CHAR_COUNT_SQL = f"WITH {POSTS_CTE} SELECT id, char_count FROM posts"
+
+WORD_COUNT_SQL = f"WITH {POSTS_CTE} SELECT id, total_words FROM posts"
+
+STRIP_TIMEZONE_SQL = f"SELECT id, {DATE_NO_ZONE_EXPR} AS date_no_zone FROM raw_posts"
+
+PARSE_POST_DATE_SQL = f"WITH {POSTS_CTE} SELECT id, posted_at FROM posts"
+
+DATE_FEATURES_SQL = f"WITH {POSTS_CTE} SELECT id, hour, dayofweek FROM posts"
+
+BINARIZE_LABEL_SQL = f"WITH {POSTS_CTE} SELECT id, target, label FROM posts"
+
+PREPARE_POSTS_SQL = (
+    f"WITH {POSTS_CTE} SELECT id, hour, dayofweek, char_count, total_words, num_exclaim, clean_text, label FROM posts"
+)
+
+DEFAULT_TIMESTAMP_SQL = f"""WITH t AS (
+  SELECT request_id, received_at,
+         CASE WHEN date IS NULL THEN date_trunc('second', received_at AT TIME ZONE 'UTC')
+              ELSE {POSTED_AT_EXPR} END AS post_time
+  FROM scoring_requests)
+SELECT request_id, received_at, post_time, CAST(hour(post_time) AS INTEGER) AS hour,
+       CAST(dayofweek(post_time) + 1 AS INTEGER) AS dayofweek
+FROM t"""
+
+LABEL_COUNTS_SQL = f"""WITH {POSTS_CTE}, c AS (SELECT label, count(*) AS posts FROM posts GROUP BY label)
+SELECT label, posts, sum(posts) OVER () AS total_posts, CAST(count(*) OVER () AS INTEGER) AS classes FROM c"""
+
+CLASS_WEIGHTS_SQL = f"""WITH {POSTS_CTE}, c AS (SELECT label, count(*) AS n FROM posts GROUP BY label),
+w AS (SELECT label, sum(n) OVER () / n * count(*) OVER () AS class_weight FROM c)
+SELECT p.id, p.label, coalesce(w.class_weight, 1.0) AS class_weight FROM posts p LEFT JOIN w ON p.label = w.label"""
+
+HOURLY_SENTIMENT_PROFILE_SQL = f"""WITH {POSTS_CTE}
+SELECT hour, count(*) AS posts, avg(label) AS positive_share, avg(char_count) AS avg_char_count
+FROM posts GROUP BY hour"""
+
+HOUR_DISTRIBUTION_SQL = f"WITH {POSTS_CTE} SELECT hour, count(*) AS posts FROM posts GROUP BY hour"
+
+WEEKDAY_DISTRIBUTION_SQL = f"WITH {POSTS_CTE} SELECT dayofweek, count(*) AS posts FROM posts GROUP BY dayofweek"
+
+
+def _histogram(column: str, bins: int = 20) -> str:
+    return f"""WITH {POSTS_CTE},
+v AS (SELECT CAST({column} AS DOUBLE) AS x FROM posts WHERE {column} IS NOT NULL),
+s AS (SELECT min(x) AS lo, max(x) AS hi FROM v),
+b AS (SELECT CAST(CASE WHEN s.hi > s.lo THEN least(floor((v.x - s.lo) * {bins} / (s.hi - s.lo)) + 1, {bins}) ELSE 1 END AS INTEGER) AS bin
+      FROM v, s),
+c AS (SELECT bin, count(*) AS posts FROM b GROUP BY bin),
+g AS (SELECT CAST(i AS INTEGER) AS bin FROM range(1, {bins} + 1) r(i), s
+      WHERE s.lo IS NOT NULL AND (s.hi > s.lo OR i = 1))
+SELECT g.bin, s.lo + (g.bin - 1) * (s.hi - s.lo) / {bins} AS lower, s.lo + g.bin * (s.hi - s.lo) / {bins} AS upper,
+       coalesce(c.posts, 0) AS posts
+FROM g CROSS JOIN s LEFT JOIN c ON g.bin = c.bin"""
+
+
+CHAR_COUNT_HISTOGRAM_SQL = _histogram("char_count")
+
+WORD_COUNT_HISTOGRAM_SQL = _histogram("total_words")
+
+EXCLAIM_BY_LABEL_SQL = f"WITH {POSTS_CTE} SELECT num_exclaim, label, count(*) AS posts FROM posts GROUP BY num_exclaim, label"
+
+WEEKDAY_HOUR_ACTIVITY_SQL = f"""WITH {POSTS_CTE}
+SELECT dayofweek, hour, count(*) AS posts, avg(label) AS positive_share FROM posts GROUP BY dayofweek, hour"""
+
+EXCLAIM_RATE_BY_HOUR_SQL = f"""WITH {POSTS_CTE}
+SELECT hour, count(*) AS posts, avg(num_exclaim) AS avg_exclaim,
+       avg(CASE WHEN num_exclaim IS NULL THEN NULL WHEN num_exclaim > 0 THEN 1.0 ELSE 0.0 END) AS share_with_exclaim
+FROM posts GROUP BY hour"""
+
+AUTHOR_SENTIMENT_SUMMARY_SQL = f"""WITH {POSTS_CTE}
+SELECT author, count(*) AS posts, count(DISTINCT id) AS distinct_ids, avg(label) AS positive_share,
+       avg(char_count) AS avg_char_count, min(posted_at) AS first_post_at, max(posted_at) AS last_post_at
+FROM posts GROUP BY author"""
+
+TOP_AUTHORS_SQL = f"""WITH {POSTS_CTE},
+a AS (SELECT author, count(*) AS posts, avg(label) AS positive_share FROM posts WHERE author IS NOT NULL GROUP BY author),
+r AS (SELECT CAST(row_number() OVER (ORDER BY posts DESC, author ASC) AS INTEGER) AS rank, author, posts, positive_share FROM a)
+SELECT * FROM r WHERE rank <= 10"""
+
+MENTION_URL_USAGE_BY_LABEL_SQL = rf"""WITH {POSTS_CTE}
+SELECT label, count(*) AS posts,
+       count(*) FILTER (WHERE regexp_matches(lower(text), '@[A-Za-z0-9_]')) AS with_mention,
+       count(*) FILTER (WHERE regexp_matches(lower(text), '(?:http|www\.)[^ \t\n\x0B\f\r]')) AS with_url,
+       count(*) FILTER (WHERE contains(text, '!')) AS with_exclaim
+FROM posts GROUP BY label"""
+
+DAILY_SENTIMENT_TREND_SQL = f"""WITH {POSTS_CTE}
+SELECT CAST(posted_at AS DATE) AS day, count(*) AS posts, avg(label) AS positive_share,
+       count(DISTINCT author) AS authors
+FROM posts GROUP BY CAST(posted_at AS DATE)"""
+
+RAW_POST_QUALITY_REPORT_SQL = f"""WITH {POSTS_CTE},
+v AS (SELECT target, id, date, flag, author, text, count(*) AS copies FROM raw_posts
+      GROUP BY target, id, date, flag, author, text),
+r AS (SELECT
+  count(*) FILTER (WHERE target IS NULL) AS null_target,
+  count(*) FILTER (WHERE target IS NOT NULL AND target NOT IN (0, 4)) AS odd_target,
+  count(*) FILTER (WHERE date IS NULL OR date = '') AS missing_date,
+  count(*) FILTER (WHERE date IS NOT NULL AND date <> '' AND posted_at IS NULL) AS bad_date,
+  count(*) FILTER (WHERE text IS NULL) AS null_text,
+  count(*) FILTER (WHERE text IS NOT NULL AND clean_text = '') AS empty_clean_text,
+  count(*) FILTER (WHERE length(text) > 1000) AS long_text
+  FROM posts)
+SELECT 'null_target' AS "check", null_target AS "rows" FROM r
+UNION ALL SELECT 'odd_target', odd_target FROM r
+UNION ALL SELECT 'missing_date', missing_date FROM r
+UNION ALL SELECT 'bad_date', bad_date FROM r
+UNION ALL SELECT 'null_text', null_text FROM r
+UNION ALL SELECT 'empty_clean_text', empty_clean_text FROM r
+UNION ALL SELECT 'long_text', long_text FROM r
+UNION ALL SELECT 'repeated_row', CAST(coalesce(sum(copies - 1), 0) AS BIGINT) FROM v
+UNION ALL SELECT 'reused_id', count(*) FROM (SELECT id FROM v GROUP BY id HAVING count(*) > 1)"""
+
+QUARANTINE_INVALID_POSTS_SQL = f"""WITH {POSTS_CTE}
+SELECT target, id, date, flag, author, text,
+       CASE WHEN target IS NULL THEN 'null_target' WHEN posted_at IS NULL THEN 'bad_date'
+            WHEN text IS NULL THEN 'null_text' END AS reason
+FROM posts"""
+
+DUPLICATE_POST_IDS_SQL = """WITH v AS (
+  SELECT target, id, date, flag, author, text, count(*) AS copies FROM raw_posts
+  GROUP BY target, id, date, flag, author, text)
+SELECT id, sum(copies) AS "rows", count(*) AS versions,
+       count(DISTINCT target) + max(CASE WHEN target IS NULL THEN 1 ELSE 0 END) AS targets
+FROM v GROUP BY id HAVING sum(copies) > 1"""
+
+DEDUP_SCORING_REQUESTS_SQL = """SELECT request_id, any_value(received_at) AS received_at, any_value(channel) AS channel,
+       any_value(text) AS text, any_value(date) AS date, count(*) AS deliveries
+FROM scoring_requests GROUP BY request_id"""
+
+REQUEST_LATENESS_PROFILE_SQL = f"""WITH d AS (
+  SELECT request_id, any_value(received_at) AS received_at, any_value(channel) AS channel, any_value(date) AS date
+  FROM scoring_requests GROUP BY request_id),
+t AS (SELECT channel, (epoch_us(received_at) - epoch_us({POSTED_AT_EXPR})) / 1e6 AS lag,
+             {POSTED_AT_EXPR} AS post_time FROM d)
+SELECT channel, count(*) AS requests, count(post_time) AS dated, avg(lag) AS avg_lag_seconds,
+       min(lag) AS min_lag_seconds, max(lag) AS max_lag_seconds
+FROM t GROUP BY channel"""
+
+# Tokens of the cleaned text, and terms: tokens that are not stop words.
+TERMS_CTE = f"""{POSTS_CTE},
+sw AS (SELECT list(lower(word)) AS words FROM stop_words),
+tok AS (SELECT *, list_filter(string_split_regex(lower(clean_text), '[^A-Za-z0-9_]+'), lambda x: length(x) >= 2) AS tokens
+        FROM posts),
+termed AS (SELECT tok.*, list_filter(tokens, lambda x: NOT list_contains(sw.words, lower(x))) AS terms
+           FROM tok CROSS JOIN sw),
+numbered AS (SELECT row_number() OVER () AS rn, * FROM termed)"""
+
+TOKENIZE_POSTS_SQL = f"WITH {TERMS_CTE} SELECT id, tokens FROM termed"
+
+REMOVE_STOP_WORDS_SQL = f"WITH {TERMS_CTE} SELECT id, terms FROM termed"
+
+TOKEN_DOCUMENT_FREQUENCY_SQL = f"""WITH {TERMS_CTE},
+u AS (SELECT rn, unnest(terms) AS term FROM numbered)
+SELECT term, count(DISTINCT rn) AS docs, count(*) AS occurrences FROM u GROUP BY term"""
+
+TOP_TERMS_PER_CLASS_SQL = f"""WITH {TERMS_CTE},
+u AS (SELECT rn, label, unnest(terms) AS term FROM numbered),
+s AS (SELECT label, term, count(*) AS occurrences, count(DISTINCT rn) AS docs FROM u GROUP BY label, term),
+r AS (SELECT label, CAST(row_number() OVER (PARTITION BY label ORDER BY occurrences DESC, term ASC) AS INTEGER) AS rank,
+             term, occurrences, docs FROM s)
+SELECT * FROM r WHERE rank <= 20"""
+
+NUMERIC_FEATURE_VECTORS_SQL = f"""WITH {POSTS_CTE}
+SELECT id, [coalesce(CAST(hour AS DOUBLE), 'NaN'::DOUBLE), coalesce(CAST(dayofweek AS DOUBLE), 'NaN'::DOUBLE),
+            coalesce(CAST(char_count AS DOUBLE), 'NaN'::DOUBLE), coalesce(CAST(total_words AS DOUBLE), 'NaN'::DOUBLE),
+            coalesce(CAST(num_exclaim AS DOUBLE), 'NaN'::DOUBLE)] AS numeric
+FROM posts"""
+
+_FEATURES = ["hour", "dayofweek", "char_count", "total_words", "num_exclaim"]
+
+NUMERIC_FEATURE_SCALES_SQL = f"""WITH {POSTS_CTE},
+k AS (SELECT * FROM posts WHERE {' AND '.join(f'{c} IS NOT NULL' for c in _FEATURES)}),
+s AS (SELECT count(*) AS n, {', '.join(f'stddev_samp({c}) AS s{i}' for i, c in enumerate(_FEATURES))} FROM k)
+""" + "\nUNION ALL ".join(
+    f"SELECT {i} AS position, '{c}' AS feature, n AS \"rows\", s{i} AS std, "
+    f"CASE WHEN s{i} IS NULL THEN NULL WHEN s{i} = 0 THEN 0.0 ELSE 1.0 / s{i} END AS factor FROM s"
+    for i, c in enumerate(_FEATURES)
+)
