@@ -457,15 +457,18 @@ def score_raw_posts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def score_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ten probability bins of width 0.1, with posts and positives per bin, empty bins included."""
-    scored = _scored_posts(spark, data_dir).where(F.col("p_positive").isNotNull())
+    scored = _scored_posts(spark, data_dir)
     bin_of = F.least(F.floor(F.col("p_positive") * 10), F.lit(9)).cast("int")
-    counts = scored.groupBy(bin_of.alias("bin")).agg(
-        F.count(F.lit(1)).alias("posts"), F.count_if(F.col("label") == 1).alias("positives")
-    )
-    grid = spark.range(10).select(F.col("id").cast("int").alias("bin"))
-    return grid.join(F.broadcast(counts), "bin", "left").select(
-        "bin", F.coalesce("posts", F.lit(0)).alias("posts"), F.coalesce("positives", F.lit(0)).alias("positives")
+    in_bin = [bin_of == b for b in range(10)]
+    counts = scored.agg(
+        *[F.count_if(c).alias(f"_p{b}") for b, c in enumerate(in_bin)],
+        *[F.count_if(c & (F.col("label") == 1)).alias(f"_q{b}") for b, c in enumerate(in_bin)],
     )
+    grid = F.array(*[
+        F.struct(F.lit(b).alias("bin"), F.col(f"_p{b}").alias("posts"), F.col(f"_q{b}").alias("positives"))
+        for b in range(10)
+    ])
+    return counts.select(F.explode(grid).alias("_g")).select("_g.*")
 
 
 def score_conversation_turns(spark: SparkSession, data_dir: str) -> DataFrame:

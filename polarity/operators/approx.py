@@ -39,8 +39,8 @@ def heavy_hitter_terms(with_terms: DataFrame, share: float = 0.001, error: float
     if not 0 <= error <= share:
         raise ValueError("need 0 <= error <= share")
     terms = with_terms.select(F.explode("terms").alias("term"))
-    total = with_terms.select(F.sum(F.size("terms"))).scalar()
     counts = terms.groupBy("term").agg(F.count(F.lit(1)).alias("occurrences"))
+    total = counts.select(F.sum("occurrences")).scalar()
     return counts.where(F.col("occurrences") >= F.lit(float(share)) * total)
 
 

@@ -30,15 +30,38 @@ def _ratio(num: Column, den: Column) -> Column:
     return F.coalesce(F.try_divide(num.cast("double"), den.cast("double")), F.lit(0.0))
 
 
+def score_cells(scored: DataFrame, label: str = "label", prediction: str = "prediction", score: str | None = None) -> DataFrame:
+    """Rows per (label, prediction[, score]) combination, NULLs kept as their own values.
+
+    Every count-based metric, and with a score the ROC curve, is derived from
+    this one aggregation; when several metrics are computed together they share
+    its shuffle, so the scored input is evaluated once.
+    """
+    keys = [_c(label).cast("int").alias("label"), _c(prediction).cast("int").alias("prediction")]
+    if score is not None:
+        keys.append(_c(score).cast("double").alias("score"))
+    return scored.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"))
+
+
+def _outcomes(cells: DataFrame) -> DataFrame:
+    y, p, n = F.col("label"), F.col("prediction"), F.col("n")
+
+    def total(cond: Column) -> Column:
+        return F.coalesce(F.sum(F.when(cond, n)), F.lit(0)).cast("long")
+
+    return cells.agg(
+        total((y == 1) & (p == 1)).alias("tp"),
+        total((y == 0) & (p == 0)).alias("tn"),
+        total((y == 0) & (p == 1)).alias("fp"),
+        total((y == 1) & (p == 0)).alias("fn"),
+        total(y == p).alias("correct"),
+        F.coalesce(F.sum(n), F.lit(0)).cast("long").alias("rows"),
+    )
+
+
 def outcome_counts(scored: DataFrame, label: str = "label", prediction: str = "prediction") -> DataFrame:
     """tp, tn, fp, fn for class 1; rows with a label or prediction outside {0, 1} count nowhere."""
-    y, p = _c(label), _c(prediction)
-    return scored.agg(
-        F.count_if((y == 1) & (p == 1)).alias("tp"),
-        F.count_if((y == 0) & (p == 0)).alias("tn"),
-        F.count_if((y == 0) & (p == 1)).alias("fp"),
-        F.count_if((y == 1) & (p == 0)).alias("fn"),
-    )
+    return _outcomes(score_cells(scored, label, prediction)).select("tp", "tn", "fp", "fn")
 
 
 def precision_positive(scored: DataFrame, label: str = "label", prediction: str = "prediction") -> DataFrame:
@@ -53,32 +76,25 @@ def recall_positive(scored: DataFrame, label: str = "label", prediction: str = "
     return o.select(_ratio(F.col("tp"), F.col("tp") + F.col("fn")).alias("recall"))
 
 
+def _accuracy(cells: DataFrame) -> DataFrame:
+    o = _outcomes(cells)
+    return o.select(F.try_divide(F.col("correct").cast("double"), F.col("rows").cast("double")).alias("accuracy"))
+
+
 def accuracy_rate(scored: DataFrame, label: str = "label", prediction: str = "prediction") -> DataFrame:
     """Share of rows whose prediction equals the label, unweighted; NULL for no rows."""
-    return scored.agg(
-        F.try_divide(
-            F.count_if(_c(label) == _c(prediction)).cast("double"), F.count(F.lit(1)).cast("double")
-        ).alias("accuracy")
-    )
+    return _accuracy(score_cells(scored, label, prediction))
 
 
 def confusion_counts(scored: DataFrame, label: str = "label", prediction: str = "prediction") -> DataFrame:
     """Rows per (label, prediction) pair, both as integers."""
-    return scored.groupBy(
-        _c(label).cast("int").alias("label"), _c(prediction).cast("int").alias("prediction")
-    ).agg(F.count(F.lit(1)).alias("n"))
+    return score_cells(scored, label, prediction)
 
 
-def weighted_f1(scored: DataFrame, label: str = "label", prediction: str = "prediction") -> DataFrame:
-    """F1 per true class, averaged with the classes' row shares as weights.
-
-    Each (label, prediction, n) cell feeds its label's row count and true
-    positives and its prediction's predicted count; F1_c = 2 tp / (labelled +
-    predicted). Classes only ever predicted weigh nothing.
-    """
-    cells = confusion_counts(scored, label, prediction).where(F.col("label").isNotNull())
+def _weighted_f1(cells: DataFrame) -> DataFrame:
+    pairs = cells.groupBy("label", "prediction").agg(F.sum("n").alias("n")).where(F.col("label").isNotNull())
     zero = F.lit(0).cast("long")
-    contributions = cells.select(
+    contributions = pairs.select(
         F.explode(
             F.array(
                 F.struct(
@@ -105,6 +121,16 @@ def weighted_f1(scored: DataFrame, label: str = "label", prediction: str = "pred
     )
 
 
+def weighted_f1(scored: DataFrame, label: str = "label", prediction: str = "prediction") -> DataFrame:
+    """F1 per true class, averaged with the classes' row shares as weights.
+
+    Each (label, prediction, n) cell feeds its label's row count and true
+    positives and its prediction's predicted count; F1_c = 2 tp / (labelled +
+    predicted). Classes only ever predicted weigh nothing.
+    """
+    return _weighted_f1(score_cells(scored, label, prediction))
+
+
 def confusion_matrix(
     scored: DataFrame, label: str = "label", prediction: str = "prediction", classes: Sequence[int] = (0, 1)
 ) -> DataFrame:
@@ -125,14 +151,28 @@ def confusion_matrix(
     )
 
 
+def _totals_from_cells(cells: DataFrame) -> DataFrame:
+    """Per distinct score: positives and negatives.
+
+    Rows with a NULL label or score count as neither, through conditional sums
+    rather than a filter: a filter on the score would be pushed down to where
+    the score is computed and evaluate it twice.
+    """
+    y, n = F.col("label"), F.col("n")
+    known = F.col("score").isNotNull()
+    return cells.groupBy("score").agg(
+        F.coalesce(F.sum(F.when(known & (y == 1), n)), F.lit(0)).alias("pos"),
+        F.coalesce(F.sum(F.when(known & (y == 0), n)), F.lit(0)).alias("neg"),
+    )
+
+
 def _score_totals(scored: DataFrame, label: str, score: str) -> DataFrame:
-    """Per distinct score: positives and negatives. Rows with NULL label or score are left out."""
+    """Per distinct score of ``scored``: positives and negatives."""
     y, s = _c(label), _c(score)
-    return (
-        scored.where(y.isNotNull() & s.isNotNull())
-        .groupBy(s.cast("double").alias("score"))
-        .agg(F.count_if(y == 1).alias("pos"), F.count_if(y == 0).alias("neg"))
+    cells = scored.groupBy(y.cast("int").alias("label"), s.cast("double").alias("score")).agg(
+        F.count(F.lit(1)).alias("n")
     )
+    return _totals_from_cells(cells)
 
 
 def _bucket_of(value: Column, cuts: Column, steps: int) -> Column:
@@ -177,7 +217,7 @@ def _running_totals(totals: DataFrame, buckets: int = ROC_BUCKETS) -> DataFrame:
     )
     inside = Window.partitionBy("_bucket").orderBy("score").rowsBetween(Window.unboundedPreceding, -1)
     return (
-        bucketed.join(F.broadcast(offsets), "_bucket")
+        bucketed.join(F.broadcast(offsets), "_bucket", "left")
         .withColumn("pos_below", F.col("_pos_before") + F.coalesce(F.sum("pos").over(inside), F.lit(0)))
         .withColumn("neg_below", F.col("_neg_before") + F.coalesce(F.sum("neg").over(inside), F.lit(0)))
         .drop("_bucket", "_pos_before", "_neg_before")
@@ -190,7 +230,11 @@ def roc_auc(scored: DataFrame, label: str = "label", score: str = "score", bucke
     AUC = sum over distinct scores of pos * (neg_below + neg / 2) / (P * N);
     NULL when either class is absent.
     """
-    running = _running_totals(_score_totals(scored, label, score), buckets)
+    return _auc(_score_totals(scored, label, score), buckets)
+
+
+def _auc(totals: DataFrame, buckets: int = ROC_BUCKETS) -> DataFrame:
+    running = _running_totals(totals, buckets)
     pos, neg = F.col("pos").cast("double"), F.col("neg").cast("double")
     return running.agg(
         F.sum(pos * (F.col("neg_below").cast("double") + neg / 2)).alias("_u"),
@@ -205,7 +249,7 @@ def roc_curve_points(scored: DataFrame, label: str = "label", score: str = "scor
     """Per distinct score t: tp and fp with score >= t, and their rates (NULL if a class is absent)."""
     totals = _score_totals(scored, label, score)
     grand = totals.select(F.struct(F.sum("pos").alias("p"), F.sum("neg").alias("n"))).scalar()
-    running = _running_totals(totals, buckets)
+    running = _running_totals(totals, buckets).where(F.col("score").isNotNull())
     tp = grand["p"] - F.col("pos_below")
     fp = grand["n"] - F.col("neg_below")
     return running.select(
@@ -247,10 +291,11 @@ def evaluation_report(
 ) -> DataFrame:
     """One row: AUC (exact), weighted F1, accuracy, and class-1 precision and recall."""
     spark = scored.sparkSession
-    auc = roc_auc(scored, label, score, buckets).scalar()
-    f1 = weighted_f1(scored, label, prediction).scalar()
-    acc = accuracy_rate(scored, label, prediction).scalar()
-    outcome = outcome_counts(scored, label, prediction).select(F.struct("tp", "fp", "fn").alias("o")).scalar()
+    cells = score_cells(scored, label, prediction, score)
+    auc = _auc(_totals_from_cells(cells), buckets).scalar()
+    f1 = _weighted_f1(cells).scalar()
+    acc = _accuracy(cells).scalar()
+    outcome = _outcomes(cells).select(F.struct("tp", "fp", "fn").alias("o")).scalar()
     return spark.range(1).select(
         auc.alias("AUC"),
         f1.alias("f1_score"),

@@ -54,29 +54,37 @@ def equal_width_histogram(df: DataFrame, value_col: str, bins: int = 20) -> Data
     NULLs are dropped. Value x goes to bin floor((x - lo) * n / (hi - lo)) + 1,
     capped at n, so the last bin is closed. Every bin 1..n is returned, empty ones
     with 0; a single bin 1 when lo equals hi; no rows when no value remains.
+
+    Values are first counted per distinct value; the range comes from that small
+    table and all bins are counted in one conditional aggregation, so the input
+    is read once and no filter or join lands on the (possibly costly) value.
     """
     if bins < 1:
         raise ValueError("bins must be at least 1")
-    spark = df.sparkSession
-    values = df.select(F.col(value_col).cast("double").alias("x")).where(F.col("x").isNotNull())
+    values = df.groupBy(F.col(value_col).cast("double").alias("x")).agg(_rows().alias("n"))
     stats = values.select(F.struct(F.min("x").alias("lo"), F.max("x").alias("hi")).alias("s")).scalar()
     lo, hi = stats["lo"], stats["hi"]
     n = F.lit(bins)
-    bin_of = F.when(
-        hi > lo, F.least(F.floor((F.col("x") - lo) * n / (hi - lo)) + 1, n)
-    ).otherwise(F.lit(1))
-    counts = values.groupBy(bin_of.cast("int").alias("bin")).agg(_rows().alias("posts"))
-    grid = spark.range(1, bins + 1).select(F.col("id").cast("int").alias("bin"))
-    grid = grid.where(lo.isNotNull() & ((hi > lo) | (F.col("bin") == 1)))
+    bin_of = (
+        F.when(F.col("x").isNull(), F.lit(None))
+        .when(hi > lo, F.least(F.floor((F.col("x") - lo) * n / (hi - lo)) + 1, n))
+        .otherwise(F.lit(1))
+        .cast("int")
+    )
+    per_bin = values.withColumn("_bin", bin_of).agg(
+        *[F.coalesce(F.sum(F.when(F.col("_bin") == b, F.col("n"))), F.lit(0)).alias(f"_b{b}") for b in range(1, bins + 1)]
+    )
     width = (hi - lo) / n
+    grid = F.array(*[F.struct(F.lit(b).alias("bin"), F.col(f"_b{b}").alias("posts")) for b in range(1, bins + 1)])
     return (
-        grid.join(F.broadcast(counts), "bin", "left")
+        per_bin.select(F.explode(grid).alias("_g"))
         .select(
-            "bin",
-            (lo + (F.col("bin") - 1) * width).alias("lower"),
-            (lo + F.col("bin") * width).alias("upper"),
-            F.coalesce(F.col("posts"), F.lit(0)).alias("posts"),
+            F.col("_g.bin").alias("bin"),
+            (lo + (F.col("_g.bin") - 1) * width).alias("lower"),
+            (lo + F.col("_g.bin") * width).alias("upper"),
+            F.col("_g.posts").cast("long").alias("posts"),
         )
+        .where(lo.isNotNull() & ((hi > lo) | (F.col("bin") == 1)))
     )
 
 

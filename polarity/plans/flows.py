@@ -73,13 +73,18 @@ def fit_report_frame(spark: SparkSession, report: FitReport, with_skipped: bool
 
 
 def scored_for_metrics(model: PipelineModel, prepared: DataFrame) -> DataFrame:
-    """(label, score, prediction) of the rows the model can score; prediction is 1 when score > 0.5."""
-    p = with_positive_probability(model, prepared).where(F.col("p_positive").isNotNull())
-    return p.select(
+    """(label, score, prediction) of the rows the model can score; prediction is 1 when score > 0.5.
+
+    The scores are checkpointed before rows without a score are dropped, so the
+    model runs once per row: a filter on the score ahead of the checkpoint would
+    be pushed down to the model and score every row twice.
+    """
+    p = with_positive_probability(model, prepared).select(
         F.col("label"),
         F.col("p_positive").alias("score"),
         (F.col("p_positive") > 0.5).cast("int").alias("prediction"),
     )
+    return p.checkpoint(eager=True).where(F.col("score").isNotNull())
 
 
 def evaluate_model(model: PipelineModel, prepared: DataFrame) -> DataFrame:
@@ -87,8 +92,7 @@ def evaluate_model(model: PipelineModel, prepared: DataFrame) -> DataFrame:
 
     The scored rows are checkpointed once, since every metric reads them.
     """
-    scored = scored_for_metrics(model, prepared).checkpoint(eager=True)
-    return metrics.evaluation_report(scored)
+    return metrics.evaluation_report(scored_for_metrics(model, prepared))
 
 
 def evaluate_saved_model(
@@ -101,7 +105,7 @@ def evaluate_saved_model(
     metrics as written, as one row (auc, f1_score, accuracy, precision, recall).
     """
     model = load_model(model_dir)
-    scored = scored_for_metrics(model, read_split(spark, splits_dir, "test")).checkpoint(eager=True)
+    scored = scored_for_metrics(model, read_split(spark, splits_dir, "test"))
     write_json_record(metrics.evaluation_report(scored), metrics_path)
     write_parquet(metrics.confusion_matrix(scored), confusion_dir)
     written = spark.read.schema(METRICS_DDL).json(metrics_path)
@@ -145,7 +149,7 @@ def compare_feature_sets(spark: SparkSession, splits_dir: str, stop_words: Seque
     rows = []
     for variant, use_numeric in (("text_only", False), ("text_numeric", True)):
         model, _ = fit_sentiment_model(train, stop_words, use_numeric=use_numeric)
-        scored = scored_for_metrics(model, test).checkpoint(eager=True)
+        scored = scored_for_metrics(model, test)
         report = metrics.evaluation_report(scored)
         rows.append(
             report.select(
@@ -184,7 +188,7 @@ def train_on_labelled_text(
     train = split.where(F.col("split") == "train")
     test = split.where(F.col("split") == "test")
     model, _ = fit_sentiment_model(train, stop_words, use_numeric=False)
-    scored = scored_for_metrics(model, test).checkpoint(eager=True)
+    scored = scored_for_metrics(model, test)
     report = metrics.evaluation_report(scored).select(
         F.col("AUC").alias("auc"), "f1_score", "accuracy", "precision", "recall"
     )

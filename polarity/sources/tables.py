@@ -13,13 +13,28 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spreads a scan over all cores when it yields fewer partitions than there are cores.
+
+    A table stored as a few large row groups scans in a few tasks, and all the
+    per-row work after the scan (text cleaning, tokenising, scoring) would run
+    in them. Such a scan is redistributed round-robin, which no key skew can
+    unbalance. A scan that already has enough partitions, as a large table
+    split into many files has, is left as it is, without a shuffle.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores)
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return spark.read.parquet(table_path(data_dir, name))
+    return spread(spark.read.parquet(table_path(data_dir, name)))
 
 
 def read_raw_posts(spark: SparkSession, path: str) -> DataFrame:
     """Raw labelled posts from Parquet, cast to the six-column post schema."""
-    df = spark.read.parquet(path)
+    df = spread(spark.read.parquet(path))
     fields = [f.strip().split(" ") for f in RAW_POSTS_DDL.split(",")]
     return df.select(*[F.col(name).cast(kind) for name, kind in fields])
 
