@@ -237,3 +237,45 @@ s AS (SELECT count(*) AS n, {', '.join(f'stddev_samp({c}) AS s{i}' for i, c in e
     f"CASE WHEN s{i} IS NULL THEN NULL WHEN s{i} = 0 THEN 0.0 ELSE 1.0 / s{i} END AS factor FROM s"
     for i, c in enumerate(_FEATURES)
 )
+
+# 32-bit x86 MurmurHash3 of an ASCII term with seed 42, taken modulo 65,536: the model's hash bucket.
+# Multipliers and constants of the algorithm: c1 = 0xcc9e2d51, c2 = 0x1b873593, n = 0xe6546b64,
+# finalisation 0x85ebca6b and 0xc2b2ae35; rotations by 15 and 13; seed 42.
+TERM_BUCKET_CTE = """word_blocks AS (
+  SELECT term, length(term) AS n,
+         list_transform(range(0, (length(term) + 3) // 4), lambda i:
+           CAST(ascii(substr(term, 4 * i + 1, 1)) + 256 * ascii(substr(term, 4 * i + 2, 1))
+                + 65536 * ascii(substr(term, 4 * i + 3, 1)) + 16777216 * ascii(substr(term, 4 * i + 4, 1)) AS UBIGINT)) AS w
+  FROM vocabulary),
+mixed_blocks AS (
+  SELECT term, n, list_transform(w, lambda x:
+           ((((x * 3432918353) % 4294967296) * 32768) % 4294967296 + ((x * 3432918353) % 4294967296) // 131072)
+           * 461845907 % 4294967296) AS k
+  FROM word_blocks),
+body_hash AS (
+  SELECT term, n, k,
+         list_reduce(list_prepend(CAST(42 AS UBIGINT), k[1 : n // 4]), lambda h, x:
+           ((((xor(h, x) * 8192) % 4294967296 + xor(h, x) // 524288) * 5 + 3864292196) % 4294967296)) AS h
+  FROM mixed_blocks),
+tail_hash AS (
+  SELECT term, xor(CASE WHEN n % 4 > 0 THEN xor(h, k[-1]) ELSE h END, CAST(n AS UBIGINT)) AS h FROM body_hash),
+fmix1 AS (SELECT term, (xor(h, h >> 16) * 2246822507) % 4294967296 AS h FROM tail_hash),
+fmix2 AS (SELECT term, (xor(h, h >> 13) * 3266489909) % 4294967296 AS h FROM fmix1),
+term_bucket AS (SELECT term, CAST(xor(h, h >> 16) % 65536 AS INTEGER) AS bucket FROM fmix2)"""
+
+_VOCABULARY = "vocabulary AS (SELECT DISTINCT term FROM (SELECT unnest(terms) AS term FROM termed))"
+
+HASHED_TERM_COUNTS_SQL = f"""WITH {TERMS_CTE}, {_VOCABULARY}, {TERM_BUCKET_CTE},
+u AS (SELECT rn, id, unnest(terms) AS term FROM numbered)
+SELECT u.id, b.bucket, CAST(count(*) AS DOUBLE) AS tf
+FROM u JOIN term_bucket b ON u.term = b.term GROUP BY u.rn, u.id, b.bucket"""
+
+TFIDF_WEIGHTS_SQL = f"""WITH {TERMS_CTE}, {_VOCABULARY}, {TERM_BUCKET_CTE},
+u AS (SELECT DISTINCT rn, b.bucket FROM (SELECT rn, unnest(terms) AS term FROM numbered) x JOIN term_bucket b ON x.term = b.term),
+d AS (SELECT bucket, count(*) AS doc_freq FROM u GROUP BY bucket),
+n AS (SELECT CAST(count(*) AS DOUBLE) AS rows FROM posts)
+SELECT bucket, doc_freq, CASE WHEN doc_freq >= 5 THEN ln((n.rows + 1) / (doc_freq + 1)) ELSE 0.0 END AS idf FROM d, n"""
+
+HASH_BUCKET_COLLISIONS_SQL = f"""WITH {TERMS_CTE}, {_VOCABULARY}, {TERM_BUCKET_CTE}
+SELECT bucket, CAST(count(*) AS INTEGER) AS term_count, list_sort(list(term)) AS terms
+FROM term_bucket GROUP BY bucket HAVING count(*) >= 2"""

@@ -50,6 +50,9 @@ PAIRS = {
     "top_terms_per_class": (jobs.top_terms_per_class, sql.TOP_TERMS_PER_CLASS_SQL),
     "numeric_feature_vectors": (jobs.numeric_feature_vectors, sql.NUMERIC_FEATURE_VECTORS_SQL),
     "numeric_feature_scales": (jobs.numeric_feature_scales, sql.NUMERIC_FEATURE_SCALES_SQL),
+    "hashed_term_counts": (jobs.hashed_term_counts, sql.HASHED_TERM_COUNTS_SQL),
+    "tfidf_weights": (jobs.tfidf_weights, sql.TFIDF_WEIGHTS_SQL),
+    "hash_bucket_collisions": (jobs.hash_bucket_collisions, sql.HASH_BUCKET_COLLISIONS_SQL),
 }
 
 
