@@ -33,8 +33,13 @@ def _col(c: Column | str) -> Column:
 
 
 def exclaim_count(text: Column | str) -> Column:
-    """Number of '!' in the raw text, those inside links included; NULL for NULL text."""
-    return F.regexp_count(_col(text), F.lit("!"))
+    """Number of '!' in the raw text, those inside links included; NULL for NULL text.
+
+    Counted as the length lost by removing every '!', a plain string replace
+    rather than a regular-expression match per row.
+    """
+    t = _col(text)
+    return F.length(t) - F.length(F.replace(t, F.lit("!"), F.lit("")))
 
 
 def lowercase_text(text: Column | str) -> Column:

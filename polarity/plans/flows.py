@@ -19,6 +19,7 @@ from polarity.operators.sampling import sample_rows, split_rows
 from polarity.operators.scoring import with_positive_probability
 from polarity.plans.training import FitReport, fit_sentiment_model, load_model, save_model
 from polarity.sources.sinks import write_json_record, write_parquet
+from polarity.sources.tables import spread
 
 METRIC_KEYS = ["AUC", "f1_score", "accuracy", "precision", "recall"]
 METRICS_DDL = "AUC double, f1_score double, accuracy double, precision double, recall double"
@@ -43,7 +44,7 @@ def read_splits(spark: SparkSession, splits_dir: str) -> DataFrame:
 
 def read_split(spark: SparkSession, splits_dir: str, name: str) -> DataFrame:
     """One split; the filter prunes the other split's folder."""
-    return spark.read.parquet(splits_dir).where(F.col("split") == name).select(*C.PREPARED_COLUMNS)
+    return spread(spark.read.parquet(splits_dir).where(F.col("split") == name).select(*C.PREPARED_COLUMNS))
 
 
 def train_and_save(
