@@ -90,25 +90,30 @@ def term_buckets(terms: DataFrame, term_col: str = "term", num_buckets: int = NU
     return hashed.withColumn("bucket", F.unwrap_udt("_v")["indices"][0].cast("int")).drop("_one", "_v")
 
 
-def term_frequencies(terms_col: str = "terms") -> Column:
-    """Per row, each distinct term with its number of occurrences, as ``array<struct<term, n>>``."""
+def term_marks(terms_col: str = "terms") -> Column:
+    """Per row, one mark per term occurrence and one per distinct term, as ``array<struct<term, occ, doc>>``.
+
+    Summing ``occ`` and ``doc`` per term gives occurrences and documents; the
+    marks cost time linear in the row's length, however long the text.
+    """
     terms = F.col(terms_col)
-    return F.transform(
-        F.array_distinct(terms),
-        lambda t: F.struct(t.alias("term"), F.size(F.filter(terms, lambda x: x == t)).alias("n")),
+    once = F.transform(terms, lambda t: F.struct(t.alias("term"), F.lit(1).alias("occ"), F.lit(0).alias("doc")))
+    per_doc = F.transform(
+        F.array_distinct(terms), lambda t: F.struct(t.alias("term"), F.lit(0).alias("occ"), F.lit(1).alias("doc"))
     )
+    return F.concat(once, per_doc)
 
 
 def term_statistics(df: DataFrame, group_cols: Sequence[str] = (), terms_col: str = "terms") -> DataFrame:
     """Per group and term: ``occurrences`` (all appearances) and ``docs`` (rows containing it).
 
-    Each row is reduced to its distinct terms with counts before the shuffle, so
-    a term repeated within a row is shuffled once.
+    One pass: each row's term marks are exploded and summed per term, with
+    partial sums per partition before the shuffle.
     """
-    exploded = df.select(*group_cols, F.explode(term_frequencies(terms_col)).alias("_tf"))
-    return exploded.groupBy(*group_cols, F.col("_tf.term").alias("term")).agg(
-        F.sum("_tf.n").cast("long").alias("occurrences"),
-        F.count(F.lit(1)).alias("docs"),
+    exploded = df.select(*group_cols, F.explode(term_marks(terms_col)).alias("_m"))
+    return exploded.groupBy(*group_cols, F.col("_m.term").alias("term")).agg(
+        F.sum("_m.occ").cast("long").alias("occurrences"),
+        F.sum("_m.doc").cast("long").alias("docs"),
     )
 
 

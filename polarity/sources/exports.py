@@ -20,7 +20,8 @@ EXPORT_CSV_OPTIONS = {"sep": ",", "quote": '"', "escape": '"', "mode": "PERMISSI
 RAW_FIELDS_DDL = ", ".join(f"{name} STRING" for name in RAW_POST_COLUMNS)
 
 # A quoted field at the start of the line or after a comma, ending at a comma or the end.
-QUOTED_FIELD_PATTERN = r'(^|,)"(?:[^"]+|"")*"(?=,|$)'
+# Possessive quantifiers: a quote that does not close a field fails at once, without backtracking.
+QUOTED_FIELD_PATTERN = r'(^|,)"(?:[^"]++|"")*+"(?=,|$)'
 
 EXPORT_COLUMNS = ["file_id", "line_no", *RAW_POST_COLUMNS]
 
