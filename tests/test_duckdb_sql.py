@@ -5,7 +5,7 @@ import os
 import pytest
 
 from polarity import jobs
-from polarity import reference_sql as sql
+from polarity import duckdb_sql as sql
 
 from .rowcompare import duckdb_rows, same_rows
 
