@@ -9,7 +9,8 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.ml import Pipeline, PipelineModel
+from pyspark import StorageLevel
+from pyspark.ml import PipelineModel
 from pyspark.ml.feature import IDF, StandardScaler, VectorAssembler
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -56,9 +57,45 @@ def fit_features(
     rows: DataFrame, stop_words: Sequence[str], use_numeric: bool = True, **kwargs
 ) -> PipelineModel:
     """Fits IDF and the scaler on ``rows`` (rows with a NULL numeric feature are left out)."""
+    model, _, hashed = fit_and_featurize(rows, stop_words, use_numeric, **kwargs)
+    hashed.unpersist()
+    return model
+
+
+def fit_and_featurize(
+    rows: DataFrame,
+    stop_words: Sequence[str],
+    use_numeric: bool = True,
+    text_col: str = TEXT_COL,
+    numeric_cols: Sequence[str] = NUMERIC_COLS,
+    num_buckets: int = NUM_BUCKETS,
+    min_doc_freq: int = MIN_DOC_FREQ,
+    features_col: str = "features",
+) -> tuple[PipelineModel, DataFrame, DataFrame]:
+    """Fits the feature stages and returns them with the fitted rows' feature vectors.
+
+    Rows are tokenised and hashed once; the hashed counts are persisted, and IDF,
+    the scaler and the feature vectors are all computed from them. Returns the
+    fitted stages as a ``PipelineModel``, the rows with ``features``, and the
+    persisted hashed rows, which the caller unpersists when done with the vectors.
+    """
     if use_numeric:
-        rows = rows.where(numeric_complete(list(kwargs.get("numeric_cols", NUMERIC_COLS))))
-    return Pipeline(stages=feature_stages(stop_words, use_numeric, **kwargs)).fit(rows)
+        rows = rows.where(numeric_complete(list(numeric_cols)))
+    stages = feature_stages(
+        stop_words, use_numeric, text_col, numeric_cols, num_buckets, min_doc_freq, features_col
+    )
+    text_stages, idf = stages[:3], stages[3]
+    hashed = (
+        PipelineModel(stages=text_stages).transform(rows).drop("tokens", "terms").persist(StorageLevel.MEMORY_AND_DISK)
+    )
+    idf_model = idf.fit(hashed)
+    if not use_numeric:
+        return PipelineModel(stages=[*text_stages, idf_model]), idf_model.transform(hashed), hashed
+    pack, scaler, assemble = stages[4], stages[5], stages[6]
+    packed = pack.transform(idf_model.transform(hashed))
+    scaler_model = scaler.fit(packed)
+    featured = assemble.transform(scaler_model.transform(packed))
+    return PipelineModel(stages=[*text_stages, idf_model, pack, scaler_model, assemble]), featured, hashed
 
 
 def tfidf_weights(
@@ -128,9 +165,9 @@ def assemble_features(
     IDF and the scale factors are fitted on the same kept rows (all rows for the
     text-only variant, rows with complete numeric features otherwise).
     """
-    kept = prepared.where(numeric_complete(list(NUMERIC_COLS))) if use_numeric else prepared
-    model = fit_features(kept, stop_words, use_numeric)
-    vectors = model.transform(kept).select(key_col, "features")
+    _, featured, hashed = fit_and_featurize(prepared, stop_words, use_numeric)
+    vectors = featured.select(key_col, "features").checkpoint(eager=True)
+    hashed.unpersist()
     return vectors.select(key_col, F.explode(sparse_entries("features")).alias("_e")).select(
         key_col, F.col("_e.index").cast("int").alias("slot"), F.col("_e.value").alias("value")
     )

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from polarity import columns as C
-from polarity.operators.features import fit_features
+from polarity.operators.features import fit_and_featurize
 from polarity.operators.prepare import numeric_complete
 from polarity.operators.weights import class_weights
 
@@ -81,10 +81,9 @@ def fit_sentiment_model(
     complete = numeric_complete(list(C.NUMERIC_COLS)) if use_numeric else F.lit(True)
     counts = train.agg(F.count(F.lit(1)).alias("all"), F.count_if(complete).alias("kept")).first()
     rows = class_weights(train.where(complete), label_col, weight_col)
-    features = fit_features(rows, stop_words, use_numeric)
+    features, featured, hashed = fit_and_featurize(rows, stop_words, use_numeric)
     vectors = (
-        features.transform(rows)
-        .select("features", F.col(label_col).cast("double").alias(label_col), weight_col)
+        featured.select("features", F.col(label_col).cast("double").alias(label_col), weight_col)
         .withMetadata("features", {})
         .persist(StorageLevel.MEMORY_AND_DISK)
     )
@@ -92,6 +91,7 @@ def fit_sentiment_model(
         fitted = estimator.copy().setParams(featuresCol="features", labelCol=label_col, weightCol=weight_col).fit(vectors)
     finally:
         vectors.unpersist()
+        hashed.unpersist()
     iterations = None
     if getattr(fitted, "hasSummary", False) and fitted.hasSummary:
         iterations = int(fitted.summary.totalIterations)
