@@ -82,16 +82,20 @@ def fit_sentiment_model(
     counts = train.agg(F.count(F.lit(1)).alias("all"), F.count_if(complete).alias("kept")).first()
     rows = class_weights(train.where(complete), label_col, weight_col)
     features, featured, hashed = fit_and_featurize(rows, stop_words, use_numeric)
+    # The classifier reads its input once per iteration, so the vectors are
+    # persisted; once they are materialised the hashed counts are released.
     vectors = (
         featured.select("features", F.col(label_col).cast("double").alias(label_col), weight_col)
         .withMetadata("features", {})
         .persist(StorageLevel.MEMORY_AND_DISK)
     )
     try:
+        vectors.count()
+        hashed.unpersist()
         fitted = estimator.copy().setParams(featuresCol="features", labelCol=label_col, weightCol=weight_col).fit(vectors)
     finally:
-        vectors.unpersist()
         hashed.unpersist()
+        vectors.unpersist()
     iterations = None
     if getattr(fitted, "hasSummary", False) and fitted.hasSummary:
         iterations = int(fitted.summary.totalIterations)
