@@ -505,9 +505,16 @@ def request_lateness_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def train_on_labelled_documents(spark: SparkSession, data_dir: str, label_col: str = "quality") -> DataFrame:
-    """Text-only training and evaluation on documents joined with their quality (or toxic) label."""
+    """Text-only training and evaluation on documents joined with their quality (or toxic) label.
+
+    Documents without a label, or whose label is NULL, are left out.
+    """
     docs = read_table(spark, data_dir, "documents").select(F.col("doc_id").alias("id"), "text")
-    doc_labels = read_table(spark, data_dir, "labels").select(F.col("doc_id").alias("id"), F.col(label_col).alias("label"))
+    doc_labels = (
+        read_table(spark, data_dir, "labels")
+        .select(F.col("doc_id").alias("id"), F.col(label_col).alias("label"))
+        .where(F.col("label").isNotNull())
+    )
     return flows.train_on_labelled_text(docs.join(doc_labels, "id"), stop_words(spark, data_dir))
 
 
