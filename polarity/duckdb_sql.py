@@ -279,3 +279,10 @@ SELECT bucket, doc_freq, CASE WHEN doc_freq >= 5 THEN ln((n.rows + 1) / (doc_fre
 HASH_BUCKET_COLLISIONS_SQL = f"""WITH {TERMS_CTE}, {_VOCABULARY}, {TERM_BUCKET_CTE}
 SELECT bucket, CAST(count(*) AS INTEGER) AS term_count, list_sort(list(term)) AS terms
 FROM term_bucket GROUP BY bucket HAVING count(*) >= 2"""
+
+NEGATION_LOSS_BY_LABEL_SQL = f"""WITH {TERMS_CTE},
+lost AS (SELECT list_filter(['no', 'nor', 'not'], lambda x: list_contains(sw.words, x)) AS words FROM sw),
+h AS (SELECT label, length(list_filter(tokens, lambda t: list_contains(lost.words, lower(t)))) AS hits FROM termed, lost)
+SELECT label, count(*) AS posts, count(*) FILTER (WHERE hits > 0) AS with_negation,
+       CAST(coalesce(sum(hits), 0) AS BIGINT) AS negation_tokens
+FROM h GROUP BY label"""

@@ -321,6 +321,12 @@ def top_terms_per_class(spark: SparkSession, data_dir: str) -> DataFrame:
     return terms.top_terms_per_class(_with_terms(spark, data_dir), 20)
 
 
+def negation_loss_by_label(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per label, posts that lose a negation word to the stop-word filter, and how many such tokens."""
+    tokens = terms.tokenize(prepared_posts(spark, data_dir))
+    return terms.negation_loss_by_label(tokens, stop_words(spark, data_dir))
+
+
 def hash_bucket_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
     return terms.hash_bucket_collisions(_with_terms(spark, data_dir))
 

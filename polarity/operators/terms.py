@@ -142,3 +142,27 @@ def hash_bucket_collisions(df: DataFrame, terms_col: str = "terms", num_buckets:
         .agg(F.count(F.lit(1)).cast("int").alias("term_count"), F.array_sort(F.collect_list("term")).alias("terms"))
         .where(F.col("term_count") >= 2)
     )
+
+
+# Negation words; those that are also stop words never reach the model.
+NEGATIONS = ("no", "nor", "not")
+
+
+def negation_loss_by_label(
+    with_tokens: DataFrame, stop_words: Sequence[str], label_col: str = "label", negations: Sequence[str] = NEGATIONS
+) -> DataFrame:
+    """Per label: posts, posts whose tokens hold a negation the stop-word filter removes, and those tokens.
+
+    Shows how much negation the model never sees: with the default stop words,
+    'not good' reaches the model as 'good'.
+    """
+    stop = {w.lower() for w in stop_words}
+    lost = [n for n in negations if n.lower() in stop]
+    lost_arr = F.array(*[F.lit(n) for n in lost]).cast("array<string>")
+    tokens = F.transform(F.col("tokens"), lambda t: F.lower(t))
+    hits = F.size(F.filter(tokens, lambda t: F.array_contains(lost_arr, t)))
+    return with_tokens.groupBy(label_col).agg(
+        F.count(F.lit(1)).alias("posts"),
+        F.count_if(hits > 0).alias("with_negation"),
+        F.coalesce(F.sum(hits), F.lit(0)).cast("long").alias("negation_tokens"),
+    )

@@ -63,3 +63,9 @@ def test_idf_matches_mllib(posts):
 def test_collisions_list_distinct_terms(spark):
     df = spark.createDataFrame([(["ok", "sad"],)], "terms array<string>")
     assert terms.hash_bucket_collisions(df).count() == 0
+
+
+def test_negation_loss(spark):
+    df = spark.createDataFrame([(1, "not good not"), (1, "good"), (0, "no way nor")], "label int, clean_text string")
+    got = {r.label: tuple(r)[1:] for r in terms.negation_loss_by_label(terms.tokenize(df), STOP).collect()}
+    assert got == {1: (2, 1, 2), 0: (1, 1, 2)}
