@@ -79,7 +79,7 @@ DEFAULT_TIMESTAMP_SQL = f"""WITH t AS (
          CASE WHEN date IS NULL THEN date_trunc('second', received_at AT TIME ZONE 'UTC')
               ELSE {POSTED_AT_EXPR} END AS post_time
   FROM scoring_requests)
-SELECT request_id, received_at, post_time, CAST(hour(post_time) AS INTEGER) AS hour,
+SELECT request_id, received_at AT TIME ZONE 'UTC' AS received_at, post_time, CAST(hour(post_time) AS INTEGER) AS hour,
        CAST(dayofweek(post_time) + 1 AS INTEGER) AS dayofweek
 FROM t"""
 
@@ -184,7 +184,7 @@ SELECT id, sum(copies) AS "rows", count(*) AS versions,
        count(DISTINCT target) + max(CASE WHEN target IS NULL THEN 1 ELSE 0 END) AS targets
 FROM v GROUP BY id HAVING sum(copies) > 1"""
 
-DEDUP_SCORING_REQUESTS_SQL = """SELECT request_id, any_value(received_at) AS received_at, any_value(channel) AS channel,
+DEDUP_SCORING_REQUESTS_SQL = """SELECT request_id, any_value(received_at) AT TIME ZONE 'UTC' AS received_at, any_value(channel) AS channel,
        any_value(text) AS text, any_value(date) AS date, count(*) AS deliveries
 FROM scoring_requests GROUP BY request_id"""
 
