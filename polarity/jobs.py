@@ -83,25 +83,38 @@ def model_dir(spark: SparkSession, data_dir: str, variant: str = TEXT_NUMERIC) -
     return _place(spark, data_dir, "models", variant)
 
 
+# Models already loaded or fitted in this process, by the path they are stored at. Every job
+# that stores a model under such a path refreshes or drops its entry.
+_loaded: dict[str, PipelineModel] = {}
+
+
 def _train(spark: SparkSession, data_dir: str, variant: str):
     estimator = naive_bayes() if variant == NAIVE_BAYES else logistic_regression()
-    return flows.train_and_save(
+    path = model_dir(spark, data_dir, variant)
+    model, report = flows.train_and_save(
         spark,
         splits_dir(spark, data_dir),
         stop_words(spark, data_dir),
-        model_dir(spark, data_dir, variant),
+        path,
         use_numeric=variant != TEXT_ONLY,
         estimator=estimator,
     )
+    _loaded[path] = model
+    return model, report
 
 
 def saved_model(spark: SparkSession, data_dir: str, variant: str = TEXT_NUMERIC) -> PipelineModel:
-    """The stored model of this input, trained and stored first if there is none yet."""
-    try:
-        return load_model(model_dir(spark, data_dir, variant))
-    except Exception:
-        model, _ = _train(spark, data_dir, variant)
-        return model
+    """The stored model of this input, trained and stored first if there is none yet.
+
+    A model is read from storage once per process and then reused.
+    """
+    path = model_dir(spark, data_dir, variant)
+    if path not in _loaded:
+        try:
+            _loaded[path] = load_model(path)
+        except Exception:
+            _train(spark, data_dir, variant)
+    return _loaded[path]
 
 
 def _raw_with_times(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -401,6 +414,7 @@ def evaluate_saved_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def retrain_and_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole flow from raw posts to written reports, each stage through its outputs."""
+    _loaded.pop(model_dir(spark, data_dir), None)
     return flows.retrain_and_report(
         raw_posts(spark, data_dir),
         stop_words(spark, data_dir),
