@@ -74,10 +74,15 @@ def split_rows(
     """
     cols = df.columns
     grouped = _distinct_with_counts(df).withColumn("_u", hash_unit(cols, seed, "split"))
-    grouped = grouped.withColumn("_train", _share(F.col("_copies"), fraction, F.col("_u")))
-    train = grouped.select(*cols, F.lit(labels[0]).alias(split_col), F.col("_train").alias("_n"))
-    test = grouped.select(*cols, F.lit(labels[1]).alias(split_col), (F.col("_copies") - F.col("_train")).alias("_n"))
-    return expand_counts(train.unionByName(test), "_n")
+    train = _share(F.col("_copies"), fraction, F.col("_u"))
+    sides = F.array(
+        F.struct(F.lit(labels[0]).alias("side"), train.alias("n")),
+        F.struct(F.lit(labels[1]).alias("side"), (F.col("_copies") - train).alias("n")),
+    )
+    both = grouped.select(*cols, F.explode(sides).alias("_s")).select(
+        *cols, F.col("_s.side").alias(split_col), F.col("_s.n").alias("_n")
+    )
+    return expand_counts(both, "_n")
 
 
 def sample_rows(df: DataFrame, fraction: float = 0.01, seed: int = 44) -> DataFrame:
