@@ -57,3 +57,55 @@ def test_csv_files_read_like_lines(spark, tmp_path):
     assert sorted(map(tuple, from_files.collect()), key=repr) == sorted(map(tuple, from_lines.collect()), key=repr)
     assert os.path.exists(tmp_path / "export_1.csv")
     assert from_files.where(F.col("text").contains("\xe9")).count() == 1
+
+
+def _python_parse(table):
+    """Brute force with Python's csv module: first line per file skipped, fields by position."""
+    import csv
+    import re
+
+    def as_int(text, bits):
+        if text is None or not re.fullmatch(r"[+-]?[0-9]+", text):
+            return None
+        value = int(text)
+        return value if -(2 ** (bits - 1)) <= value < 2 ** (bits - 1) else None
+
+    first = {}
+    for f, n, _ in table:
+        first[f] = min(first.get(f, n), n)
+    parsed, faults = {}, {}
+    for f, n, raw in table:
+        if n == first[f]:
+            continue
+        line = raw.decode("latin-1")
+        if line == "":
+            faults[(f, n)] = "empty_line"
+            continue
+        fields = next(csv.reader([line], quotechar='"', doublequote=True))
+        cells = [c if c != "" else None for c in fields] + [None] * 6
+        target, ident = as_int(cells[0], 32), as_int(cells[1], 64)
+        parsed[(f, n)] = (target, ident, *cells[2:6])
+        if len(fields) < 6:
+            faults[(f, n)] = "too_few_fields"
+        elif len(fields) > 6:
+            faults[(f, n)] = "too_many_fields"
+        elif cells[0] is not None and target is None:
+            faults[(f, n)] = "bad_target"
+        elif cells[1] is not None and ident is None:
+            faults[(f, n)] = "bad_id"
+    return parsed, faults
+
+
+def test_real_lines_match_python_csv(spark, medium):
+    import pyarrow.parquet as pq
+
+    from polarity.sources.tables import table_path
+
+    t = pq.read_table(table_path(medium, "export_lines")).to_pydict()
+    table = list(zip(t["file_id"], t["line_no"], t["raw"]))
+    parsed, faults = _python_parse(table)
+    lines = spark.read.parquet(table_path(medium, "export_lines"))
+    got = {(r.file_id, r.line_no): tuple(r)[2:] for r in parse_export_lines(lines).collect()}
+    assert got == parsed
+    got_faults = {(r.file_id, r.line_no): r.reason for r in export_line_faults(lines).collect()}
+    assert got_faults == faults

@@ -45,3 +45,16 @@ def test_expand_counts(spark, monkeypatch):
     df = spark.createDataFrame([("a", 0), ("b", 2), ("c", 10)], "k string, n long")
     got = sorted(r.k for r in sampling.expand_counts(df, "n").collect())
     assert got == ["b"] * 2 + ["c"] * 10
+
+
+def test_real_posts_split_share(spark, medium):
+    from polarity import jobs
+
+    first = jobs.train_test_split(spark, medium)
+    counts = {r.split: r.n for r in first.groupBy("split").agg(F.count("*").alias("n")).collect()}
+    total = counts["train"] + counts["test"]
+    assert total == jobs.raw_posts(spark, medium).count()
+    assert abs(counts["train"] / total - 0.8) <= 0.01
+    again = jobs.train_test_split(spark, medium)
+    key = ["id", "clean_text", "label", "split"]
+    assert first.groupBy(*key).count().exceptAll(again.groupBy(*key).count()).count() == 0
