@@ -216,6 +216,11 @@ def prepare_training_splits(spark: SparkSession, data_dir: str) -> DataFrame:
     return flows.prepare_training_splits(raw_posts(spark, data_dir), _place(spark, data_dir, "splits"))
 
 
+def train_split(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The written train split (written first if needed); the split filter prunes the test folder."""
+    return flows.read_split(spark, splits_dir(spark, data_dir), "train")
+
+
 # Profiles ------------------------------------------------------------------------------
 
 
@@ -400,6 +405,14 @@ def train_naive_bayes_model(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def stored_model_stages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Loads the stored model from storage and lists its stages in order, with each stage's kind."""
+    saved_model(spark, data_dir)
+    model = load_model(model_dir(spark, data_dir))
+    rows = [(i, type(stage).__name__) for i, stage in enumerate(model.stages)]
+    return spark.createDataFrame(rows, "stage int, kind string")
+
+
 def evaluate_saved_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reloads the stored model, scores the test split, writes the metrics JSON and confusion matrix."""
     saved_model(spark, data_dir)
