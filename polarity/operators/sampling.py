@@ -59,21 +59,27 @@ def _share(copies: Column, fraction: float, u: Column) -> Column:
     return F.floor(copies * F.lit(float(fraction)) + u).cast("long")
 
 
+def _hashed(cols: list[str], blind_to: tuple[str, ...]) -> list[str]:
+    kept = [c for c in cols if c not in blind_to]
+    return kept or cols
+
+
 def split_rows(
     df: DataFrame,
     fraction: float = 0.8,
     seed: int = 44,
     split_col: str = "split",
     labels: tuple[str, str] = ("train", "test"),
+    blind_to: tuple[str, ...] = ("label",),
 ) -> DataFrame:
     """Every input row once, with ``split`` set to 'train' (share ``fraction``) or 'test'.
 
-    The assignment is unstratified, never looks at values beyond hashing them,
-    and is the same for the same input, fraction and seed however the input is
-    partitioned.
+    The assignment is unstratified: it hashes the row's columns except those in
+    ``blind_to`` (the label), and is the same for the same input, fraction and
+    seed however the input is partitioned.
     """
     cols = df.columns
-    grouped = _distinct_with_counts(df).withColumn("_u", hash_unit(cols, seed, "split"))
+    grouped = _distinct_with_counts(df).withColumn("_u", hash_unit(_hashed(cols, blind_to), seed, "split"))
     train = _share(F.col("_copies"), fraction, F.col("_u"))
     sides = F.array(
         F.struct(F.lit(labels[0]).alias("side"), train.alias("n")),
@@ -85,13 +91,16 @@ def split_rows(
     return expand_counts(both, "_n")
 
 
-def sample_rows(df: DataFrame, fraction: float = 0.01, seed: int = 44) -> DataFrame:
+def sample_rows(
+    df: DataFrame, fraction: float = 0.01, seed: int = 44, blind_to: tuple[str, ...] = ("label",)
+) -> DataFrame:
     """A reproducible sample of about ``fraction`` of the rows, without replacement.
 
-    Each input row appears at most as often as in the input. The choice uses a
-    salt of its own, so the sample is not a subset of either side of a split.
+    Each input row appears at most as often as in the input. The choice hashes
+    the columns except those in ``blind_to`` (the label) with a salt of its own,
+    so the sample is not a subset of either side of a split.
     """
     cols = df.columns
-    grouped = _distinct_with_counts(df).withColumn("_u", hash_unit(cols, seed, "sample"))
+    grouped = _distinct_with_counts(df).withColumn("_u", hash_unit(_hashed(cols, blind_to), seed, "sample"))
     kept = grouped.select(*cols, _share(F.col("_copies"), fraction, F.col("_u")).alias("_n"))
     return expand_counts(kept, "_n")

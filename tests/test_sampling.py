@@ -58,3 +58,12 @@ def test_real_posts_split_share(spark, medium):
     again = jobs.train_test_split(spark, medium)
     key = ["id", "clean_text", "label", "split"]
     assert first.groupBy(*key).count().exceptAll(again.groupBy(*key).count()).count() == 0
+
+
+def test_split_does_not_look_at_the_label(spark):
+    base = spark.range(5000).select("id", (F.col("id") % 3).alias("v"))
+    a = sampling.split_rows(base.withColumn("label", F.lit(0)))
+    b = sampling.split_rows(base.withColumn("label", F.lit(1)))
+    got_a = {r.id: r.split for r in a.collect()}
+    got_b = {r.id: r.split for r in b.collect()}
+    assert got_a == got_b
