@@ -52,14 +52,17 @@ def _place(spark: SparkSession, data_dir: str, *parts: str) -> str:
 
 
 def raw_posts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw posts table, with the six post columns typed."""
     return read_raw_posts(spark, table_path(data_dir, "raw_posts"))
 
 
 def stop_words(spark: SparkSession, data_dir: str) -> list[str]:
+    """The stop-word table as a list (a model parameter, size-checked)."""
     return stop_word_list(read_table(spark, data_dir, "stop_words"))
 
 
 def prepared_posts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw posts cleaned into the model's columns."""
     return prepare_posts(raw_posts(spark, data_dir))
 
 
@@ -80,6 +83,7 @@ def splits_dir(spark: SparkSession, data_dir: str) -> str:
 
 
 def model_dir(spark: SparkSession, data_dir: str, variant: str = TEXT_NUMERIC) -> str:
+    """Where the model of this input and variant is stored."""
     return _place(spark, data_dir, "models", variant)
 
 
@@ -131,58 +135,72 @@ def clean_post_text(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def exclaim_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per raw post: the number of '!' in its text, before any cleaning."""
     return raw_posts(spark, data_dir).select("id", text.exclaim_count("text").alias("num_exclaim"))
 
 
 def lowercase_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per raw post: the lower-cased text, NULL as ''."""
     return raw_posts(spark, data_dir).select("id", text.lowercase_text("text").alias("lower_text"))
 
 
 def strip_urls(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per raw post: the lower-cased text with links replaced by spaces."""
     no_urls = text.strip_urls(text.lowercase_text("text"))
     return raw_posts(spark, data_dir).select("id", no_urls.alias("no_urls"))
 
 
 def strip_mentions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per raw post: the text without links or @handles."""
     no_mentions = text.strip_mentions(text.strip_urls(text.lowercase_text("text")))
     return raw_posts(spark, data_dir).select("id", no_mentions.alias("no_mentions"))
 
 
 def strip_symbols(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per raw post: the text without links or handles, every other character outside a-z,
+    digits and whitespace replaced one for one by a space."""
     letters = text.strip_symbols(text.strip_mentions(text.strip_urls(text.lowercase_text("text"))))
     return raw_posts(spark, data_dir).select("id", letters.alias("letters_only"))
 
 
 def squeeze_whitespace(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per raw post: the symbol-stripped text with whitespace runs squeezed and ends trimmed."""
     letters = text.strip_symbols(text.strip_mentions(text.strip_urls(text.lowercase_text("text"))))
     return raw_posts(spark, data_dir).select("id", text.squeeze_whitespace(letters).alias("clean_text"))
 
 
 def char_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per raw post: characters of the cleaned text."""
     return clean_post_text(spark, data_dir).select("id", "char_count")
 
 
 def word_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per raw post: space-separated pieces of the cleaned text (the empty text counts one)."""
     return clean_post_text(spark, data_dir).select("id", "total_words")
 
 
 def strip_timezone(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per raw post: the date string with its zone word deleted and whitespace collapsed."""
     return raw_posts(spark, data_dir).select("id", dates.strip_timezone("date").alias("date_no_zone"))
 
 
 def parse_post_date(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per raw post: the parsed post time (wall clock read as UTC), NULL when it does not parse."""
     return raw_posts(spark, data_dir).select("id", dates.post_time("date").alias("posted_at"))
 
 
 def date_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per raw post: hour and day of week (Sunday 1) of the parsed post time."""
     return with_date_features(raw_posts(spark, data_dir)).select("id", "hour", "dayofweek")
 
 
 def binarize_label(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per raw post: the target as read and the 0/1 label."""
     return raw_posts(spark, data_dir).select("id", "target", labels.binarize_label("target").alias("label"))
 
 
 def prepare_posts_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every raw post cleaned into the model's columns; nothing is dropped."""
     return prepared_posts(spark, data_dir)
 
 
@@ -196,18 +214,22 @@ def default_timestamp(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def train_test_split(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every prepared post with its reproducible 'train' or 'test' side (about 80/20)."""
     return split_rows(prepared_posts(spark, data_dir), C.TRAIN_FRACTION, C.SPLIT_SEED)
 
 
 def sample_posts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A reproducible sample of about 1% of the prepared posts."""
     return sample_rows(prepared_posts(spark, data_dir), C.SAMPLE_FRACTION, C.SPLIT_SEED)
 
 
 def label_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Posts per 0/1 label, with the total and the number of labels."""
     return count_labels(with_label(raw_posts(spark, data_dir)))
 
 
 def class_weights(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per prepared post: its class weight N / n_c * K."""
     return add_class_weights(prepared_posts(spark, data_dir)).select("id", "label", "class_weight")
 
 
@@ -225,55 +247,68 @@ def train_split(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def hourly_sentiment_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per hour of posting: posts, share positive and mean cleaned length."""
     return profile.hourly_sentiment_profile(prepared_posts(spark, data_dir))
 
 
 def hour_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Posts per hour of posting (NULL for dates that do not parse)."""
     return profile.count_by(prepared_posts(spark, data_dir), "hour")
 
 
 def weekday_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Posts per day of week (NULL for dates that do not parse)."""
     return profile.count_by(prepared_posts(spark, data_dir), "dayofweek")
 
 
 def char_count_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Twenty equal-width bins of cleaned text length over all posts."""
     return profile.equal_width_histogram(clean_post_text(spark, data_dir), "char_count", 20)
 
 
 def word_count_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Twenty equal-width bins of words per cleaned post over all posts."""
     return profile.equal_width_histogram(clean_post_text(spark, data_dir), "total_words", 20)
 
 
 def exclaim_by_label(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Posts per exclamation count and label."""
     return profile.count_by(prepared_posts(spark, data_dir), "num_exclaim", "label")
 
 
 def weekday_hour_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Posts and share positive per (day of week, hour) cell."""
     return profile.weekday_hour_activity(prepared_posts(spark, data_dir))
 
 
 def exclaim_rate_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per hour: posts, mean '!' count and share of posts with any."""
     return profile.exclaim_rate_by_hour(prepared_posts(spark, data_dir))
 
 
 def author_sentiment_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per author: posts, distinct ids, share positive, mean length, first and last post."""
     return profile.author_sentiment_summary(_raw_with_times(spark, data_dir))
 
 
 def top_authors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten authors with most posts, with their share positive."""
     return profile.top_authors(with_label(raw_posts(spark, data_dir)), 10)
 
 
 def mention_url_usage_by_label(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per label: posts, and posts holding a mention, a link or a '!'."""
     return profile.mention_url_usage_by_label(with_label(raw_posts(spark, data_dir)))
 
 
 def daily_sentiment_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per calendar day of posting: posts, share positive and distinct authors."""
     posts = _raw_with_times(spark, data_dir).withColumn("day", dates.utc_day("posted_at"))
     return profile.daily_sentiment_trend(posts)
 
 
 def explore_post_sample(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The counts behind the exploration plots, over a 1% sample of prepared posts."""
     return flows.explore_post_sample(prepared_posts(spark, data_dir))
 
 
@@ -281,6 +316,7 @@ def explore_post_sample(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def raw_post_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Row counts of the nine data checks on raw posts."""
     return quality.raw_post_quality_report(_raw_with_times(spark, data_dir))
 
 
@@ -298,10 +334,12 @@ def quarantine_invalid_posts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def duplicate_post_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ids found in several raw rows: rows, distinct versions and distinct targets."""
     return quality.duplicate_post_ids(raw_posts(spark, data_dir))
 
 
 def ingest_post_exports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typed post rows parsed from the raw CSV export lines."""
     return parse_export_lines(read_table(spark, data_dir, "export_lines"))
 
 
@@ -320,22 +358,27 @@ def _with_terms(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def tokenize_posts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per post: the tokens of its cleaned text."""
     return terms.tokenize(clean_post_text(spark, data_dir)).select("id", "tokens")
 
 
 def remove_stop_words(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per post: its terms, the tokens without stop words."""
     return _with_terms(spark, data_dir).select("id", "terms")
 
 
 def hashed_term_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per post and non-empty hash bucket: the term count."""
     return terms.hashed_term_counts(_with_terms(spark, data_dir))
 
 
 def token_document_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per term: posts containing it and total occurrences."""
     return terms.term_statistics(_with_terms(spark, data_dir)).select("term", "docs", "occurrences")
 
 
 def top_terms_per_class(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The twenty most frequent terms of each label."""
     return terms.top_terms_per_class(_with_terms(spark, data_dir), 20)
 
 
@@ -346,38 +389,47 @@ def negation_loss_by_label(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def hash_bucket_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hash buckets shared by two or more distinct corpus terms."""
     return terms.hash_bucket_collisions(_with_terms(spark, data_dir))
 
 
 def tfidf_weights(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per hash bucket: document frequency and IDF over all posts."""
     return features.tfidf_weights(_with_terms(spark, data_dir))
 
 
 def numeric_feature_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per post: the five numeric features as a list, NULL as NaN."""
     return features.numeric_vectors(prepared_posts(spark, data_dir))
 
 
 def numeric_feature_scales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per numeric feature: rows, sample standard deviation and scale factor."""
     return features.numeric_feature_scales(prepared_posts(spark, data_dir))
 
 
 def assemble_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per post and non-zero slot: the value of its full feature vector."""
     return features.assemble_features(prepared_posts(spark, data_dir), stop_words(spark, data_dir))
 
 
 def approx_distinct_terms(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated distinct terms per label and overall."""
     return approx.approx_distinct_terms(_with_terms(spark, data_dir))
 
 
 def approx_term_heavy_hitters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Terms making up at least 0.1% of all term occurrences."""
     return approx.heavy_hitter_terms(_with_terms(spark, data_dir))
 
 
 def text_length_quantiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate quantiles of cleaned length and word count."""
     return approx.length_quantiles(clean_post_text(spark, data_dir))
 
 
 def approx_distinct_authors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated distinct authors per day of posting and overall."""
     posts = with_date_features(raw_posts(spark, data_dir)).withColumn("day", dates.utc_day("posted_at"))
     return approx.approx_distinct_authors(posts)
 
@@ -439,10 +491,12 @@ def retrain_and_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def compare_feature_sets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Text-only and text-plus-numeric models on one split, held-out metrics side by side."""
     return flows.compare_feature_sets(spark, splits_dir(spark, data_dir), stop_words(spark, data_dir))
 
 
 def model_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per post: class-1 probability from the fitted model and from the same model saved and reloaded."""
     train = flows.read_split(spark, splits_dir(spark, data_dir), "train")
     model, _ = fit_sentiment_model(train, stop_words(spark, data_dir))
     return flows.model_round_trip(model, prepared_posts(spark, data_dir), _place(spark, data_dir, "round_trip_model"))
@@ -516,6 +570,7 @@ def score_conversation_turns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dedup_scoring_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per scoring request, with the number of deliveries."""
     return requests.dedup_requests(read_table(spark, data_dir, "scoring_requests"))
 
 
@@ -530,10 +585,12 @@ def score_requests_batch(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def channel_sentiment_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per request channel: requests, scored, predicted positives and mean probability."""
     return requests.channel_sentiment_summary(_scored_requests(spark, data_dir))
 
 
 def request_lateness_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per request channel: lag in seconds from the sent post time to arrival."""
     return requests.lateness_profile(requests.dedup_requests(read_table(spark, data_dir, "scoring_requests")))
 
 
@@ -573,16 +630,19 @@ def score_request_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_clean_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cleans scoring requests as a stream into the model's input columns, once per request."""
     out, ckpt = _stream_places(spark, data_dir, "clean_requests")
     return request_stream.clean_request_stream(spark, stream_source(data_dir, "scoring_requests"), out, ckpt)
 
 
 def stream_request_counts_by_window(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Requests per channel in ten-minute arrival windows, as a stream."""
     out, ckpt = _stream_places(spark, data_dir, "request_counts")
     return request_stream.request_counts_by_window(spark, stream_source(data_dir, "scoring_requests"), out, ckpt)
 
 
 def stream_sentiment_by_window(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per one-hour arrival window: requests, scored, predicted positives, mean probability, as a stream."""
     out, ckpt = _stream_places(spark, data_dir, "sentiment_by_window")
     return request_stream.stream_sentiment_by_window(
         spark, stream_source(data_dir, "scoring_requests"), saved_model(spark, data_dir), out, ckpt
@@ -590,5 +650,6 @@ def stream_sentiment_by_window(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ingest_export_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Parses export lines as they land into typed post rows, each file taken once."""
     out, ckpt = _stream_places(spark, data_dir, "export_ingest")
     return export_stream.ingest_export_stream(spark, stream_source(data_dir, "export_lines"), out, ckpt)
