@@ -96,3 +96,11 @@ def test_thresholds_agree_with_report_at_half(ten):
     by_t = {round(r.threshold, 1): r for r in metrics.precision_recall_by_threshold(ten).collect()}
     assert (by_t[0.5].precision, by_t[0.5].recall, by_t[0.5].accuracy) == pytest.approx((0.6, 0.75, 0.7))
     assert by_t[0.9].precision == 0.0 and by_t[0.9].f1 == 0.0
+
+
+def test_confusion_cells_cover_every_row(spark):
+    rng = random.Random(2)
+    rows = [(rng.choice([0, 1]), rng.choice([0, 1])) for _ in range(777)]
+    df = spark.createDataFrame(rows, "label int, prediction int")
+    cells = metrics.confusion_matrix(df).collect()
+    assert sum(r["0"] + r["1"] for r in cells) == 777

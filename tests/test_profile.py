@@ -46,3 +46,16 @@ def test_mention_url_and_exclaim_usage(spark):
     )
     got = {r.label: tuple(r)[1:] for r in profile.mention_url_usage_by_label(df).collect()}
     assert got == {0: (2, 1, 1, 0), 1: (3, 0, 0, 1)}
+
+
+def test_histograms_and_counts_cover_every_row(spark, medium):
+    from polarity import jobs
+
+    rows = jobs.raw_posts(spark, medium).count()
+    for job in (jobs.char_count_histogram, jobs.word_count_histogram):
+        bins = job(spark, medium).collect()
+        assert sum(r.posts for r in bins) == rows
+        assert [r.bin for r in sorted(bins, key=lambda r: r.bin)] == list(range(1, 21))
+    for job in (jobs.hour_distribution, jobs.weekday_distribution, jobs.exclaim_by_label, jobs.weekday_hour_activity):
+        assert sum(r.posts for r in job(spark, medium).collect()) == rows
+    assert sum(r.posts for r in jobs.label_counts(spark, medium).collect()) == rows

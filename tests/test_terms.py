@@ -69,3 +69,11 @@ def test_negation_loss(spark):
     df = spark.createDataFrame([(1, "not good not"), (1, "good"), (0, "no way nor")], "label int, clean_text string")
     got = {r.label: tuple(r)[1:] for r in terms.negation_loss_by_label(terms.tokenize(df), STOP).collect()}
     assert got == {1: (2, 1, 2), 0: (1, 1, 2)}
+
+
+def test_hashed_counts_on_real_posts(spark, small):
+    from polarity import jobs
+
+    tf = jobs.hashed_term_counts(spark, small).groupBy().agg(F.sum("tf").alias("s")).first().s
+    terms_total = jobs.remove_stop_words(spark, small).select(F.sum(F.size("terms")).alias("n")).first().n
+    assert tf == terms_total
