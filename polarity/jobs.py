@@ -521,8 +521,14 @@ def model_top_coefficients(spark: SparkSession, data_dir: str, k: int = 20) -> D
     order = sorted(range(len(text_coefs)), key=lambda i: (text_coefs[i], i))
     chosen += [("negative", r + 1, i, float(text_coefs[i])) for r, i in enumerate(order[:k])]
     top = spark.createDataFrame(chosen, "direction string, rank int, bucket int, coefficient double")
-    corpus = terms.term_buckets(terms.distinct_terms(_with_terms(spark, data_dir)))
-    wanted = corpus.join(F.broadcast(top.select("bucket").distinct()), "bucket")
+    # Only terms of the chosen buckets are shuffled: each post's distinct terms are hashed
+    # and filtered before the corpus-wide distinct.
+    post_terms = _with_terms(spark, data_dir).select(F.explode(F.array_distinct("terms")).alias("term"))
+    wanted = (
+        terms.term_buckets(post_terms)
+        .where(F.col("bucket").isin(sorted({b for _, _, b, _ in chosen})))
+        .distinct()
+    )
     per_bucket = wanted.groupBy("bucket").agg(F.array_sort(F.collect_list("term")).alias("terms"))
     return top.join(F.broadcast(per_bucket), "bucket", "left").select(
         "direction", "rank", "bucket", "coefficient",

@@ -129,3 +129,21 @@ def test_text_only_keeps_rows_without_numbers(split, words):
     assert report.skipped_rows == 0 and report.feature_count == C.NUM_BUCKETS
     test = split.where(F.col("split") == "test").drop("split")
     assert with_positive_probability(model, test).where(F.col("p_positive").isNull()).count() == 0
+
+
+def test_top_coefficients_list_every_term_of_their_bucket(spark, small):
+    from polarity import jobs
+    from polarity.operators import terms
+
+    top = jobs.model_top_coefficients(spark, small).collect()
+    vocab = terms.term_buckets(terms.distinct_terms(terms.with_terms(jobs.prepared_posts(spark, small), jobs.stop_words(spark, small))))
+    by_bucket = {}
+    for r in vocab.collect():
+        by_bucket.setdefault(r.bucket, []).append(r.term)
+    assert len(top) == 40
+    for r in top:
+        assert r.terms == sorted(by_bucket.get(r.bucket, []))
+    for direction, sign in (("positive", -1), ("negative", 1)):
+        ranked = sorted((r for r in top if r.direction == direction), key=lambda r: r.rank)
+        assert [r.rank for r in ranked] == list(range(1, 21))
+        assert ranked == sorted(ranked, key=lambda r: (sign * r.coefficient, r.bucket))
