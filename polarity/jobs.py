@@ -11,6 +11,7 @@ for the same input, or trains and stores it first.
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
 from pyspark.ml import PipelineModel
@@ -564,10 +565,19 @@ def score_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     return counts.select(F.explode(grid).alias("_g")).select("_g.*")
 
 
-def score_conversation_turns(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Scores each conversation turn's text; with no date, hour and weekday come from the current time."""
+def score_conversation_turns(spark: SparkSession, data_dir: str, as_of: dt.datetime | None = None) -> DataFrame:
+    """Scores each conversation turn's text as an undated post.
+
+    Hour and weekday come from one as-of time for every turn: ``as_of`` (read as
+    UTC when it has no zone) or, by default, the current time.
+    """
+    if as_of is None:
+        when = F.current_timestamp()
+    else:
+        stamp = as_of if as_of.tzinfo else as_of.replace(tzinfo=dt.timezone.utc)
+        when = F.timestamp_micros(F.lit(int(stamp.timestamp() * 1_000_000)))
     turns = read_table(spark, data_dir, "conversations").withColumn("date", F.lit(None).cast("string"))
-    cleaned = with_clean_text(turns).withColumn("post_time", dates.default_timestamp("date", F.current_timestamp()))
+    cleaned = with_clean_text(turns).withColumn("post_time", dates.default_timestamp("date", when))
     prepared = cleaned.withColumns(
         {"hour": dates.hour_of_day("post_time"), "dayofweek": dates.day_of_week("post_time")}
     ).select("conv_id", "turn", "role", "clean_text", *C.NUMERIC_COLS)
