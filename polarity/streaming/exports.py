@@ -19,11 +19,12 @@ def ingest_export_stream(
     source: str,
     output_dir: str,
     checkpoint_dir: str,
-    max_files_per_trigger: int | None = 1,
+    max_files_per_trigger: int | None = 1000,
 ) -> DataFrame:
     """Parses newly landed export lines into typed post rows appended under ``output_dir``.
 
-    Runs until the files present at start are processed, then returns the table.
+    Takes at most ``max_files_per_trigger`` landed files per micro-batch. Runs
+    until the files present at start are processed, then returns the table.
     """
     schema = spark.read.parquet(source).schema
     reader = spark.readStream.schema(schema)
