@@ -31,6 +31,7 @@ from polarity.operators.weights import label_counts as count_labels
 from polarity.plans import flows
 from polarity.plans.training import fit_sentiment_model, load_model, logistic_regression, naive_bayes
 from polarity.sources.exports import export_line_faults, parse_export_lines
+from polarity.sources.exports import export_file_summary as summarize_export_files
 from polarity.sources.sinks import write_parquet
 from polarity.sources.tables import read_raw_posts, read_table, stop_word_list, table_path
 from polarity.streaming import exports as export_stream
@@ -344,6 +345,11 @@ def ingest_post_exports(spark: SparkSession, data_dir: str) -> DataFrame:
     return parse_export_lines(read_table(spark, data_dir, "export_lines"))
 
 
+def export_file_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per export file: lines, whether the first line is the header, rows kept and faulty lines."""
+    return summarize_export_files(read_table(spark, data_dir, "export_lines"))
+
+
 def quarantine_bad_export_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Malformed export lines with their reason, written to a quarantine table."""
     out = _place(spark, data_dir, "quarantine", "export_lines")

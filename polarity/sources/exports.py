@@ -91,3 +91,35 @@ def export_line_faults(lines: DataFrame, raw_col: str = "raw", encoding: str = "
         .when(bad_integer("id"), "bad_id")
     )
     return fields.select("file_id", "line_no", reason.alias("reason")).where(F.col("reason").isNotNull())
+
+
+# The header line of an export file, compared case-insensitively once quotes are dropped.
+EXPORT_HEADER = "target,id,date,flag,user,text"
+
+
+def export_file_summary(lines: DataFrame, raw_col: str = "raw", encoding: str = "ISO-8859-1") -> DataFrame:
+    """Per export file: lines, whether its first line is the header, rows kept and faulty lines.
+
+    The first line is found with ``min_by`` inside the per-file aggregation, so a
+    very large file is summarised without a window holding all its lines.
+    """
+    per_file = lines.groupBy("file_id").agg(
+        F.count(F.lit(1)).alias("lines"),
+        F.min_by(decode_line(F.col(raw_col), encoding), F.col("line_no")).alias("_first"),
+    )
+    header = F.lower(F.replace(F.col("_first"), F.lit('"'), F.lit(""))) == F.lit(EXPORT_HEADER)
+    kept = parse_export_lines(lines, raw_col, encoding).groupBy("file_id").agg(F.count(F.lit(1)).alias("kept_rows"))
+    faulty = export_line_faults(lines, raw_col, encoding).groupBy("file_id").agg(
+        F.count(F.lit(1)).alias("faulty_lines")
+    )
+    return (
+        per_file.join(kept, "file_id", "left")
+        .join(faulty, "file_id", "left")
+        .select(
+            "file_id",
+            "lines",
+            F.coalesce(header, F.lit(False)).alias("has_header"),
+            F.coalesce(F.col("kept_rows"), F.lit(0)).alias("kept_rows"),
+            F.coalesce(F.col("faulty_lines"), F.lit(0)).alias("faulty_lines"),
+        )
+    )

@@ -119,3 +119,36 @@ def test_spread_only_when_the_scan_is_narrow(spark, tmp_path):
     assert spread(narrow).rdd.getNumPartitions() == cores
     wide = spark.range(0, 1000, 1, cores * 2)
     assert spread(wide) is wide
+
+
+def test_file_summary_matches_brute_force(spark, medium):
+    import pyarrow.parquet as pq
+
+    from polarity.sources.exports import export_file_summary
+    from polarity.sources.tables import table_path
+
+    t = pq.read_table(table_path(medium, "export_lines")).to_pydict()
+    table = list(zip(t["file_id"], t["line_no"], t["raw"]))
+    parsed, faults = _python_parse(table)
+    expected = {}
+    for f, n, raw in table:
+        lines, first, _, _ = expected.get(f, (0, None, 0, 0))
+        if first is None or n < first[0]:
+            first = (n, raw.decode("latin-1"))
+        expected[f] = (lines + 1, first, 0, 0)
+    for f in expected:
+        lines, first, _, _ = expected[f]
+        header = first[1].replace('"', "").lower() == "target,id,date,flag,user,text"
+        kept = sum(1 for (ff, _) in parsed if ff == f)
+        bad = sum(1 for (ff, _) in faults if ff == f)
+        expected[f] = (lines, header, kept, bad)
+    lines = spark.read.parquet(table_path(medium, "export_lines"))
+    got = {r.file_id: (r.lines, r.has_header, r.kept_rows, r.faulty_lines) for r in export_file_summary(lines).collect()}
+    assert got == expected
+
+
+def test_file_summary_of_made_up_lines(spark):
+    from polarity.sources.exports import export_file_summary
+
+    got = {r.file_id: tuple(r)[1:] for r in export_file_summary(lines_df(spark)).collect()}
+    assert got == {1: (8, True, 6, 5), 2: (2, False, 1, 0)}
