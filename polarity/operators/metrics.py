@@ -188,23 +188,28 @@ def _bucket_of(value: Column, cuts: Column, steps: int) -> Column:
     return F.aggregate(F.sequence(F.lit(1), F.lit(steps)), start, step, lambda acc: acc["lo"])
 
 
-def _running_totals(totals: DataFrame, buckets: int = ROC_BUCKETS) -> DataFrame:
-    """Adds ``pos_below`` and ``neg_below``: rows with a strictly lower score.
-
-    Distinct scores are cut into about ``buckets`` ranges at approximate
-    quantiles; per-range sums are accumulated over the small range table, and
-    running sums inside each range run in parallel, one window partition per range.
-    """
+def _score_ranges(totals: DataFrame, buckets: int) -> DataFrame:
+    """Adds ``_bucket``: the score range of each distinct score, ranges cut at approximate quantiles."""
     fractions = [i / buckets for i in range(1, buckets)]
     cuts = totals.select(
         F.percentile_approx("score", F.array(*[F.lit(f) for f in fractions]), 10 * buckets)
     ).scalar()
     steps = max(1, buckets.bit_length() + 1)
-    bucketed = (
+    return (
         totals.withColumn("_cuts", cuts)
         .withColumn("_bucket", _bucket_of(F.col("score"), F.col("_cuts"), steps))
         .drop("_cuts")
     )
+
+
+def _running_totals(totals: DataFrame, buckets: int = ROC_BUCKETS) -> DataFrame:
+    """Adds ``pos_below`` and ``neg_below``: rows with a strictly lower score.
+
+    Distinct scores are cut into about ``buckets`` ranges at approximate
+    quantiles; per-range sums are accumulated over the small range table, and
+    running sums inside each range run in parallel, one window partition per range.
+    """
+    bucketed = _score_ranges(totals, buckets)
     before = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     offsets = (
         bucketed.groupBy("_bucket")
@@ -234,12 +239,23 @@ def roc_auc(scored: DataFrame, label: str = "label", score: str = "score", bucke
 
 
 def _auc(totals: DataFrame, buckets: int = ROC_BUCKETS) -> DataFrame:
-    running = _running_totals(totals, buckets)
+    """AUC from per-score totals, as pairs won inside each score range plus pairs won across ranges.
+
+    Inside a range, each score's positives beat the range's lower negatives (a
+    window per range); across ranges, a range's positives beat every negative of
+    the ranges below it (a running sum over the small per-range table).
+    """
+    bucketed = _score_ranges(totals, buckets)
     pos, neg = F.col("pos").cast("double"), F.col("neg").cast("double")
-    return running.agg(
-        F.sum(pos * (F.col("neg_below").cast("double") + neg / 2)).alias("_u"),
-        F.sum(pos).alias("_p"),
-        F.sum(neg).alias("_n"),
+    inside = Window.partitionBy("_bucket").orderBy("score").rowsBetween(Window.unboundedPreceding, -1)
+    won = pos * (F.coalesce(F.sum("neg").over(inside), F.lit(0)).cast("double") + neg / 2)
+    per_range = bucketed.select("_bucket", "pos", "neg", won.alias("_won")).groupBy("_bucket").agg(
+        F.sum("_won").alias("_won"), F.sum("pos").alias("_p"), F.sum("neg").alias("_n")
+    )
+    below = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    across = F.col("_p").cast("double") * F.coalesce(F.sum("_n").over(below), F.lit(0)).cast("double")
+    return per_range.select((F.col("_won") + across).alias("_u"), "_p", "_n").agg(
+        F.sum("_u").alias("_u"), F.sum("_p").cast("double").alias("_p"), F.sum("_n").cast("double").alias("_n")
     ).select(
         F.when((F.col("_p") > 0) & (F.col("_n") > 0), F.col("_u") / (F.col("_p") * F.col("_n"))).alias("auc")
     )
