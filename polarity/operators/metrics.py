@@ -310,12 +310,12 @@ def evaluation_report(
     cells = score_cells(scored, label, prediction, score)
     auc = _auc(_totals_from_cells(cells), buckets).scalar()
     f1 = _weighted_f1(cells).scalar()
-    acc = _accuracy(cells).scalar()
-    outcome = _outcomes(cells).select(F.struct("tp", "fp", "fn").alias("o")).scalar()
+    outcome = _outcomes(cells).select(F.struct("tp", "fp", "fn", "correct", "rows").alias("o")).scalar()
+    accuracy = F.try_divide(outcome["correct"].cast("double"), outcome["rows"].cast("double"))
     return spark.range(1).select(
         auc.alias("AUC"),
         f1.alias("f1_score"),
-        acc.alias("accuracy"),
+        accuracy.alias("accuracy"),
         _ratio(outcome["tp"], outcome["tp"] + outcome["fp"]).alias("precision"),
         _ratio(outcome["tp"], outcome["tp"] + outcome["fn"]).alias("recall"),
     )
