@@ -59,3 +59,43 @@ def test_default_timestamp_falls_back_only_when_missing(spark):
     assert rows[0].t == dt.datetime(2024, 5, 1, 13, 45, 10)
     assert rows[1].t == dt.datetime(2024, 5, 1, 9, 0, 0)
     assert rows[2].t is None
+
+
+def python_post_time(date):
+    """The date rules in plain Python: drop the zone word, squeeze whitespace, parse the piece strictly."""
+    import re
+
+    if date is None:
+        return None
+    no_zone = re.sub(r"(?<=:\d\d) [A-Za-z]* (?=\d)", " ", date)
+    no_zone = re.sub(r"[ \t\n\x0b\f\r]+", " ", no_zone)
+    piece = no_zone[4:28]
+    if not re.fullmatch(r"[A-Za-z]{3} \d{2} \d{2}:\d{2}:\d{2} \d{4}", piece):
+        return None
+    try:
+        return dt.datetime.strptime(piece.title(), "%b %d %H:%M:%S %Y")
+    except ValueError:
+        return None
+
+
+def test_dates_match_plain_python(spark):
+    from hypothesis import given, settings
+    from hypothesis import strategies as st
+
+    months = st.sampled_from(["Jan", "feb", "MAR", "Apr", "Jun", "Sep", "Dec", "Foo"])
+    days = st.sampled_from(["01", "6", "29", "30", "31", "00"])
+    times = st.sampled_from(["00:00:00", "23:59:59", "12:30:45", "25:00:00", "10:60:00"])
+    zones = st.sampled_from([" PDT ", " UTC ", " ", "  ", " +0000 ", " PDT  ", "\tPDT "])
+    years = st.sampled_from(["2024", "2023", "1999", "20245", "99"])
+    weekdays = st.sampled_from(["Mon ", "Xyz ", "Sun  ", ""])
+    date_strings = st.builds(lambda w, m, d, t, z, y: f"{w}{m} {d} {t}{z}{y}", weekdays, months, days, times, zones, years)
+
+    @settings(max_examples=10, deadline=None)
+    @given(st.lists(st.one_of(date_strings, st.none()), min_size=1, max_size=40))
+    def check(values):
+        df = spark.createDataFrame([(i, v) for i, v in enumerate(values)], "i int, date string")
+        got = {r.i: r.t for r in df.select("i", dates.post_time("date").alias("t")).collect()}
+        for i, v in enumerate(values):
+            assert got[i] == python_post_time(v), v
+
+    check()
