@@ -3,8 +3,8 @@
 Only passages that may be repeated are sorted. In every window of the shortest length that
 counts, the stretch with the smallest hash is its anchor, so equal windows have equal
 anchors wherever they stand. Texts are cut into pieces of neighbouring windows with one
-anchor, and a piece whose anchor occurs in a single document is left alone. All pieces of
-an anchor go to one partition. It sorts them in shards, each with a suffix array and the
+anchor, and a piece whose anchor occurs in a single text is left alone; copies of whole
+texts are found by their hashes. All pieces of an anchor go to one partition. It sorts them in shards, each with a suffix array and the
 common prefixes of its neighbours, and finds windows that shards share by binary search.
 """
 
@@ -69,14 +69,14 @@ def anchored_pieces(block: TextBlock, length: int) -> tuple[np.ndarray, np.ndarr
 
 
 def _shared_anchors(docs: DataFrame, length: int) -> DataFrame:
-    """(hash) of anchors that more than one document has, their last 24 bits cleared."""
+    """(hash) of anchors that more than one text has, their last 24 bits cleared."""
 
     def anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found, ids = [np.zeros(0, np.uint64)], batch.column("doc").to_numpy()
+            found, whole = [np.zeros(0, np.uint64)], batch.column("text_hash").to_numpy().view(np.uint64)
             for block in text_blocks(batch.column("text"), BLOCK_BYTES):
                 document, _, _, hashes = anchored_pieces(block, length)
-                holder = (ids[block.first + document].astype(np.uint64) * _MULTIPLIER) >> np.uint64(40)
+                holder = whole[block.first + document] >> np.uint64(40)
                 found.append((hashes & ~_LOW) | holder)
             yield pa.RecordBatch.from_arrays([pa.array(_two_holders(np.concatenate(found)).view(np.int64))], names=["held"])
 
@@ -86,7 +86,7 @@ def _shared_anchors(docs: DataFrame, length: int) -> DataFrame:
         again = held[1:][(held[1:] ^ held[:-1]) <= _LOW] & ~_LOW
         yield pa.RecordBatch.from_arrays([pa.array(again.view(np.int64))], names=["hash"])
 
-    held = docs.mapInArrow(anchors, "held bigint")
+    held = docs.withColumn("text_hash", F.xxhash64("text")).mapInArrow(anchors, "held bigint")
     return held.repartition(F.shiftrightunsigned("held", 24)).mapInArrow(shared, "hash bigint")
 
 
@@ -248,21 +248,35 @@ def repeated_spans(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     table = source.sparkSession.sparkContext.broadcast(membership_table(_shared_anchors(source, length), TABLE_BITS))
     pieces = (
         _pieces(source, length, table, with_text=True)
+        .repartition("anchor")
         .groupBy("anchor", "key")
         .agg(F.min("first_doc").alias("first_doc"), F.max("last_doc").alias("last_doc"), F.first("piece").alias("piece"))
     )
-    parts = _repeated_parts(pieces.repartition("anchor"), length)
-    return (
+    parts = _repeated_parts(pieces, length)
+    passages = (
         _pieces(source, length, table, with_text=False)
         .join(parts, ["anchor", "key"])
         .where(F.col("first_doc") < F.col("doc"))
+        .select("doc", (F.col("start") + F.col("begin")).alias("begin"), (F.col("start") + F.col("end")).alias("end"))
+    )
+    return (
+        passages.unionByName(_whole_copies(source, length))
         .groupBy("doc")
-        .agg(F.collect_list(F.struct((F.col("start") + F.col("begin")).alias("begin"), (F.col("start") + F.col("end")).alias("end"))).alias("spans"))
+        .agg(F.collect_list(F.struct("begin", "end")).alias("spans"))
         .mapInArrow(_joined, "doc bigint, spans array<struct<begin: bigint, end: bigint>>")
         .withColumnRenamed("doc", doc_id)
     )
 
 
+def _whole_copies(docs: DataFrame, length: int) -> DataFrame:
+    """(doc, begin, end) over the whole text of documents that equal an earlier one."""
+    named = docs.where(F.octet_length("text") >= length).select(
+        "doc", F.octet_length("text").cast("long").alias("end"), F.xxhash64("text").alias("a"), F.xxhash64("text", F.lit(1)).alias("b")
+    )
+    first = named.groupBy("a", "b", "end").agg(F.min("doc").alias("first_doc"), F.count("*").alias("texts")).where("texts > 1")
+    return named.join(first, ["a", "b", "end"]).where("doc > first_doc").select("doc", F.lit(0).cast("long").alias("begin"), "end")
+
+
 def remove_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", length: int = 50) -> DataFrame:
     """Texts without the bytes that repeat an earlier document.
 
