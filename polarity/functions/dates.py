@@ -43,8 +43,10 @@ def parse_post_date(date_no_zone: Column | str) -> Column:
     the session time zone is.
     """
     piece = F.substring(_col(date_no_zone), 5, 24)
+    # The format alone would also take years with a sign or a fifth digit.
+    shaped = F.when(piece.rlike(r" [0-9]{4}\z"), piece)
     return F.try_to_timestamp(
-        F.concat(piece, F.lit(" +0000")), F.lit(POST_DATE_FORMAT + " Z")
+        F.concat(shaped, F.lit(" +0000")), F.lit(POST_DATE_FORMAT + " Z")
     )
 
 

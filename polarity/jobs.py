@@ -68,6 +68,15 @@ def prepared_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     return prepare_posts(raw_posts(spark, data_dir))
 
 
+def _input_version(spark: SparkSession, data_dir: str) -> str:
+    """A short name for the present state of the files that splits and models are made from."""
+    files = []
+    for name in ("raw_posts", "stop_words"):
+        found = spark.read.parquet(table_path(data_dir, name)).select("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time")
+        files.append(found.distinct().agg(F.count("*"), F.bit_xor(F.xxhash64(*found.columns))).first())
+    return workspace.input_key(*map(str, files))
+
+
 def _exists(spark: SparkSession, path: str) -> bool:
     try:
         spark.read.parquet(path).schema
@@ -76,9 +85,16 @@ def _exists(spark: SparkSession, path: str) -> bool:
         return False
 
 
+def _model_stored(spark: SparkSession, path: str) -> bool:
+    try:
+        return not spark.read.text(f"{path}/metadata").isEmpty()
+    except AnalysisException:
+        return False
+
+
 def splits_dir(spark: SparkSession, data_dir: str) -> str:
-    """The train/test split tables of the input, written on first use in the session."""
-    path = _place(spark, data_dir, "splits")
+    """The train/test split tables of the input, written on first use and when its files have changed."""
+    path = _place(spark, data_dir, _input_version(spark, data_dir), "splits")
     if not _exists(spark, path):
         flows.prepare_training_splits(raw_posts(spark, data_dir), path)
     return path
@@ -86,7 +102,7 @@ def splits_dir(spark: SparkSession, data_dir: str) -> str:
 
 def model_dir(spark: SparkSession, data_dir: str, variant: str = TEXT_NUMERIC) -> str:
     """Where the model of this input and variant is stored."""
-    return _place(spark, data_dir, "models", variant)
+    return _place(spark, data_dir, _input_version(spark, data_dir), "models", variant)
 
 
 # Models already loaded or fitted in this process, by the path they are stored at. Every job
@@ -116,9 +132,9 @@ def saved_model(spark: SparkSession, data_dir: str, variant: str = TEXT_NUMERIC)
     """
     path = model_dir(spark, data_dir, variant)
     if path not in _loaded:
-        try:
+        if _model_stored(spark, path):
             _loaded[path] = load_model(path)
-        except Exception:
+        else:
             _train(spark, data_dir, variant)
     return _loaded[path]
 
@@ -464,12 +480,11 @@ def train_naive_bayes_model(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def stored_model_stages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Loads the stored model from storage and lists its stages in order, with each stage's kind."""
+def score_with_loaded_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reads the stored model from storage and scores every raw post with it."""
     saved_model(spark, data_dir)
     model = load_model(model_dir(spark, data_dir))
-    rows = [(i, type(stage).__name__) for i, stage in enumerate(model.stages)]
-    return spark.createDataFrame(rows, "stage int, kind string")
+    return sentiment_result(with_positive_probability(model, prepared_posts(spark, data_dir)), keep=("id", "label"))
 
 
 def evaluate_saved_model(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -490,7 +505,7 @@ def retrain_and_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return flows.retrain_and_report(
         raw_posts(spark, data_dir),
         stop_words(spark, data_dir),
-        _place(spark, data_dir, "splits"),
+        _place(spark, data_dir, _input_version(spark, data_dir), "splits"),
         model_dir(spark, data_dir),
         _place(spark, data_dir, "reports", "metrics.json"),
         _place(spark, data_dir, "reports", "confusion_matrix"),
@@ -537,7 +552,7 @@ def model_top_coefficients(spark: SparkSession, data_dir: str, k: int = 20) -> D
         .distinct()
     )
     per_bucket = wanted.groupBy("bucket").agg(F.array_sort(F.collect_list("term")).alias("terms"))
-    return top.join(F.broadcast(per_bucket), "bucket", "left").select(
+    return top.join(per_bucket, "bucket", "left").select(
         "direction", "rank", "bucket", "coefficient",
         F.coalesce(F.col("terms"), F.array().cast("array<string>")).alias("terms"),
     )

@@ -8,7 +8,7 @@ requested proportion instead of landing wholly on one side.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 # Resolution of the hash-derived uniform number.
@@ -54,9 +54,21 @@ def _distinct_with_counts(df: DataFrame) -> DataFrame:
     return df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_copies"))
 
 
-def _share(copies: Column, fraction: float, u: Column) -> Column:
-    """How many of ``copies`` identical rows are kept: floor(copies * fraction + u)."""
-    return F.floor(copies * F.lit(float(fraction)) + u).cast("long")
+def _share(grouped: DataFrame, content: list[str], fraction: float) -> Column:
+    """How many copies of each row are kept.
+
+    Of n rows with equal ``content``, floor(n * fraction + u) are kept whatever their other
+    columns say: rows that differ there share them by running counts.
+    """
+    others = [c for c in grouped.columns if c not in (*content, "_copies", "_u")]
+    last = F.col("_copies")
+    if others:
+        last = F.sum("_copies").over(Window.partitionBy(*content).orderBy(*others).rowsBetween(Window.unboundedPreceding, 0))
+
+    def kept(rows: Column) -> Column:
+        return F.floor(rows * F.lit(float(fraction)) + F.col("_u"))
+
+    return (kept(last) - kept(last - F.col("_copies"))).cast("long")
 
 
 def _hashed(cols: list[str], blind_to: tuple[str, ...]) -> list[str]:
@@ -80,7 +92,8 @@ def split_rows(
     """
     cols = df.columns
     grouped = _distinct_with_counts(df).withColumn("_u", hash_unit(_hashed(cols, blind_to), seed, "split"))
-    train = _share(F.col("_copies"), fraction, F.col("_u"))
+    grouped = grouped.withColumn("_train", _share(grouped, _hashed(cols, blind_to), fraction))
+    train = F.col("_train")
     sides = F.array(
         F.struct(F.lit(labels[0]).alias("side"), train.alias("n")),
         F.struct(F.lit(labels[1]).alias("side"), (F.col("_copies") - train).alias("n")),
@@ -102,5 +115,5 @@ def sample_rows(
     """
     cols = df.columns
     grouped = _distinct_with_counts(df).withColumn("_u", hash_unit(_hashed(cols, blind_to), seed, "sample"))
-    kept = grouped.select(*cols, _share(F.col("_copies"), fraction, F.col("_u")).alias("_n"))
+    kept = grouped.select(*cols, _share(grouped, _hashed(cols, blind_to), fraction).alias("_n"))
     return expand_counts(kept, "_n")

@@ -92,7 +92,10 @@ def fit_sentiment_model(
     try:
         vectors.count()
         hashed.unpersist()
-        fitted = estimator.copy().setParams(featuresCol="features", labelCol=label_col, weightCol=weight_col).fit(vectors)
+        columns = {"featuresCol": "features", "labelCol": label_col}
+        if estimator.hasParam("weightCol"):
+            columns["weightCol"] = weight_col
+        fitted = estimator.copy().setParams(**columns).fit(vectors)
     finally:
         hashed.unpersist()
         vectors.unpersist()

@@ -19,11 +19,13 @@ def ingest_export_stream(
     source: str,
     output_dir: str,
     checkpoint_dir: str,
-    max_files_per_trigger: int | None = 1000,
+    max_files_per_trigger: int | None = None,
 ) -> DataFrame:
     """Parses newly landed export lines into typed post rows appended under ``output_dir``.
 
-    Takes at most ``max_files_per_trigger`` landed files per micro-batch. Runs
+    Takes all landed files as one micro-batch, so the lines of an export file that
+    lie in several of them stay together; with ``max_files_per_trigger`` every
+    landed file must hold whole export files. Runs
     until the files present at start are processed, then returns the table.
     """
     schema = spark.read.parquet(source).schema

@@ -38,5 +38,10 @@ def input_key(*paths: str) -> str:
 
 
 def work_path(spark: SparkSession, *parts: str) -> str:
-    """A path under the shared folder, e.g. ``work_path(spark, 'models', key, 'sentiment')``."""
-    return "/".join([shared_dir(spark).rstrip("/"), "polarity", *parts])
+    """A path under the shared folder, e.g. ``work_path(spark, 'models', key, 'sentiment')``.
+
+    The folder is the configured one itself, not the new one that Spark makes in it for
+    each session's checkpoints, so later sessions find what earlier ones stored.
+    """
+    root = spark.conf.get("spark.checkpoint.dir", None) or shared_dir(spark)
+    return "/".join([root.rstrip("/"), "polarity", *parts])

@@ -99,3 +99,9 @@ def test_dates_match_plain_python(spark):
             assert got[i] == python_post_time(v), v
 
     check()
+
+
+def test_years_have_four_digits(spark):
+    texts = ["Mon Apr 01 00:17:43 2024", "Mon Apr 01 00:17:43 -2024", "Mon Apr 01 00:17:43 +12024"]
+    rows = spark.createDataFrame([(d,) for d in texts], "d string").select(dates.parse_post_date(dates.strip_timezone("d")).isNotNull()).collect()
+    assert [r[0] for r in rows] == [True, False, False]

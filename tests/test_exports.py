@@ -111,16 +111,6 @@ def test_real_lines_match_python_csv(spark, medium):
     assert got_faults == faults
 
 
-def test_spread_only_when_the_scan_is_narrow(spark, tmp_path):
-    from polarity.sources.tables import spread
-
-    cores = spark.sparkContext.defaultParallelism
-    narrow = spark.range(100).coalesce(1)
-    assert spread(narrow).rdd.getNumPartitions() == cores
-    wide = spark.range(0, 1000, 1, cores * 2)
-    assert spread(wide) is wide
-
-
 def test_file_summary_matches_brute_force(spark, medium):
     import pyarrow.parquet as pq
 

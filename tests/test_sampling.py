@@ -67,3 +67,15 @@ def test_split_does_not_look_at_the_label(spark):
     got_a = {r.id: r.split for r in a.collect()}
     got_b = {r.id: r.split for r in b.collect()}
     assert got_a == got_b
+
+
+def test_labels_of_copies_do_not_change_how_many_train(spark):
+    same = spark.createDataFrame([(i, 0) for i in range(300) for _ in range(5)], "id long, label int")
+    mixed = spark.createDataFrame([(i, int(k == 2)) for i in range(300) for k in range(5)], "id long, label int")
+
+    def trained(rows):
+        split = sampling.split_rows(rows)
+        assert split.count() == 1500
+        return {r["id"]: r["count"] for r in split.where("split = 'train'").groupBy("id").count().collect()}
+
+    assert trained(same) == trained(mixed)

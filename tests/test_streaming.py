@@ -1,3 +1,5 @@
+import os
+
 import pyarrow.parquet as pq
 import pytest
 
@@ -119,3 +121,16 @@ def test_export_stream_resumes(spark, small, tmp_path):
     batch = parse_export_lines(spark.read.parquet(str(source)))
     assert rows(streamed) == rows(batch)
     assert streamed.count() == streamed.select("file_id", "line_no").distinct().count()
+
+
+def test_requests_in_files_out_of_arrival_order_are_all_kept(spark, small, tmp_path):
+    requests = spark.read.parquet(os.path.join(small, "scoring_requests.parquet")).orderBy("received_at").toPandas()
+    source, step = tmp_path / "in", len(requests) // 4 + 1
+    source.mkdir()
+    for place, part in enumerate((2, 0, 3, 1)):
+        piece = spark.createDataFrame(requests[part * step : (part + 1) * step])
+        piece.coalesce(1).write.parquet(str(source / f"n={place}"))
+    done = request_stream.clean_request_stream(
+        spark, str(source), str(tmp_path / "out"), str(tmp_path / "ckpt"), max_files_per_trigger=1
+    )
+    assert done.count() == requests["request_id"].nunique()
