@@ -4,25 +4,30 @@ Only passages that may be repeated are sorted. In every window of the shortest l
 counts, the stretch with the smallest hash is its anchor, so equal windows have equal
 anchors wherever they stand. Texts are cut into pieces of neighbouring windows with one
 anchor, and a piece whose anchor occurs in a single text is left alone; copies of whole
-texts are found by their hashes. All pieces of an anchor go to one partition. It sorts them in shards, each with a suffix array and the
-common prefixes of its neighbours, and finds windows that shards share by binary search.
+texts are found by their hashes. Where all pieces of an anchor are equal, their hashes tell
+what repeats. Otherwise the text of each different piece goes to the anchor's partition,
+which sorts its pieces in shards, each with a suffix array and the common prefixes of its
+neighbours, and finds windows that shards share by binary search.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark import Broadcast
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from polarity.llm.membership import marked, membership_table
 from polarity.llm.sizes import broadcast_if_small
 from polarity.llm.suffix_arrays import common_prefixes, suffix_order
 from polarity.llm.words import TextBlock, hash_spans, text_blocks
+from polarity.workspace import work_path
 
-ANCHOR_BYTES = 24
+ANCHOR_BYTES = 8
 #: Size of the table of shared anchors, whatever the size of the corpus: 2**27 bits, 16 MB.
 TABLE_BITS = 27
 SHARD_BYTES = 1 << 21
@@ -34,7 +39,9 @@ _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 def anchored_pieces(block: TextBlock, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Pieces of a block's documents: document, first byte, last byte (exclusive) and the anchor's hash.
 
-    A piece covers neighbouring windows of ``length`` bytes whose anchor is at one place.
+    A piece covers neighbouring windows of ``length`` bytes whose anchor is at one place. The
+    anchor is the stretch of ANCHOR_BYTES with the window's smallest hash, made longer on the
+    side where the window has more room: few texts then share one by chance.
     """
     none = np.zeros(0, np.int64)
     data, size = block.data, len(block.data) - 8
@@ -42,10 +49,7 @@ def anchored_pieces(block: TextBlock, length: int) -> tuple[np.ndarray, np.ndarr
         return none, none, none, none.view(np.uint64)
     eights = np.ndarray((size + 1,), dtype="<u8", buffer=data, strides=(1,))
     grams = size - ANCHOR_BYTES + 1
-    hashes = np.zeros(grams, np.uint64)
-    for at in range(0, ANCHOR_BYTES, 8):
-        hashes = (hashes ^ eights[at : at + grams]) * _MULTIPLIER
-        hashes ^= hashes >> np.uint64(32)
+    hashes = eights[:grams] * _MULTIPLIER
     lowest = (hashes & ~_LOW) | np.arange(grams, dtype=np.uint64)
     span, wanted = 1, length - ANCHOR_BYTES + 1
     while span < wanted:
@@ -53,6 +57,8 @@ def anchored_pieces(block: TextBlock, length: int) -> tuple[np.ndarray, np.ndarr
         lowest = np.minimum(lowest[:-step], lowest[step:])
         span += step
     anchors = (lowest & _LOW).view(np.int64)
+    more = (length - ANCHOR_BYTES) // 2
+    anchors -= more * (anchors - np.arange(len(anchors)) >= more)
     inside = np.zeros(len(anchors) + 1, dtype=np.int8)
     windows = np.diff(block.offsets) - length + 1
     long = windows > 0
@@ -65,7 +71,8 @@ def anchored_pieces(block: TextBlock, length: int) -> tuple[np.ndarray, np.ndarr
     ends = valid.copy()
     ends[:-1] &= ~valid[1:] | begins[1:]
     first, last = np.flatnonzero(begins), np.flatnonzero(ends)
-    return np.searchsorted(block.offsets, first, side="right") - 1, first, last + length, hashes[anchors[first]]
+    hashed = hash_spans(data, anchors[first], anchors[first] + ANCHOR_BYTES + more)
+    return np.searchsorted(block.offsets, first, side="right") - 1, first, last + length, hashed
 
 
 def _shared_anchors(docs: DataFrame, length: int) -> DataFrame:
@@ -98,37 +105,82 @@ def _two_holders(held: np.ndarray) -> np.ndarray:
     return held[~third]
 
 
-def _pieces(docs: DataFrame, length: int, table: object, with_text: bool) -> DataFrame:
-    """Pieces whose anchor the table marks, named by (anchor, key).
+def _marked_pieces(batch: pa.RecordBatch, length: int, table: np.ndarray) -> Iterator[tuple[TextBlock, np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
+    """Per block of texts, the pieces whose anchor the table marks.
 
-    With text: distinct pieces of each batch with the first and last document holding them.
-    Without: every place (doc, start) of a piece.
+    Yields the block and, for each piece, its row in the block, first byte, last byte
+    (exclusive), the anchor's hash and the piece's own hash, its key.
     """
+    for block in text_blocks(batch.column("text"), BLOCK_BYTES):
+        row, first, last, anchor = anchored_pieces(block, length)
+        known = marked(table, anchor)
+        row, first, last, anchor = row[known], first[known], last[known], anchor[known]
+        yield block, row, first, last, anchor, hash_spans(block.data, first, last)
 
-    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+
+def _piece_keys(docs: DataFrame, length: int, table: Broadcast) -> DataFrame:
+    """(anchor, key, size, first_doc, last_doc, alone): distinct pieces that matter.
+
+    ``alone`` tells that all pieces of the anchor are equal. Pieces that are alone and stand
+    in one document only are left out.
+    """
+
+    def keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ids, found = batch.column("doc").to_numpy(), [np.zeros((4, 0), np.int64)]
+            for block, row, first, last, anchor, key in _marked_pieces(batch, length, table.value):
+                found.append(np.stack([anchor.view(np.int64), key.view(np.int64), last - first, ids[block.first + row]]))
+            anchor, key, size, doc = np.concatenate(found, axis=1)
+            order = np.lexsort((doc, key, anchor))
+            same = (key[order[1:]] == key[order[:-1]]) & (anchor[order[1:]] == anchor[order[:-1]])
+            begins, ends = order[np.append(True, ~same)[: len(order)]], order[np.append(~same, True)[: len(order)]]
+            columns = [anchor[begins], key[begins], size[begins], doc[begins], doc[ends]]
+            yield pa.RecordBatch.from_arrays([pa.array(column) for column in columns], names=["anchor", "key", "size", "first_doc", "last_doc"])
+
+    of_anchor = Window.partitionBy("anchor")
+    return (
+        docs.mapInArrow(keys, "anchor bigint, key bigint, size bigint, first_doc bigint, last_doc bigint")
+        .repartition("anchor")
+        .groupBy("anchor", "key")
+        .agg(F.first("size").alias("size"), F.min("first_doc").alias("first_doc"), F.max("last_doc").alias("last_doc"))
+        .withColumn("alone", F.min("key").over(of_anchor) == F.max("key").over(of_anchor))
+        .where(~F.col("alone") | (F.col("first_doc") < F.col("last_doc")))
+    )
+
+
+def _piece_texts(docs: DataFrame, length: int, table: Broadcast, holders: Broadcast) -> DataFrame:
+    """(anchor, key, first_doc, piece): the text of pieces, from the documents that ``holders`` marks."""
+
+    def texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids = batch.column("doc").to_numpy()
-            for block in text_blocks(batch.column("text"), BLOCK_BYTES):
-                document, first, last, anchor = anchored_pieces(block, length)
-                known = marked(table.value, anchor)
-                document, first, last, anchor = document[known], first[known], last[known], anchor[known]
-                key, doc = hash_spans(block.data, first, last), ids[block.first + document]
-                if with_text:
-                    order = np.lexsort((doc, key, anchor))
-                    same = (key[order[1:]] == key[order[:-1]]) & (anchor[order[1:]] == anchor[order[:-1]])
-                    begins = order[np.append(True, ~same)[: len(order)]]
-                    ends = order[np.append(~same, True)[: len(order)]]
-                    raw = block.data.tobytes()
-                    texts = [raw[a:b] for a, b in zip(first[begins].tolist(), last[begins].tolist())]
-                    columns = [anchor[begins].view(np.int64), key[begins].view(np.int64), doc[begins], doc[ends], pa.array(texts, pa.binary())]
-                    names = ["anchor", "key", "first_doc", "last_doc", "piece"]
-                else:
-                    columns = [anchor.view(np.int64), key.view(np.int64), doc, first - block.offsets[document]]
-                    names = ["anchor", "key", "doc", "start"]
-                yield pa.RecordBatch.from_arrays([pa.array(column) for column in columns], names=names)
-
-    more = "first_doc bigint, last_doc bigint, piece binary" if with_text else "doc bigint, start bigint"
-    return docs.mapInArrow(rows, f"anchor bigint, key bigint, {more}")
+            for block, row, first, last, anchor, key in _marked_pieces(batch, length, table.value):
+                doc = ids[block.first + row]
+                wanted = marked(holders.value, key ^ (doc.view(np.uint64) << np.uint64(64 - TABLE_BITS)))
+                raw = block.data.tobytes()
+                pieces = [raw[a:b] for a, b in zip(first[wanted].tolist(), last[wanted].tolist())]
+                columns = [anchor[wanted].view(np.int64), key[wanted].view(np.int64), doc[wanted], pa.array(pieces, pa.binary())]
+                yield pa.RecordBatch.from_arrays([pa.array(column) for column in columns], names=["anchor", "key", "doc", "piece"])
+
+    return (
+        docs.mapInArrow(texts, "anchor bigint, key bigint, doc bigint, piece binary")
+        .repartition("anchor")
+        .groupBy("anchor", "key")
+        .agg(F.min("doc").alias("first_doc"), F.first("piece").alias("piece"))
+    )
+
+
+def _piece_places(docs: DataFrame, length: int, table: Broadcast) -> DataFrame:
+    """(anchor, key, doc, start): every place of a piece."""
+
+    def places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ids = batch.column("doc").to_numpy()
+            for block, row, first, _, anchor, key in _marked_pieces(batch, length, table.value):
+                columns = [anchor.view(np.int64), key.view(np.int64), ids[block.first + row], first - block.offsets[row]]
+                yield pa.RecordBatch.from_arrays([pa.array(column) for column in columns], names=["anchor", "key", "doc", "start"])
+
+    return docs.mapInArrow(places, "anchor bigint, key bigint, doc bigint, start bigint")
 
 
 class Shard:
@@ -174,16 +226,15 @@ def merge_shards(shards: list[Shard]) -> None:
 
 
 def _repeated_parts(pieces: DataFrame, length: int) -> DataFrame:
-    """(anchor, key, begin, end, first_doc): parts of pieces whose windows a document has that is not their last."""
+    """(anchor, key, begin, end, first_doc): parts of pieces, and the first document that has all their windows."""
 
     def sort_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        shards, names, last_docs, held, size = [], [], [], [], 0
+        shards, names, held, size = [], [], [], 0
 
         def close() -> None:
             table = pa.Table.from_batches(held)
             shards.append(Shard(table["piece"].to_pylist(), table["first_doc"].to_numpy(), length))
             names.append(table.select(["anchor", "key"]))
-            last_docs.append(table["last_doc"].to_numpy())
 
         for batch in batches:
             first, ends = 0, np.cumsum([len(piece) for piece in batch.column("piece").to_pylist()])
@@ -199,14 +250,12 @@ def _repeated_parts(pieces: DataFrame, length: int) -> DataFrame:
         if held:
             close()
         merge_shards(shards)
-        for shard, named, last_doc in zip(shards, names, last_docs):
-            piece = np.repeat(np.arange(len(last_doc)), np.diff(shard.offsets))
+        for shard, named in zip(shards, names):
+            piece = np.repeat(np.arange(len(named)), np.diff(shard.offsets))
             earliest = shard.first[shard.window_class]
             begins = np.flatnonzero(np.append(True, (piece[1:] != piece[:-1]) | (earliest[1:] != earliest[:-1])))
             ends = np.append(begins[1:], len(piece))
             owner = piece[begins]
-            kept = earliest[begins] < last_doc[owner]
-            begins, ends, owner = begins[kept], ends[kept], owner[kept]
             columns = [
                 *(named[name].take(pa.array(owner)).combine_chunks() for name in ("anchor", "key")),
                 pa.array(begins - shard.offsets[owner]),
@@ -246,16 +295,17 @@ def repeated_spans(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
         raise ValueError(f"length must be at least {ANCHOR_BYTES} bytes")
     source = docs.where(F.col(doc_id).isNotNull()).select(F.col(doc_id).cast("long").alias("doc"), F.col(text).alias("text"))
     table = source.sparkSession.sparkContext.broadcast(membership_table(_shared_anchors(source, length), TABLE_BITS))
-    pieces = (
-        _pieces(source, length, table, with_text=True)
-        .repartition("anchor")
-        .groupBy("anchor", "key")
-        .agg(F.min("first_doc").alias("first_doc"), F.max("last_doc").alias("last_doc"), F.first("piece").alias("piece"))
-    )
-    parts = _repeated_parts(pieces, length)
+    path = work_path(source.sparkSession, "repeated-pieces", uuid.uuid4().hex)
+    _piece_keys(source, length, table).write.parquet(path)
+    keys = source.sparkSession.read.parquet(path)
+    # Only pieces that differ from others of their anchor are sorted, each from the first document that has it.
+    holder = F.col("key").bitwiseXOR(F.shiftleft("first_doc", 64 - TABLE_BITS)).alias("hash")
+    holders = source.sparkSession.sparkContext.broadcast(membership_table(keys.where("not alone").select(holder), TABLE_BITS))
+    parts = _repeated_parts(_piece_texts(source, length, table, holders), length)
+    equal = keys.where("alone").select("anchor", "key", F.lit(0).cast("long").alias("begin"), F.col("size").alias("end"), "first_doc")
     passages = (
-        _pieces(source, length, table, with_text=False)
-        .join(parts, ["anchor", "key"])
+        _piece_places(source, length, table)
+        .join(parts.unionByName(equal), ["anchor", "key"])
         .where(F.col("first_doc") < F.col("doc"))
         .select("doc", (F.col("start") + F.col("begin")).alias("begin"), (F.col("start") + F.col("end")).alias("end"))
     )
