@@ -286,3 +286,18 @@ h AS (SELECT label, length(list_filter(tokens, lambda t: list_contains(lost.word
 SELECT label, count(*) AS posts, count(*) FILTER (WHERE hits > 0) AS with_negation,
        CAST(coalesce(sum(hits), 0) AS BIGINT) AS negation_tokens
 FROM h GROUP BY label"""
+
+CONFLICTING_TEXT_LABELS_SQL = f"""WITH {POSTS_CTE}
+SELECT clean_text, count(DISTINCT id) FILTER (label = 0) AS negative_posts,
+       count(DISTINCT id) FILTER (label = 1) AS positive_posts, count(DISTINCT author) AS authors
+FROM posts WHERE target IS NOT NULL AND clean_text <> ''
+GROUP BY clean_text HAVING count(DISTINCT label) = 2"""
+
+HASHTAG_SENTIMENT_TREND_SQL = f"""WITH {POSTS_CTE},
+used AS (
+  SELECT CAST(date_trunc('week', posted_at) AS DATE) AS week_start, label,
+         unnest(list_distinct(regexp_extract_all(replace({_NO_URLS}, '&#', '&'), '#([A-Za-z0-9_]+)', 1))) AS hashtag
+  FROM posts WHERE posted_at IS NOT NULL),
+weekly AS (SELECT week_start, hashtag, count(*) AS posts, avg(label) AS positive_share FROM used GROUP BY ALL)
+SELECT w.week_start, w.hashtag, w.posts, coalesce(b.posts, 0) AS previous_posts, w.positive_share
+FROM weekly w LEFT JOIN weekly b ON b.hashtag = w.hashtag AND b.week_start = w.week_start - 7"""

@@ -13,8 +13,10 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+from collections.abc import Sequence
 
-from pyspark.ml import PipelineModel
+from pyspark.ml import Estimator, PipelineModel
+from pyspark.ml.classification import FMClassifier, LinearSVC
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
@@ -325,6 +327,16 @@ def daily_sentiment_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     return profile.daily_sentiment_trend(posts)
 
 
+def conflicting_text_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cleaned texts that are labelled both negative and positive, with posts per label and authors."""
+    return profile.conflicting_text_labels(with_label(with_clean_text(raw_posts(spark, data_dir))))
+
+
+def hashtag_sentiment_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per week and hashtag: posts, posts the week before and share positive."""
+    return profile.hashtag_sentiment_trend(with_label(with_date_features(raw_posts(spark, data_dir))))
+
+
 def explore_post_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """The counts behind the exploration plots, over a 1% sample of prepared posts."""
     return flows.explore_post_sample(prepared_posts(spark, data_dir))
@@ -351,6 +363,27 @@ def quarantine_invalid_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(out).select(*C.RAW_POST_COLUMNS, "reason")
 
 
+def refresh_training_posts(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
+    """Merges new exports into the stored posts and publishes one clean table, a row per id.
+
+    Accepted and rejected rows are written apart (``status``), the latter with their reason.
+    With ``strict``, a date that was sent but does not parse stops the job before it writes.
+    """
+    lines = read_table(spark, data_dir, "export_lines")
+    faults = export_line_faults(lines).select("file_id", "line_no", F.lit(True).alias("bad_line"))
+    exported = parse_export_lines(lines).join(faults, ["file_id", "line_no"], "left").fillna(False, ["bad_line"])
+    posts = raw_posts(spark, data_dir)
+    if strict:
+        sent = posts.select("date").unionByName(exported.select("date")).where(F.col("date").isNotNull())
+        if not sent.where(dates.post_time("date").isNull()).isEmpty():
+            raise ValueError("some post dates do not parse")
+    merged = quality.merge_posts(posts, exported)
+    out = _place(spark, data_dir, "training_posts")
+    status = F.when(F.col("reason").isNull(), "accepted").otherwise("rejected")
+    write_parquet(merged.withColumn("status", status), out, partition_by=["status"])
+    return prepare_posts(spark.read.parquet(out).where("status = 'accepted'").select(*C.RAW_POST_COLUMNS))
+
+
 def duplicate_post_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ids found in several raw rows: rows, distinct versions and distinct targets."""
     return quality.duplicate_post_ids(raw_posts(spark, data_dir))
@@ -517,6 +550,18 @@ def compare_feature_sets(spark: SparkSession, data_dir: str) -> DataFrame:
     return flows.compare_feature_sets(spark, splits_dir(spark, data_dir), stop_words(spark, data_dir))
 
 
+def compare_estimators(spark: SparkSession, data_dir: str, estimators: dict[str, Estimator] | None = None) -> DataFrame:
+    """Several kinds of classifier on the same features and split, side by side; the best is stored."""
+    chosen = estimators or {
+        "logistic_regression": logistic_regression(),
+        "naive_bayes": naive_bayes(),
+        "linear_svm": LinearSVC(maxIter=50, regParam=0.01),
+        "factorization_machine": FMClassifier(factorSize=2, maxIter=50, stepSize=0.05, seed=C.SPLIT_SEED),
+    }
+    place = _place(spark, data_dir, "models", "best_estimator")
+    return flows.compare_estimators(spark, splits_dir(spark, data_dir), stop_words(spark, data_dir), chosen, place)
+
+
 def model_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per post: class-1 probability from the fitted model and from the same model saved and reloaded."""
     train = flows.read_split(spark, splits_dir(spark, data_dir), "train")
@@ -570,6 +615,21 @@ def score_raw_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     return sentiment_result(_scored_posts(spark, data_dir), keep=("id", "label"))
 
 
+def score_post_exports(
+    spark: SparkSession, data_dir: str, keep: Sequence[str] = ("file_id", "line_no", "id", "author", "target")
+) -> DataFrame:
+    """Scores new export lines with the stored model, beside the columns in ``keep``.
+
+    Names that are no column are ignored and repeated ones count once.
+    """
+    parsed = parse_export_lines(read_table(spark, data_dir, "export_lines"))
+    prepared = with_label(with_date_features(with_clean_text(parsed)))
+    kept = [name for name in dict.fromkeys(keep) if name in prepared.columns]
+    out = _place(spark, data_dir, "scored_exports")
+    write_parquet(sentiment_result(with_positive_probability(saved_model(spark, data_dir), prepared), keep=kept), out)
+    return spark.read.parquet(out)
+
+
 def score_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ten probability bins of width 0.1, with posts and positives per bin, empty bins included."""
     scored = _scored_posts(spark, data_dir)

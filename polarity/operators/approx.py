@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -13,6 +14,9 @@ DISTINCT_RSD = 0.01
 # Quantile sketch accuracy: rank error about 1/10,000 of the rows.
 QUANTILE_ACCURACY = 10_000
 
+# A frequent-items sketch that tracks n items is off by at most this many n-ths of all items.
+SKETCH_ERROR = 3.5
+
 DEFAULT_QUANTILES = (0.25, 0.5, 0.75, 0.9, 0.99)
 
 
@@ -31,17 +35,22 @@ def approx_distinct_authors(posts: DataFrame, day_col: str = "day", rsd: float =
 
 
 def heavy_hitter_terms(with_terms: DataFrame, share: float = 0.001, error: float = 0.0001) -> DataFrame:
-    """Terms making up at least ``share`` of all term occurrences, with their counts.
+    """Terms making up at least ``share`` of all term occurrences, with estimated counts.
 
-    Counts are exact (partial counts per partition, merged by term), which meets
-    any error bound ``error``; only the total is a separate small aggregation.
+    A frequent-items sketch of fixed size counts the terms, whatever the vocabulary. It never
+    counts a term too low and at most ``error`` of all occurrences too high, so no term over
+    ``share`` is missed and none under ``share - error`` is returned.
     """
-    if not 0 <= error <= share:
-        raise ValueError("need 0 <= error <= share")
+    if not 0 < error < share:
+        raise ValueError("need 0 < error < share")
+    tracked, most = math.ceil(SKETCH_ERROR / error), math.ceil(1 / (share - error))
     terms = with_terms.select(F.explode("terms").alias("term"))
-    counts = terms.groupBy("term").agg(F.count(F.lit(1)).alias("occurrences"))
-    total = counts.select(F.sum("occurrences")).scalar()
-    return counts.where(F.col("occurrences") >= F.lit(float(share)) * total)
+    found = terms.agg(F.expr(f"approx_top_k(term, {most}, {max(tracked, most)})").alias("top"), F.count("term").alias("total"))
+    return (
+        found.select(F.explode("top").alias("t"), "total")
+        .where(F.col("t.count") >= F.lit(float(share)) * F.col("total"))
+        .select(F.col("t.item").alias("term"), F.col("t.count").alias("occurrences"))
+    )
 
 
 def length_quantiles(

@@ -11,7 +11,6 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -278,24 +277,24 @@ def roc_curve_points(scored: DataFrame, label: str = "label", score: str = "scor
 
 
 def roc_auc_binned(scored: DataFrame, label: str = "label", score: str = "score", bins: int = 1000) -> DataFrame:
-    """AUC on a ROC curve thinned to about ``bins`` points, as MLlib's evaluator computes it.
+    """AUC on a ROC curve thinned to about ``bins`` points, within 2 / bins of the exact one.
 
-    With no more distinct scores than ``bins`` it equals the exact AUC. NULL when
-    either class is absent. The evaluator runs as its own job; its single number
-    is returned as a one-row DataFrame.
+    Neighbouring scores form one bin until they hold 1 / bins of the positives and negatives
+    together, so many rows with few scores lose nothing. With no more distinct scores than
+    ``bins`` the result is the exact AUC. NULL when either class is absent.
     """
-    spark = scored.sparkSession
-    rows = scored.where(_c(label).isin(0, 1) & _c(score).isNotNull()).select(
-        _c(label).cast("double").alias("_label"), _c(score).cast("double").alias("_score")
+    totals = _score_totals(scored, label, score)
+    grand = totals.select(F.struct(F.sum("pos").alias("p"), F.sum("neg").alias("n"), F.count("score").alias("scores"))).scalar()
+    share = F.coalesce(F.try_divide(F.col("pos_below"), grand["p"]), F.lit(0.0)) + F.coalesce(F.try_divide(F.col("neg_below"), grand["n"]), F.lit(0.0))
+    bin_of = F.when(grand["scores"] <= bins, F.col("score")).otherwise(F.floor(share * bins).cast("double"))
+    thinned = (
+        _running_totals(totals)
+        .where(F.col("score").isNotNull())
+        .groupBy(bin_of.alias("_bin"))
+        .agg(F.sum("pos").cast("double").alias("_p"), F.sum("neg").cast("double").alias("_n"), F.min("neg_below").alias("_below"))
     )
-    present = rows.agg(F.count_if(F.col("_label") == 1).alias("p"), F.count_if(F.col("_label") == 0).alias("n")).first()
-    value = None
-    if present["p"] > 0 and present["n"] > 0:
-        evaluator = BinaryClassificationEvaluator(
-            rawPredictionCol="_score", labelCol="_label", metricName="areaUnderROC", numBins=bins
-        )
-        value = float(evaluator.evaluate(rows))
-    return spark.range(1).select(F.lit(value).cast("double").alias("auc"))
+    won = F.sum(F.col("_p") * (F.col("_below") + F.col("_n") / 2))
+    return thinned.agg(F.try_divide(won, F.sum("_p") * F.sum("_n")).alias("auc"))
 
 
 def evaluation_report(

@@ -11,6 +11,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from polarity.functions import text as text_fn
+from polarity.functions.dates import utc_day
+
+# A hashtag in lower-case text; a '#' behind '&' starts a numeric entity instead.
+HASHTAG_PATTERN = r"(?<!&)#([a-z0-9_]+)"
 
 
 def _rows() -> Column:
@@ -142,3 +146,38 @@ def daily_sentiment_trend(posts: DataFrame, day_col: str = "day") -> DataFrame:
         F.avg("label").alias("positive_share"),
         F.countDistinct("author").alias("authors"),
     )
+
+
+def conflicting_text_labels(posts: DataFrame) -> DataFrame:
+    """Cleaned texts labelled both ways: distinct ids per label and distinct authors.
+
+    ``posts`` holds target, id, author, clean_text and label. Posts without a target or
+    with an empty cleaned text are left out.
+    """
+    known = posts.where(F.col("target").isNotNull())
+    per_text = known.groupBy("clean_text").agg(
+        F.countDistinct(F.when(F.col("label") == 0, F.col("id"))).alias("negative_posts"),
+        F.countDistinct(F.when(F.col("label") == 1, F.col("id"))).alias("positive_posts"),
+        F.countDistinct("author").alias("authors"),
+    )
+    return per_text.where((F.col("negative_posts") > 0) & (F.col("positive_posts") > 0) & (F.col("clean_text") != ""))
+
+
+def hashtag_sentiment_trend(posts: DataFrame) -> DataFrame:
+    """Per week (from Monday) and hashtag: posts, posts in the week before and share positive.
+
+    ``posts`` holds text, posted_at and label. A post counts once per hashtag; links and
+    numeric entities such as ``&#39;`` hold none. Posts without a time are left out.
+    """
+    day = utc_day("posted_at")
+    tags = F.regexp_extract_all(text_fn.strip_urls(text_fn.lowercase_text("text")), F.lit(HASHTAG_PATTERN), F.lit(1))
+    used = posts.select(F.date_sub(day, F.weekday(day)).alias("week_start"), "label", F.explode(F.array_distinct(tags)).alias("hashtag"))
+    weekly = (
+        used.where(F.col("week_start").isNotNull())
+        .groupBy("week_start", "hashtag")
+        .agg(F.count("*").alias("posts"), F.avg((F.col("label") == 1).cast("double")).alias("positive_share"))
+    )
+    by_week = Window.partitionBy("hashtag").orderBy("week_start")
+    follows = F.lag("week_start").over(by_week) == F.date_sub("week_start", 7)
+    previous = F.when(follows, F.lag("posts").over(by_week)).otherwise(F.lit(0))
+    return weekly.select("week_start", "hashtag", "posts", previous.cast("long").alias("previous_posts"), "positive_share")

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from polarity.columns import RAW_POST_COLUMNS
+from polarity.functions.dates import post_time
 
 ROW_CHECKS = ["null_target", "odd_target", "missing_date", "bad_date", "null_text",
               "empty_clean_text", "long_text"]
@@ -64,6 +65,27 @@ def quarantine_reason(checked: DataFrame) -> DataFrame:
     return checked.select(*RAW_POST_COLUMNS, reason.alias("reason"))
 
 
+def merge_posts(raw: DataFrame, exported: DataFrame) -> DataFrame:
+    """Stored and newly exported posts together, copies made one, each with its reason for rejection.
+
+    ``exported`` also has ``bad_line``, true for rows of malformed lines. The first reason
+    that applies counts: 'bad_line', 'null_id', 'null_target', 'bad_date', 'null_text', then
+    'conflicting_id' for ids that still have several different rows. NULL: accepted.
+    """
+    rows = raw.select(*RAW_POST_COLUMNS, F.lit(False).alias("bad_line")).unionByName(exported.select(*RAW_POST_COLUMNS, "bad_line"))
+    reason = (
+        F.when(F.col("bad_line"), "bad_line")
+        .when(F.col("id").isNull(), "null_id")
+        .when(F.col("target").isNull(), "null_target")
+        .when(post_time("date").isNull(), "bad_date")
+        .when(F.col("text").isNull(), "null_text")
+    )
+    versions = rows.select(*RAW_POST_COLUMNS, reason.alias("fault")).distinct()
+    sound = versions.where(F.col("fault").isNull()).groupBy("id").agg(F.count("*").alias("different"))
+    conflict = F.when(F.col("fault").isNull() & (F.col("different") > 1), "conflicting_id")
+    return versions.join(sound, "id", "left").select(*RAW_POST_COLUMNS, F.coalesce("fault", conflict).alias("reason"))
+
+
 def duplicate_post_ids(raw: DataFrame) -> DataFrame:
     """Ids found in two or more rows: rows, distinct versions and distinct targets (NULL a value)."""
     versions = row_versions(raw)

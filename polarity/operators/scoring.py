@@ -19,11 +19,16 @@ RESULT_COLUMNS = ["predicted_label", "positive_probability", "sentiment"]
 def with_positive_probability(model: PipelineModel, prepared: DataFrame, out_col: str = "p_positive") -> DataFrame:
     """Adds the unrounded class-1 probability ``1 / (1 + exp(-z))`` from the model's margin z.
 
+    A classifier without a probability, such as a linear SVM, gives the same function of its
+    margin: it ranks rows and lies above 0.5 for class 1, but is not calibrated.
     Rows lacking a numeric feature the model needs get NULL instead of NaN.
     Only the input columns and the probability are kept.
     """
     scored = model.transform(prepared)
-    p = vector_to_array(F.col("probability"))[1]
+    if "probability" in scored.columns:
+        p = vector_to_array(F.col("probability"))[1]
+    else:
+        p = 1 / (1 + F.exp(-vector_to_array(F.col("rawPrediction"))[1]))
     if uses_numeric(model):
         p = F.when(numeric_complete(list(NUMERIC_COLS)), p)
     return scored.select(*[F.col(c) for c in prepared.columns], p.alias(out_col))

@@ -163,6 +163,28 @@ def compare_feature_sets(spark: SparkSession, splits_dir: str, stop_words: Seque
     return rows[0].unionByName(rows[1])
 
 
+def compare_estimators(
+    spark: SparkSession, splits_dir: str, stop_words: Sequence[str], estimators: dict[str, Estimator], model_dir: str
+) -> DataFrame:
+    """Ends the feature stages in each classifier, evaluates all on one test split and stores the best.
+
+    The best has the highest AUC; of equal ones the first by name.
+    """
+    train, test = read_split(spark, splits_dir, "train"), read_split(spark, splits_dir, "test")
+    rows, models = [], {}
+    for name, estimator in sorted(estimators.items()):
+        models[name], _ = fit_sentiment_model(train, stop_words, estimator)
+        scored = scored_for_metrics(models[name], test)
+        report = metrics.evaluation_report(scored).first()
+        rows.append((name, scored.count(), report["AUC"], report["f1_score"], report["accuracy"]))
+    best = max(rows, key=lambda row: -1.0 if row[2] is None else row[2])[0]
+    save_model(models[best], model_dir)
+    return spark.createDataFrame(
+        [(*row, row[0] == best) for row in rows],
+        "estimator string, test_rows bigint, auc double, f1_score double, accuracy double, best boolean",
+    )
+
+
 def model_round_trip(model: PipelineModel, prepared: DataFrame, model_dir: str) -> DataFrame:
     """Scores every row with the in-memory model and with the same model saved and loaded again."""
     save_model(model, model_dir)

@@ -93,7 +93,8 @@ def fit_sentiment_model(
         vectors.count()
         hashed.unpersist()
         columns = {"featuresCol": "features", "labelCol": label_col}
-        if estimator.hasParam("weightCol"):
+        # Some classifiers list the parameter but cannot take it.
+        if hasattr(estimator, "setWeightCol"):
             columns["weightCol"] = weight_col
         fitted = estimator.copy().setParams(**columns).fit(vectors)
     finally:

@@ -53,6 +53,8 @@ PAIRS = {
     "hashed_term_counts": (jobs.hashed_term_counts, sql.HASHED_TERM_COUNTS_SQL),
     "tfidf_weights": (jobs.tfidf_weights, sql.TFIDF_WEIGHTS_SQL),
     "hash_bucket_collisions": (jobs.hash_bucket_collisions, sql.HASH_BUCKET_COLLISIONS_SQL),
+    "conflicting_text_labels": (jobs.conflicting_text_labels, sql.CONFLICTING_TEXT_LABELS_SQL),
+    "hashtag_sentiment_trend": (jobs.hashtag_sentiment_trend, sql.HASHTAG_SENTIMENT_TREND_SQL),
     "negation_loss_by_label": (jobs.negation_loss_by_label, sql.NEGATION_LOSS_BY_LABEL_SQL),
 }
 

@@ -69,6 +69,15 @@ def test_auc_matches_brute_force_and_mllib(spark):
     assert abs(binned - expected) <= 2 / 20
 
 
+def test_binned_auc_stays_near_when_few_scores_hold_most_rows(spark):
+    rng = random.Random(11)
+    rows = [(0, 0.2)] * 3000 + [(1, 0.8)] * 3000 + [(rng.randint(0, 1), rng.random()) for _ in range(1500)]
+    df = spark.createDataFrame(rows, "label int, score double")
+    exact = metrics.roc_auc(df).first().auc
+    assert abs(metrics.roc_auc_binned(df, bins=100).first().auc - exact) <= 2 / 100
+    assert metrics.roc_auc_binned(df, bins=2000).first().auc == pytest.approx(exact, abs=1e-12)
+
+
 def test_roc_points_trapezoid_is_auc(spark):
     rng = random.Random(3)
     labels = [rng.randint(0, 1) for _ in range(500)]
