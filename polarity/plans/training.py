@@ -102,7 +102,8 @@ def fit_sentiment_model(
         vectors.unpersist()
     iterations = None
     if getattr(fitted, "hasSummary", False) and fitted.hasSummary:
-        iterations = int(fitted.summary.totalIterations)
+        summary = fitted.summary() if callable(fitted.summary) else fitted.summary
+        iterations = int(summary.totalIterations)
     report = FitReport(
         train_rows=int(counts["kept"]),
         skipped_rows=int(counts["all"] - counts["kept"]),
