@@ -40,11 +40,15 @@ SHORTEST = 20
 
 #: Character classes with the least entropy, in bits a character, of a random-looking window.
 CLASSES = ((re.compile(r"[0-9a-fA-F]+"), 2.9), (re.compile(r"[A-Za-z0-9+/_=-]+"), 3.7))
+_UUID = r"[0-9a-fA-F]{8}(?:-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}"
+#: A part of a path or of a hyphenated name: a word in one case or capitalized, a number or a UUID.
+_PLAIN_PART = rf"(?:{_UUID}|[A-Z]?[a-z]+|[A-Z]+|[0-9]+)"
 #: Random-looking strings that are no secrets: UUIDs, placeholders, paths and plain or hyphenated words.
+#: Parts that mix letters with digits, or cases, are no plain parts: keys are written in such groups.
 ALLOWED = (
-    r"[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}",
+    _UUID,
     r"(?i).*(example|sample|placeholder|changeme|xxxx).*",
-    r"([A-Za-z0-9]{0,15}[/._=-])+[A-Za-z0-9]{0,15}",
+    rf"[/._=-]*(?:{_PLAIN_PART}[/._=-]+)*{_PLAIN_PART}?",
     r"[A-Za-z]?[a-z._/=-]*",
     r"[A-Z._/=-]*",
     r"[0-9._/=+-]*",
