@@ -22,6 +22,10 @@ ORDER = 4
 TRAINING_DOCS = 1500
 CALIBRATION_SHARE = 0.25
 UNKNOWN = "und"
+#: Mean bits a character settle with a text's length up to here; in longer texts their distance is one of content.
+SETTLED_CHARS = 1000
+#: How many times the 95th percentile of held-back texts a text may stray.
+STRAY = 5.0
 
 LETTER = re.compile(r"[^\W\d_]")
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
@@ -129,9 +133,13 @@ class LanguageModels:
         return -(sums[ends] - sums[ends - lengths]) / np.maximum(lengths, 1)[:, None], lengths
 
     def rejected(self, bits: np.ndarray, lengths: np.ndarray, languages: np.ndarray) -> np.ndarray:
-        """Texts far less usual than all texts held back for the limits, at their length."""
-        over = bits - self.usual[languages]
-        return (over > 1.0) & (over * np.sqrt(lengths) > self.spread)
+        """Texts far less usual than nearly all texts held back for the limits, at their length."""
+        return (bits - self.usual[languages] - 1.0) * _steadiness(lengths) > self.spread
+
+
+def _steadiness(lengths: np.ndarray) -> np.ndarray:
+    """What makes distances from the usual bits comparable between texts of different lengths."""
+    return np.sqrt(np.minimum(lengths, SETTLED_CHARS))
 
 
 def _kneser_ney(grams: np.ndarray, counts: np.ndarray, alphabet: int) -> tuple[list[dict[bytes, float]], list[dict[bytes, float]]]:
@@ -241,8 +249,9 @@ def train_models(labelled: DataFrame, docs_per_language: int = TRAINING_DOCS) ->
     everyone = own["bits"].median() if len(own) else 0.0
     models.usual = np.array([own["bits"][own["language"] == lang].median() for lang in models.languages])
     models.usual = np.where(np.isnan(models.usual), everyone, models.usual)
-    over = (own["bits"] - models.usual[[models.languages.index(x) for x in own["language"]]]) * np.sqrt(own["characters"])
-    models.spread = 1.5 * max(float(over.max()), 0.0) if len(own) else float("inf")
+    over = (own["bits"] - models.usual[[models.languages.index(x) for x in own["language"]]]) * _steadiness(own["characters"])
+    # A quantile, as a few odd texts among the labelled ones must not set the limit for all.
+    models.spread = STRAY * max(float(over.quantile(0.95)), 0.0) if len(own) else float("inf")
     return models
 
 
@@ -295,7 +304,7 @@ def identify_languages(docs: DataFrame, models: LanguageModels, doc_id: str = "d
     ``docs``. ``score`` is the share of the chosen language, 0 to 1; ``bits`` the mean
     cross-entropy a character. Null texts and texts without a letter get ``und`` and score
     0. They are rejected, and so are texts that stray from the chosen language's model much
-    further than any text held back in training, given their length.
+    further than nearly all texts held back in training, given their length.
     """
     scored = _scored(docs.select(F.col(doc_id).alias("doc"), F.col(text).alias("text")), models)
     return scored.withColumnRenamed("doc", doc_id)

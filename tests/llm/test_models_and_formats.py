@@ -105,3 +105,18 @@ def test_languages_held_out(spark):
     assert len(kept) >= 79 and not kept & {900, 901, 902}
     with pytest.raises(ValueError):
         language_id.train_models(docs.where("lang is null").select(F.col("doc_id").alias("key"), "text", "lang"))
+
+
+def test_long_odd_texts_do_not_lift_the_limit_for_foreign_ones(spark):
+    pick = random.Random(8)
+
+    def made_up(syllables, words):
+        return " ".join("".join(pick.choices(syllables, k=3)) for _ in range(words))
+
+    own, foreign = ["ka", "to", "mi", "ra", "ne", "lu", "po", "vi"], ["schl", "ung", "ber", "eit", "wz", "xy"]
+    rows = [(i, made_up(own, 20), "aa") for i in range(400)]
+    rows += [(400 + i, ("".join(pick.choices("katomirnelupv", k=9)) + " ") * 2_000, "aa") for i in range(6)]
+    models = language_id.train_models(spark.createDataFrame(rows, "key long, text string, lang string"))
+    asked = [(i, made_up(foreign, 10 + i)) for i in range(20)] + [(100 + i, made_up(own, 10 + i)) for i in range(20)]
+    found = language_id.identify_languages(spark.createDataFrame(asked, "doc_id long, text string"), models).collect()
+    assert {r.doc_id for r in found if r.rejected} == set(range(20))
