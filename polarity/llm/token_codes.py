@@ -132,16 +132,22 @@ class TextEncoder:
 
     The tokenizer splits texts into runs of letters, digits, other signs and white space,
     a space going with the run behind it, and encodes each run apart. Pieces are cut only
-    where it splits too. Pieces met before are taken from a table, which starts anew when
-    it holds ``table_ids`` ids.
+    where it splits too, and never inside the strings of added tokens such as
+    ``<|endoftext|>``, which have ids of their own. Pieces met before are taken from a
+    table, which starts anew when it holds ``table_ids`` ids.
     """
 
     def __init__(self, tokenizer_file: str, table_ids: int = 1 << 22) -> None:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
-        self.tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
         self.model = self.tokenizer.model
+        added = self.tokenizer.get_added_tokens_decoder().values()
+        self.added = sorted((token.content.encode() for token in added), key=len, reverse=True)
+        self.added_pattern = re.compile(b"|".join(map(re.escape, self.added)))
+        # Tokens that depend on the text around them need that text in one piece.
+        self.added_need_text = any(token.lstrip or token.rstrip or token.single_word for token in added)
+        self.added_words = any(_ONE_WORD.fullmatch(token.content + "a") for token in added)
         self.table_ids = table_ids
         self.forget()
 
@@ -152,11 +158,22 @@ class TextEncoder:
 
     def _encode_piece(self, piece: bytes) -> list[int]:
         text = piece.decode("utf-8", "replace")
-        if _ONE_WORD.fullmatch(text):  # a single run: no need to split it
+        if not self.added_words and _ONE_WORD.fullmatch(text):  # a single run: no need to split it
             signs = text.replace(" ", _SPACE_SIGN) if text.isascii() else piece.decode("latin-1").translate(_BYTE_SIGNS)
             return [token.id for token in self.model.tokenize(signs)]
         return self.tokenizer.encode(text, add_special_tokens=False).ids
 
+    def _keep_added_whole(self, cut: np.ndarray, raw: bytes, offsets: np.ndarray) -> None:
+        """Takes back cuts inside the strings of added tokens."""
+        if not any(token in raw for token in self.added):
+            return
+        for begin, end in zip(offsets[:-1].tolist(), offsets[1:].tolist()):
+            for found in self.added_pattern.finditer(raw, begin, end):
+                if self.added_need_text:
+                    cut[begin:end] = False
+                    break
+                cut[found.start() + 1 : found.end()] = False
+
     def _learn(self, hashes: list[int], pieces: list[bytes]) -> None:
         found = [self._encode_piece(piece) for piece in pieces]
         self.places.update(zip(hashes, range(len(self.places), len(self.places) + len(found))))
@@ -172,7 +189,8 @@ class TextEncoder:
             return np.zeros(0, np.uint32), np.zeros(len(block) + 1, np.int64)
         if len(self.ids) > self.table_ids:
             self.forget()
-        cut = _cuts(data[:size])
+        cut, raw = _cuts(data[:size]), data.tobytes()
+        self._keep_added_whole(cut, raw, block.offsets)
         cut[block.offsets[:-1][block.offsets[:-1] < size]] = True
         starts = np.flatnonzero(cut)
         ends = np.append(starts[1:], size)
@@ -182,7 +200,7 @@ class TextEncoder:
         order = (np.sort((hashes & ~bits) | np.arange(len(hashes), dtype=np.uint64)) & bits).astype(np.int64)
         ranked = hashes[order]
         first = np.flatnonzero(np.append(True, ranked[1:] != ranked[:-1]))
-        distinct, raw = ranked[first].tolist(), data.tobytes()
+        distinct = ranked[first].tolist()
         new = {key: row for key, row in zip(distinct, order[first].tolist()) if key not in self.places}
         self._learn(list(new), [raw[starts[row] : ends[row]] for row in new.values()])
         entries = np.empty(len(hashes), dtype=np.int64)

@@ -22,7 +22,6 @@ def test_stored_tokens_equal_the_tokenizers(spark, tmp_path):
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_file(token_codes.default_tokenizer_file())
-    tokenizer.encode_special_tokens = True
     pick = random.Random(2)
     parts = ["'s", "'", "word", " ", "  ", "\n", "é", "×", " ", ".", "12", "漢", "<|endoftext|>", "I'll"]
     rows = [(i, "".join(pick.choices(parts, k=pick.randint(0, 30)))) for i in range(300)] + [(300, None), (301, ""), (5, "again")]
@@ -31,6 +30,8 @@ def test_stored_tokens_equal_the_tokenizers(spark, tmp_path):
     found = sorted((r.doc_id, bytes(r.ids)) for r in token_codes.read_documents(spark, path).collect())
     expected = [(i, np.array([*tokenizer.encode(t or "", add_special_tokens=False).ids, 0], "<u4").tobytes()) for i, t in rows]
     assert found == sorted(expected)
+    end_of_text = np.array([50_256], "<u4").tobytes()
+    assert any(end_of_text in ids for _, ids in found)
     starts = {(r.part, r.segment): r.start for r in token_codes.segment_starts(spark, path).collect()}
     assert min(starts.values()) == 0
 
