@@ -131,8 +131,16 @@ def find_benchmark_text(
     )
 
 
-def drop_benchmark_text(docs: DataFrame, benchmark: DataFrame, doc_id: str = "doc_id", **options: object) -> DataFrame:
-    """The documents that hold no benchmark item; takes the options of :func:`find_benchmark_text`."""
-    leaks = find_benchmark_text(docs, benchmark, doc_id=doc_id, **options)
-    leaks = leaks.select(F.col(doc_id).alias("leaking_doc")).distinct().checkpoint()
-    return docs.join(broadcast_if_small(leaks), F.col(doc_id).eqNullSafe(F.col("leaking_doc")), "left_anti")
+def drop_benchmark_text(
+    docs: DataFrame, benchmark: DataFrame, doc_id: str = "doc_id", text: str = "text", **options: object
+) -> DataFrame:
+    """The documents that hold no benchmark item; takes the options of :func:`find_benchmark_text`.
+
+    Rows with the same id go together. Rows without an id are told apart by their text.
+    """
+    text_hash = F.when(F.col(doc_id).isNull(), F.xxhash64(text))
+    named = docs.select(F.struct(F.col(doc_id).alias("id"), text_hash.alias("text_hash")).alias("named"), F.col(text).alias("text"))
+    leaks = find_benchmark_text(named, benchmark, doc_id="named", **options)
+    leaks = leaks.select(F.col("named.id").alias("leaking_doc"), F.col("named.text_hash").alias("leaking_text")).distinct().checkpoint()
+    same = F.col(doc_id).eqNullSafe(F.col("leaking_doc")) & text_hash.eqNullSafe(F.col("leaking_text"))
+    return docs.join(broadcast_if_small(leaks), same, "left_anti")
