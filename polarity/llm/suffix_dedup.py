@@ -32,11 +32,33 @@ ANCHOR_BYTES = 8
 TABLE_BITS = 27
 SHARD_BYTES = 1 << 21
 BLOCK_BYTES = 1 << 20
+#: Bits for an anchor's place beside its hash; longer data is searched in overlapping stretches.
+PLACE_BITS = 24
 _LOW = np.uint64((1 << 24) - 1)
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
 
-def anchored_pieces(block: TextBlock, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+def _anchor_places(eights: np.ndarray, length: int, place_bits: int) -> np.ndarray:
+    """Where each window of ``length`` bytes has the stretch of ANCHOR_BYTES with the smallest hash, the first of equals."""
+    wanted = length - ANCHOR_BYTES + 1
+    place_bits = max(place_bits, wanted.bit_length() + 1)
+    low = np.uint64((1 << place_bits) - 1)
+    windows, step = len(eights) - wanted + 1, (1 << place_bits) - wanted + 1
+    places = np.empty(windows, np.int64)
+    for first in range(0, windows, step):
+        # Places count from the stretch's begin, so that they fit however long the data is.
+        hashes = eights[first : first + step + wanted - 1] * _MULTIPLIER
+        lowest = (hashes & ~low) | np.arange(len(hashes), dtype=np.uint64)
+        span = 1
+        while span < wanted:
+            more = min(span, wanted - span)
+            lowest = np.minimum(lowest[:-more], lowest[more:])
+            span += more
+        places[first : first + step] = (lowest & low).view(np.int64) + first
+    return places
+
+
+def anchored_pieces(block: TextBlock, length: int, place_bits: int = PLACE_BITS) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Pieces of a block's documents: document, first byte, last byte (exclusive) and the anchor's hash.
 
     A piece covers neighbouring windows of ``length`` bytes whose anchor is at one place. The
@@ -48,15 +70,7 @@ def anchored_pieces(block: TextBlock, length: int) -> tuple[np.ndarray, np.ndarr
     if size < length:
         return none, none, none, none.view(np.uint64)
     eights = np.ndarray((size + 1,), dtype="<u8", buffer=data, strides=(1,))
-    grams = size - ANCHOR_BYTES + 1
-    hashes = eights[:grams] * _MULTIPLIER
-    lowest = (hashes & ~_LOW) | np.arange(grams, dtype=np.uint64)
-    span, wanted = 1, length - ANCHOR_BYTES + 1
-    while span < wanted:
-        step = min(span, wanted - span)
-        lowest = np.minimum(lowest[:-step], lowest[step:])
-        span += step
-    anchors = (lowest & _LOW).view(np.int64)
+    anchors = _anchor_places(eights[: size - ANCHOR_BYTES + 1], length, place_bits)
     more = (length - ANCHOR_BYTES) // 2
     anchors -= more * (anchors - np.arange(len(anchors)) >= more)
     inside = np.zeros(len(anchors) + 1, dtype=np.int8)
