@@ -7,7 +7,7 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from polarity.llm import decontamination, language_id, license_scan, ngram_join, secret_scan, source_mix, suffix_dedup, token_codes, vector_search
+from polarity.llm import bpe_trees, decontamination, hard_negatives, language_id, license_scan, ngram_join, secret_scan, source_mix, suffix_dedup, token_codes, vector_search
 from polarity.llm.license_templates import NOTICES, PHRASES, TEXTS
 from polarity.llm.sizes import broadcast_if_small
 from polarity.sources.tables import table_path
@@ -95,6 +95,17 @@ def token_code_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return stored_token_documents(_table(spark, data_dir, "documents"))
 
 
+def document_encodings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's token count, and digests of its token ids and of the text decoded from them."""
+    decoded = bpe_trees.decode_ids(bpe_trees.encode_texts(_table(spark, data_dir, "documents")))
+    return decoded.select(
+        "doc_id",
+        F.floor(F.octet_length("ids") / 4).alias("n_tokens"),
+        F.sha2("ids", 256).alias("ids_sha256"),
+        F.sha2("text", 256).alias("decoded_sha256"),
+    )
+
+
 def _held_out() -> Column:
     """Documents that language models never learn from: a quarter, by a checksum of the id."""
     return F.crc32(F.col("doc_id").cast("string")) % 4 == 2
@@ -128,6 +139,20 @@ def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     return vector_search.top_products(vectors, vectors.where("id % 50 = 0"), k=5)
 
 
+def hard_negative_pairs(embeddings: DataFrame) -> DataFrame:
+    """Hard negatives of every fiftieth embedding (vec_id, label, embedding), three for each of five positives.
+
+    Components count in steps of 1/256. Rows without a label, and vectors that are null or
+    hold a null, infinite or undefined component, take no part.
+    """
+    odd = F.exists("embedding", lambda x: x.isNull() | F.isnan(x) | (F.abs(x) == float("inf")))
+    steps = F.transform("embedding", lambda x: F.floor(x.cast("double") * 256))
+    vectors = embeddings.where(F.col("embedding").isNotNull() & F.col("label").isNotNull() & ~odd).select(
+        F.col("vec_id").alias("id"), F.col("label").cast("long").alias("label"), steps.alias("vector")
+    )
+    return hard_negatives.hard_negatives(vectors, vectors.where("id % 50 = 0"))
+
+
 def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of each document without passages of 50 bytes or more that an earlier one holds."""
     kept = suffix_dedup.remove_repeats(_table(spark, data_dir, "documents"))
