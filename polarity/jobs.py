@@ -24,18 +24,18 @@ from pyspark.sql.utils import AnalysisException
 from polarity import columns as C
 from polarity import workspace
 from polarity.functions import dates, labels, text
-from polarity.operators import approx, features, profile, quality, requests, terms
+from polarity.operators import approx, drift, explain, features, profile, quality, requests, round_trip, terms
 from polarity.operators.prepare import prepare_posts, with_clean_text, with_date_features, with_label
 from polarity.operators.sampling import sample_rows, split_rows
 from polarity.operators.scoring import sentiment_result, with_positive_probability
 from polarity.operators.weights import class_weights as add_class_weights
 from polarity.operators.weights import label_counts as count_labels
 from polarity.plans import flows
-from polarity.plans.training import fit_sentiment_model, load_model, logistic_regression, naive_bayes
+from polarity.plans.training import fit_sentiment_model, load_model, logistic_regression, model_stored, naive_bayes
 from polarity.sources.exports import export_line_faults, parse_export_lines
 from polarity.sources.exports import export_file_summary as summarize_export_files
-from polarity.sources.sinks import write_parquet
-from polarity.sources.tables import read_raw_posts, read_table, stop_word_list, table_path
+from polarity.sources.sinks import write_parquet, write_posts_csv
+from polarity.sources.tables import read_posts_csv, read_raw_posts, read_table, stop_word_list, table_path
 from polarity.streaming import exports as export_stream
 from polarity.streaming import requests as request_stream
 
@@ -87,13 +87,6 @@ def _exists(spark: SparkSession, path: str) -> bool:
         return False
 
 
-def _model_stored(spark: SparkSession, path: str) -> bool:
-    try:
-        return not spark.read.text(f"{path}/metadata").isEmpty()
-    except AnalysisException:
-        return False
-
-
 def splits_dir(spark: SparkSession, data_dir: str) -> str:
     """The train/test split tables of the input, written on first use and when its files have changed."""
     path = _place(spark, data_dir, _input_version(spark, data_dir), "splits")
@@ -134,7 +127,7 @@ def saved_model(spark: SparkSession, data_dir: str, variant: str = TEXT_NUMERIC)
     """
     path = model_dir(spark, data_dir, variant)
     if path not in _loaded:
-        if _model_stored(spark, path):
+        if model_stored(spark, path):
             _loaded[path] = load_model(path)
         else:
             _train(spark, data_dir, variant)
@@ -394,6 +387,13 @@ def ingest_post_exports(spark: SparkSession, data_dir: str) -> DataFrame:
     return parse_export_lines(read_table(spark, data_dir, "export_lines"))
 
 
+def csv_export_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Writes all posts as CSV exports, reads them back and counts the values that survive."""
+    posts, out = raw_posts(spark, data_dir), _place(spark, data_dir, "csv_exports")
+    write_posts_csv(posts, out)
+    return round_trip.surviving_values(posts, read_posts_csv(spark, out, escape='"'))
+
+
 def export_file_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per export file: lines, whether the first line is the header, rows kept and faulty lines."""
     return summarize_export_files(read_table(spark, data_dir, "export_lines"))
@@ -562,6 +562,42 @@ def compare_estimators(spark: SparkSession, data_dir: str, estimators: dict[str,
     return flows.compare_estimators(spark, splits_dir(spark, data_dir), stop_words(spark, data_dir), chosen, place)
 
 
+def tune_penalty(spark: SparkSession, data_dir: str, penalties: Sequence[float] = (0.01, 0.1, 1.0), folds: int = 3) -> DataFrame:
+    """Cross-validated AUC of each L2 penalty on the train split; the model with the best one is stored."""
+    train = flows.read_split(spark, splits_dir(spark, data_dir), "train")
+    return flows.tune_penalty(train, stop_words(spark, data_dir), _place(spark, data_dir, "models", "tuned_penalty"), penalties, folds)
+
+
+def monthly_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per month but the first: a model fitted on all earlier posts, evaluated on the month's."""
+    posts = prepare_posts(raw_posts(spark, data_dir), keep=("posted_at",))
+    return flows.monthly_backtest(posts, stop_words(spark, data_dir))
+
+
+def _requests_with_feedback(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Prepared scoring requests whose senders said how they meant them, with that as the label."""
+    verdicts = read_table(spark, data_dir, "request_feedback").where(F.col("label").isNotNull())
+    labels_given = verdicts.groupBy("request_id").agg(F.any_value("label").alias("given"))
+    deduped = requests.dedup_requests(read_table(spark, data_dir, "scoring_requests"))
+    return requests.prepare_requests(deduped).join(labels_given, "request_id").withColumn("label", (F.col("given") != 0).cast("int"))
+
+
+def promote_retrained_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Retrains with the requests that have feedback; the better of old and new model goes into service.
+
+    The serving model has a store of its own, so jobs that ask for the trained model keep it.
+    """
+    splits = splits_dir(spark, data_dir)
+    return flows.promote_retrained_model(
+        saved_model(spark, data_dir),
+        flows.read_split(spark, splits, "train"),
+        _requests_with_feedback(spark, data_dir),
+        flows.read_split(spark, splits, "test"),
+        stop_words(spark, data_dir),
+        _place(spark, data_dir, "models", "serving"),
+    )
+
+
 def model_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per post: class-1 probability from the fitted model and from the same model saved and reloaded."""
     train = flows.read_split(spark, splits_dir(spark, data_dir), "train")
@@ -681,6 +717,19 @@ def score_requests_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     return sentiment_result(_scored_requests(spark, data_dir), keep=("request_id", "received_at", "channel"))
 
 
+def explain_request_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each word and numeric feature of a request adds to the log-odds of its score."""
+    deduped = requests.dedup_requests(read_table(spark, data_dir, "scoring_requests"))
+    return explain.score_contributions(saved_model(spark, data_dir), requests.prepare_requests(deduped))
+
+
+def feature_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per week and feature: how far the scoring requests' values are from the posts'."""
+    deduped = requests.dedup_requests(read_table(spark, data_dir, "scoring_requests"))
+    week = F.trunc(dates.utc_day("received_at"), "week")
+    return drift.feature_drift(prepared_posts(spark, data_dir), requests.prepare_requests(deduped).withColumn("week_start", week), "week_start")
+
+
 def channel_sentiment_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per request channel: requests, scored, predicted positives and mean probability."""
     return requests.channel_sentiment_summary(_scored_requests(spark, data_dir))
@@ -713,17 +762,27 @@ def stream_source(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{{{name}.parquet}}"
 
 
-def _stream_places(spark: SparkSession, data_dir: str, name: str) -> tuple[str, str]:
-    base = _place(spark, data_dir, "streams", name)
+def _stream_places(spark: SparkSession, data_dir: str, name: str, model: PipelineModel | None = None) -> tuple[str, str]:
+    """Output and checkpoint of a stream; what a model scored is kept apart from what others did."""
+    base = _place(spark, data_dir, "streams", name, *([model.uid] if model else []))
     return f"{base}/output", f"{base}/checkpoint"
 
 
 def score_request_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Scores scoring requests as a stream, each request once, resuming from its checkpoint."""
-    out, ckpt = _stream_places(spark, data_dir, "scored_requests")
-    return request_stream.score_request_stream(
-        spark, stream_source(data_dir, "scoring_requests"), saved_model(spark, data_dir), out, ckpt
-    )
+    model = saved_model(spark, data_dir)
+    out, ckpt = _stream_places(spark, data_dir, "scored_requests", model)
+    return request_stream.score_request_stream(spark, stream_source(data_dir, "scoring_requests"), model, out, ckpt)
+
+
+def evaluate_request_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often the live model agrees with the senders, per day and channel, from two streams."""
+    scored = score_request_stream(spark, data_dir)
+    model = saved_model(spark, data_dir)
+    scored_dir, _ = _stream_places(spark, data_dir, "scored_requests", model)
+    out, ckpt = _stream_places(spark, data_dir, "judged_requests", model)
+    judged = request_stream.judged_request_stream(spark, scored_dir, stream_source(data_dir, "request_feedback"), out, ckpt)
+    return requests.accuracy_by_day_and_channel(scored, judged)
 
 
 def stream_clean_requests(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -740,10 +799,9 @@ def stream_request_counts_by_window(spark: SparkSession, data_dir: str) -> DataF
 
 def stream_sentiment_by_window(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per one-hour arrival window: requests, scored, predicted positives, mean probability, as a stream."""
-    out, ckpt = _stream_places(spark, data_dir, "sentiment_by_window")
-    return request_stream.stream_sentiment_by_window(
-        spark, stream_source(data_dir, "scoring_requests"), saved_model(spark, data_dir), out, ckpt
-    )
+    model = saved_model(spark, data_dir)
+    out, ckpt = _stream_places(spark, data_dir, "sentiment_by_window", model)
+    return request_stream.stream_sentiment_by_window(spark, stream_source(data_dir, "scoring_requests"), model, out, ckpt)
 
 
 def ingest_export_stream(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -66,7 +66,9 @@ def quarantine_reason(checked: DataFrame) -> DataFrame:
 
 
 def merge_posts(raw: DataFrame, exported: DataFrame) -> DataFrame:
-    """Stored and newly exported posts together, copies made one, each with its reason for rejection.
+    """Stored and newly exported posts together, each with its reason for rejection.
+
+    Copies of a sound row are made one; every faulty row is kept.
 
     ``exported`` also has ``bad_line``, true for rows of malformed lines. The first reason
     that applies counts: 'bad_line', 'null_id', 'null_target', 'bad_date', 'null_text', then
@@ -80,10 +82,12 @@ def merge_posts(raw: DataFrame, exported: DataFrame) -> DataFrame:
         .when(post_time("date").isNull(), "bad_date")
         .when(F.col("text").isNull(), "null_text")
     )
-    versions = rows.select(*RAW_POST_COLUMNS, reason.alias("fault")).distinct()
-    sound = versions.where(F.col("fault").isNull()).groupBy("id").agg(F.count("*").alias("different"))
-    conflict = F.when(F.col("fault").isNull() & (F.col("different") > 1), "conflicting_id")
-    return versions.join(sound, "id", "left").select(*RAW_POST_COLUMNS, F.coalesce("fault", conflict).alias("reason"))
+    judged = rows.select(*RAW_POST_COLUMNS, reason.alias("reason"))
+    versions = judged.where(F.col("reason").isNull()).drop("reason").distinct()
+    ids = versions.groupBy("id").agg(F.count("*").alias("different"))
+    conflict = F.when(F.col("different") > 1, "conflicting_id")
+    sound = versions.join(ids, "id").select(*RAW_POST_COLUMNS, conflict.alias("reason"))
+    return sound.unionByName(judged.where(F.col("reason").isNotNull()))
 
 
 def duplicate_post_ids(raw: DataFrame) -> DataFrame:

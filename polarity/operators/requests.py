@@ -65,6 +65,28 @@ def channel_sentiment_summary(scored: DataFrame, p_col: str = "p_positive") -> D
     )
 
 
+def accuracy_by_day_and_channel(scored: DataFrame, judged: DataFrame) -> DataFrame:
+    """Per UTC day of arrival and channel: requests, those with feedback, and how often the model was right.
+
+    ``scored`` has one row per request, ``judged`` one per request with feedback (label,
+    predicted_label). ``accuracy`` is NULL where no request can be judged.
+    """
+    by = [dates.utc_day("received_at").alias("day"), "channel"]
+    label, prediction = F.col("label"), F.col("predicted_label")
+    outcomes = judged.groupBy(*by).agg(
+        F.count(F.lit(1)).alias("with_feedback"),
+        F.count(prediction).alias("judged"),
+        F.count_if((label == 1) & (prediction == 1)).alias("tp"),
+        F.count_if((label == 0) & (prediction == 0)).alias("tn"),
+        F.count_if((label == 0) & (prediction == 1)).alias("fp"),
+        F.count_if((label == 1) & (prediction == 0)).alias("fn"),
+    )
+    counts = ["with_feedback", "judged", "tp", "tn", "fp", "fn"]
+    all_requests = scored.groupBy(*by).agg(F.count(F.lit(1)).alias("requests"))
+    joined = all_requests.join(outcomes, ["day", "channel"], "left").na.fill(0, counts)
+    return joined.select("day", "channel", "requests", *counts, F.try_divide((F.col("tp") + F.col("tn")).cast("double"), F.col("judged")).alias("accuracy"))
+
+
 def requests_by_window(requests: DataFrame, duration: str, *group_cols: str, time_col: str = "received_at") -> DataFrame:
     """Requests per tumbling window of arrival (aligned to the hour) and group, one row per request in."""
     w = F.window(time_col, duration)

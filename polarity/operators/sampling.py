@@ -104,6 +104,20 @@ def split_rows(
     return expand_counts(both, "_n")
 
 
+def fold_rows(df: DataFrame, folds: int, seed: int = 44, fold_col: str = "fold") -> DataFrame:
+    """Every input row once, with a fold from 0 to ``folds`` - 1.
+
+    A row's content and the seed decide, however the input is partitioned. The copies of a
+    row are dealt to all folds in turn, so that a large group of them does not fill one.
+    """
+    cols = df.columns
+    grouped = _distinct_with_counts(df).withColumn("_first", F.floor(hash_unit(cols, seed, "fold") * folds))
+    each = grouped.withColumn(fold_col, F.explode(F.sequence(F.lit(0), F.lit(folds - 1))))
+    turn = F.pmod(F.col(fold_col) - F.col("_first"), F.lit(folds))
+    share = F.floor((F.col("_copies") + folds - 1 - turn) / folds).cast("long")
+    return expand_counts(each.select(*cols, fold_col, share.alias("_n")), "_n")
+
+
 def sample_rows(
     df: DataFrame, fraction: float = 0.01, seed: int = 44, blind_to: tuple[str, ...] = ("label",)
 ) -> DataFrame:

@@ -13,11 +13,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from polarity import columns as C
+from polarity.functions import dates
 from polarity.operators import metrics, profile
-from polarity.operators.prepare import prepare_posts, with_clean_text
-from polarity.operators.sampling import sample_rows, split_rows
+from polarity.operators.prepare import numeric_complete, prepare_posts, with_clean_text
+from polarity.operators.sampling import fold_rows, sample_rows, split_rows
 from polarity.operators.scoring import with_positive_probability
-from polarity.plans.training import FitReport, fit_sentiment_model, load_model, save_model
+from polarity.plans.training import (
+    FitReport,
+    fit_sentiment_model,
+    fit_sentiment_models,
+    load_model,
+    logistic_regression,
+    save_model,
+)
 from polarity.sources.sinks import write_json_record, write_parquet
 
 METRIC_KEYS = ["AUC", "f1_score", "accuracy", "precision", "recall"]
@@ -171,9 +179,10 @@ def compare_estimators(
     The best has the highest AUC; of equal ones the first by name.
     """
     train, test = read_split(spark, splits_dir, "train"), read_split(spark, splits_dir, "test")
-    rows, models = [], {}
-    for name, estimator in sorted(estimators.items()):
-        models[name], _ = fit_sentiment_model(train, stop_words, estimator)
+    names = sorted(estimators)
+    fitted = fit_sentiment_models(train, stop_words, [estimators[name] for name in names])
+    rows, models = [], {name: model for name, (model, _) in zip(names, fitted)}
+    for name in names:
         scored = scored_for_metrics(models[name], test)
         report = metrics.evaluation_report(scored).first()
         rows.append((name, scored.count(), report["AUC"], report["f1_score"], report["accuracy"]))
@@ -185,6 +194,96 @@ def compare_estimators(
     )
 
 
+def tune_penalty(
+    train: DataFrame,
+    stop_words: Sequence[str],
+    model_dir: str,
+    penalties: Sequence[float] = (0.01, 0.1, 1.0),
+    folds: int = 3,
+    seed: int = C.SPLIT_SEED,
+) -> DataFrame:
+    """Chooses the logistic regression's L2 penalty by cross-validation and stores the model with it.
+
+    Each fold is scored by models fitted on the others, features and class weights included;
+    the penalties share a fold's features. Returns penalty, mean_auc and min_auc over the
+    folds and chosen: the highest mean, of equal ones the larger penalty. A fold with one
+    label has no AUC and does not count. The chosen penalty is then fitted on all rows.
+    """
+    rows = fold_rows(train.where(numeric_complete(list(C.NUMERIC_COLS))), folds, seed).checkpoint(eager=True)
+    aucs: dict[float, list[float]] = {float(penalty): [] for penalty in penalties}
+    estimators = [logistic_regression(penalty=penalty) for penalty in aucs]
+    for fold in range(folds):
+        fitted = fit_sentiment_models(rows.where(F.col("fold") != fold).drop("fold"), stop_words, estimators)
+        held_out = rows.where(F.col("fold") == fold).drop("fold")
+        for found, (model, _) in zip(aucs.values(), fitted):
+            auc = metrics.roc_auc(scored_for_metrics(model, held_out)).first()["auc"]
+            found += [auc] if auc is not None else []
+    means = {penalty: sum(found) / len(found) if found else None for penalty, found in aucs.items()}
+    chosen = max(means, key=lambda penalty: (-1.0 if means[penalty] is None else means[penalty], penalty))
+    model, _ = fit_sentiment_model(rows.drop("fold"), stop_words, logistic_regression(penalty=chosen))
+    save_model(model, model_dir)
+    return train.sparkSession.createDataFrame(
+        [(penalty, means[penalty], min(found, default=None), penalty == chosen) for penalty, found in aucs.items()],
+        "penalty double, mean_auc double, min_auc double, chosen boolean",
+    )
+
+
+def promote_retrained_model(
+    stored: PipelineModel, train: DataFrame, added: DataFrame, test: DataFrame, stop_words: Sequence[str], serving_dir: str
+) -> DataFrame:
+    """Retrains on ``train`` and ``added`` rows and puts the new model into service if it is no worse.
+
+    Both models score ``test``; the candidate wins if neither its AUC nor its weighted F1 is
+    lower than the stored model's. The winner is the model in ``serving_dir`` afterwards; a
+    run that breaks off leaves the model that was there. Returns one row per model: model
+    ('stored', 'candidate'), train_rows, test_rows, auc, f1_score, accuracy, serving.
+    """
+    complete = numeric_complete(list(C.NUMERIC_COLS))
+    columns = [C.TEXT_COL, *C.NUMERIC_COLS, C.LABEL_COL]
+    candidate, report = fit_sentiment_model(train.select(*columns).unionByName(added.select(*columns)), stop_words)
+    models = {"stored": (stored, train.where(complete).count()), "candidate": (candidate, report.train_rows)}
+    rows = {}
+    for name, (model, train_rows) in models.items():
+        scored = scored_for_metrics(model, test)
+        found = metrics.evaluation_report(scored).first()
+        rows[name] = (name, train_rows, scored.count(), found["AUC"], found["f1_score"], found["accuracy"])
+
+    def known(value: float | None) -> float:
+        return -1.0 if value is None else value
+
+    better = all(known(new) >= known(old) for new, old in zip(rows["candidate"][3:5], rows["stored"][3:5]))
+    winner = "candidate" if better else "stored"
+    save_model(models[winner][0], serving_dir)
+    return train.sparkSession.createDataFrame(
+        [(*row, name == winner) for name, row in rows.items()],
+        "model string, train_rows bigint, test_rows bigint, auc double, f1_score double, accuracy double, serving boolean",
+    )
+
+
+def monthly_backtest(posts: DataFrame, stop_words: Sequence[str], time_col: str = "posted_at") -> DataFrame:
+    """For each month but the first, how well a model fitted on all earlier months does on it.
+
+    ``posts`` are prepared posts with their time. Rows with a NULL numeric feature are left
+    out. Returns month (its first day), train_rows, test_rows, auc, f1_score and accuracy.
+    All three are NULL where the earlier rows have one label only, ``auc`` also where the
+    month's rows do.
+    """
+    spark = posts.sparkSession
+    month = F.trunc(dates.utc_day(time_col), "month")
+    rows = posts.where(numeric_complete(list(C.NUMERIC_COLS))).withColumn("month", month).drop(time_col).checkpoint(eager=True)
+    months = rows.groupBy("month").agg(F.count(F.lit(1)).alias("rows"), F.min(C.LABEL_COL).alias("lo"), F.max(C.LABEL_COL).alias("hi"))
+    months = months.orderBy("month").collect()
+    found = []
+    for at in range(1, len(months)):
+        earlier, this = months[:at], months[at]
+        report = {"AUC": None, "f1_score": None, "accuracy": None}
+        if min(m["lo"] for m in earlier) != max(m["hi"] for m in earlier):
+            model, _ = fit_sentiment_model(rows.where(F.col("month") < this["month"]).drop("month"), stop_words)
+            report = evaluate_model(model, rows.where(F.col("month") == this["month"]).drop("month")).first()
+        found.append((this["month"], sum(m["rows"] for m in earlier), this["rows"], report["AUC"], report["f1_score"], report["accuracy"]))
+    return spark.createDataFrame(found, "month date, train_rows bigint, test_rows bigint, auc double, f1_score double, accuracy double")
+
+
 def model_round_trip(model: PipelineModel, prepared: DataFrame, model_dir: str) -> DataFrame:
     """Scores every row with the in-memory model and with the same model saved and loaded again."""
     save_model(model, model_dir)

@@ -4,7 +4,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from polarity.operators.prepare import prepare_posts
-from polarity.operators.requests import dedup_requests, prepare_requests, requests_by_window
+from polarity.operators.requests import accuracy_by_day_and_channel, dedup_requests, prepare_requests, requests_by_window
 from polarity.operators.scoring import sentiment_result
 from polarity.plans.training import fit_sentiment_model
 from polarity.sources.exports import parse_export_lines
@@ -134,3 +134,36 @@ def test_requests_in_files_out_of_arrival_order_are_all_kept(spark, small, tmp_p
         spark, str(source), str(tmp_path / "out"), str(tmp_path / "ckpt"), max_files_per_trigger=1
     )
     assert done.count() == requests["request_id"].nunique()
+
+
+@pytest.mark.parametrize("feedback_first", [True, False])
+def test_feedback_joins_its_request_in_any_order_and_across_a_restart(spark, small, model, tmp_path, feedback_first):
+    requests = land(table_path(small, "scoring_requests"), tmp_path / "staged", 2)
+    verdicts = land(table_path(small, "request_feedback"), tmp_path / "verdicts", 2)
+    landing, feedback = tmp_path / "requests", tmp_path / "feedback"
+    landing.mkdir()
+    feedback.mkdir()
+    for step in range(2):
+        path = requests[step]
+        (landing / path.name).write_bytes(path.read_bytes())
+        path = verdicts[1 - step if feedback_first else step]
+        (feedback / path.name).write_bytes(path.read_bytes())
+        for _ in range(2):  # a second run finds nothing new
+            scored = request_stream.score_request_stream(spark, str(landing), model, str(tmp_path / "scored"), str(tmp_path / "c1"))
+            judged = request_stream.judged_request_stream(
+                spark, str(tmp_path / "scored"), str(feedback), str(tmp_path / "judged"), str(tmp_path / "c2"), max_files_per_trigger=1
+            )
+    found = {(str(r.day), r.channel): r for r in accuracy_by_day_and_channel(scored, judged).collect()}
+
+    given = {r["request_id"]: int(r["label"] != 0) for r in pq.read_table(table_path(small, "request_feedback")).to_pylist() if r["label"] is not None}
+    batch = sentiment_result(request_stream.scored_requests(model, dedup_requests(spark.read.parquet(str(landing)))), keep=("request_id", "received_at", "channel"))
+    cells = {}
+    for r in batch.collect():
+        cell = cells.setdefault((str(r.received_at.date()), r.channel), [])
+        cell.append((r.predicted_label, given.get(r.request_id)))
+    assert found.keys() == cells.keys()
+    for key, pairs in cells.items():
+        r, judged_pairs = found[key], [p for p in pairs if None not in p]
+        assert (r.requests, r.with_feedback, r.judged) == (len(pairs), sum(label is not None for _, label in pairs), len(judged_pairs))
+        assert [r.tp, r.tn, r.fp, r.fn] == [judged_pairs.count(p) for p in ((1, 1), (0, 0), (1, 0), (0, 1))]
+        assert r.accuracy == (pytest.approx((r.tp + r.tn) / r.judged) if r.judged else None)
