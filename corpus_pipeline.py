@@ -23,7 +23,8 @@ from polarity.workspace import work_path
 
 def identify_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drops documents that language models learned from the labelled ones reject."""
-    return keep_identified(docs, train_models(docs.select(F.col("doc_id").alias("key"), "text", "lang")))
+    labelled = docs.select(F.col("doc_id").alias("key"), "text", "lang")
+    return keep_identified(docs, train_models(labelled, required=not docs.isEmpty()))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
