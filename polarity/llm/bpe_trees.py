@@ -16,17 +16,17 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from polarity.llm.words import text_slices
+
 #: Texts beyond this many characters are encoded in parts.
 PART_CHARS = 1 << 16
 #: Tokens at each end of a window that must be the neighbours' own.
 AGREEING = 3
-#: Characters of text that a task returns at once, and ids that it remembers for stretches it met.
-BATCH_CHARS = 1 << 22
-TABLE_IDS = 1 << 22
+#: Ids that a task remembers for stretches it met.
+TABLE_IDS = 1 << 20
 
 #: A stretch of white space and what follows it. Tokens never reach across a blank that comes
 #: after something other than white space.
@@ -137,22 +137,6 @@ def halves(text: str, longest: int) -> list[str]:
     return halves(text[:middle], longest) + halves(text[middle:], longest)
 
 
-def _slices(batch: pa.RecordBatch, sizes: list[int]) -> Iterator[pa.RecordBatch]:
-    """The batch in slices of rows whose sizes add up to about BATCH_CHARS."""
-    first, held = 0, 0
-    for row, size in enumerate(sizes):
-        if held and held + size > BATCH_CHARS:
-            yield batch.slice(first, row - first)
-            first, held = row, 0
-        held += size
-    if len(sizes) > first:
-        yield batch.slice(first)
-
-
-def _text_sizes(column: pa.Array) -> list[int]:
-    return pc.fill_null(pc.binary_length(column), 0).to_pylist()
-
-
 def encode_texts(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", tokenizer_file: str | None = None, part_chars: int = PART_CHARS) -> DataFrame:
     """(doc_id, ids): the token ids of every whole text as little-endian unsigned 32-bit integers.
 
@@ -168,10 +152,9 @@ def encode_texts(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", to
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         coder = BytePairCoder(file)
-        for batch in batches:
-            for some in _slices(batch, _text_sizes(batch.column("text"))):
-                ids = [coder.encode(held.as_py()).tobytes() for held in some.column("text")]
-                yield pa.RecordBatch.from_arrays([*some.columns[:-1], pa.array(ids, pa.binary())], names=[*some.schema.names[:-1], "ids"])
+        for some in text_slices(batches):
+            ids = [coder.encode(held.as_py()).tobytes() for held in some.column("text")]
+            yield pa.RecordBatch.from_arrays([*some.columns[:-1], pa.array(ids, pa.binary())], names=[*some.schema.names[:-1], "ids"])
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -209,10 +192,9 @@ def decode_ids(encoded: DataFrame, ids: str = "ids", text: str = "text", tokeniz
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         coder = BytePairCoder(file)
-        for batch in batches:
-            for some in _slices(batch, _text_sizes(batch.column(ids))):
-                texts = [None if held.as_py() is None else coder.decode(np.frombuffer(held.as_py(), "<u4")) for held in some.column(ids)]
-                yield pa.RecordBatch.from_arrays([*some.columns, pa.array(texts, pa.string())], names=[*some.schema.names, text])
+        for some in text_slices(batches, ids):
+            texts = [None if held.as_py() is None else coder.decode(np.frombuffer(held.as_py(), "<u4")) for held in some.column(ids)]
+            yield pa.RecordBatch.from_arrays([*some.columns, pa.array(texts, pa.string())], names=[*some.schema.names, text])
 
     columns = ", ".join(f"`{field.name}` {field.dataType.simpleString()}" for field in source.schema)
     return source.mapInArrow(decode, f"{columns}, `{text}` string")

@@ -14,6 +14,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 BLOCK_BYTES = 1 << 19
+SLICE_BYTES = 1 << 22
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 _SECOND = np.uint64(0xC2B2AE3D27D4EB4F)
 _KEEP = np.array([(1 << (8 * n)) - 1 for n in range(9)], dtype=np.uint64)
@@ -35,6 +36,22 @@ SPACED = word_bytes((0x09, 0x0D), (0x20, 0x20))
 ALPHANUMERIC = word_bytes((0x00, 0x2F), (0x3A, 0x60), (0x7B, 0x7F))
 
 
+def text_slices(batches: Iterator[pa.RecordBatch], name: str = "text", slice_bytes: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
+    """The batches in slices of rows whose values in one column add up to about ``slice_bytes``.
+
+    What a task makes of a slice is returned before the next one is looked at, so it never
+    holds more than that, however many rows Spark hands over at once.
+    """
+    for batch in batches:
+        ends = np.cumsum(pc.fill_null(pc.binary_length(batch.column(name)), 0).to_numpy().astype(np.int64))
+        first = 0
+        while first < batch.num_rows:
+            done = ends[first - 1] if first else 0
+            last = max(first + 1, int(np.searchsorted(ends, done + slice_bytes, side="right")))
+            yield batch.slice(first, last - first)
+            first = last
+
+
 @dataclass
 class TextBlock:
     """Some whole documents of a batch: rows ``first`` to ``last`` and their bytes.
