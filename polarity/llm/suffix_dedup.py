@@ -17,19 +17,23 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from polarity.llm.membership import marked, membership_table
-from polarity.llm.sizes import broadcast_if_small
 from polarity.llm.suffix_arrays import common_prefixes, suffix_order
-from polarity.llm.words import TextBlock, hash_spans, text_blocks
+from polarity.llm.words import TextBlock, hash_spans, text_blocks, text_slices
 from polarity.workspace import work_path
 
 ANCHOR_BYTES = 8
 #: Size of the table of shared anchors, whatever the size of the corpus: 2**27 bits, 16 MB.
 TABLE_BITS = 27
+#: Anchors are sent in this many buckets, as a power of two.
+BUCKET_BITS = 16
+#: The same for tables of documents: 2 MB.
+DOCUMENT_BITS = 24
 SHARD_BYTES = 1 << 21
 BLOCK_BYTES = 1 << 20
 #: Bits for an anchor's place beside its hash; longer data is searched in overlapping stretches.
@@ -89,31 +93,58 @@ def anchored_pieces(block: TextBlock, length: int, place_bits: int = PLACE_BITS)
     return np.searchsorted(block.offsets, first, side="right") - 1, first, last + length, hashed
 
 
-def _shared_anchors(docs: DataFrame, length: int) -> DataFrame:
-    """(hash) of anchors that more than one text has, their last 24 bits cleared."""
+def _first_of_copies(docs: DataFrame, length: int) -> DataFrame:
+    """(a, b, end, first_doc, texts): texts of at least ``length`` bytes by two hashes and size, and who has them first."""
+    named = docs.where(F.octet_length("text") >= length)
+    return named.groupBy(*_text_names()).agg(F.min("doc").alias("first_doc"), F.count("*").alias("texts"))
+
+
+def _text_names() -> list[Column]:
+    return [F.xxhash64("text").alias("a"), F.xxhash64("text", F.lit(1)).alias("b"), F.octet_length("text").cast("long").alias("end")]
+
+
+def _without_copies(batches: Iterator[pa.RecordBatch], firsts: Broadcast) -> Iterator[pa.RecordBatch]:
+    """The documents that the table of first ones marks: all that are first to have their text, and a few copies."""
+    for batch in batches:
+        yield batch.filter(pa.array(marked(firsts.value, batch.column("doc_hash").to_numpy().view(np.uint64))))
+
+
+def _shared_anchors(docs: DataFrame, length: int, firsts: Broadcast) -> DataFrame:
+    """(hash) of anchors that more than one text has, cut to their first 48 bits.
+
+    Tasks send them sorted by bucket, four bytes each. Two of a batch are enough to know that
+    an anchor is shared.
+    """
 
     def anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            found, whole = [np.zeros(0, np.uint64)], batch.column("text_hash").to_numpy().view(np.uint64)
+        for batch in _without_copies(batches, firsts):
+            found = [np.zeros(0, np.uint64)]
             for block in text_blocks(batch.column("text"), BLOCK_BYTES):
                 document, _, _, hashes = anchored_pieces(block, length)
-                holder = whole[block.first + document] >> np.uint64(40)
-                found.append((hashes & ~_LOW) | holder)
-            yield pa.RecordBatch.from_arrays([pa.array(_two_holders(np.concatenate(found)).view(np.int64))], names=["held"])
+                found.append((hashes & ~_LOW) | ((block.first + document).view(np.uint64) & _LOW))
+            held = _at_most_two(np.unique(np.concatenate(found)))
+            buckets = held >> np.uint64(64 - BUCKET_BITS)
+            starts = np.flatnonzero(np.append(True, buckets[1:] != buckets[:-1])[: len(held)])
+            packed = ((held >> np.uint64(32 - BUCKET_BITS)) & np.uint64(0xFFFFFFFF)).astype("<u4").tobytes()
+            offsets = pa.array(np.append(starts, len(held)) * 4, pa.int32())
+            values = pa.Array.from_buffers(pa.binary(), len(starts), [None, offsets.buffers()[1], pa.py_buffer(packed)])
+            yield pa.RecordBatch.from_arrays([pa.array(buckets[starts].astype(np.int32)), values], names=["bucket", "anchors"])
 
     def shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held = np.concatenate([np.zeros(0, np.int64), *(batch.column("held").to_numpy() for batch in batches)]).view(np.uint64)
-        held = _two_holders(held)
-        again = held[1:][(held[1:] ^ held[:-1]) <= _LOW] & ~_LOW
-        yield pa.RecordBatch.from_arrays([pa.array(again.view(np.int64))], names=["hash"])
+        held = [np.zeros(0, np.uint64)]
+        for batch in batches:
+            buckets = batch.column("bucket").to_numpy().astype(np.uint64) << np.uint64(64 - BUCKET_BITS)
+            sizes = pc.binary_length(batch.column("anchors")).to_numpy() // 4
+            rest = np.frombuffer(b"".join(batch.column("anchors").to_pylist()), "<u4").astype(np.uint64)
+            held.append(np.repeat(buckets, sizes) | (rest << np.uint64(32 - BUCKET_BITS)))
+        held = np.sort(np.concatenate(held))
+        yield pa.RecordBatch.from_arrays([pa.array(np.unique(held[1:][held[1:] == held[:-1]]).view(np.int64))], names=["hash"])
 
-    held = docs.withColumn("text_hash", F.xxhash64("text")).mapInArrow(anchors, "held bigint")
-    return held.repartition(F.shiftrightunsigned("held", 24)).mapInArrow(shared, "hash bigint")
+    return docs.mapInArrow(anchors, "bucket int, anchors binary").repartition("bucket").mapInArrow(shared, "hash bigint")
 
 
-def _two_holders(held: np.ndarray) -> np.ndarray:
-    """Sorted distinct values, at most two for each anchor: that is enough to know it is shared."""
-    held = np.unique(held)
+def _at_most_two(held: np.ndarray) -> np.ndarray:
+    """Of sorted values that differ in their last 24 bits only, the first two."""
     third = np.zeros(len(held), dtype=bool)
     third[2:] = (held[2:] ^ held[:-2]) <= _LOW
     return held[~third]
@@ -132,7 +163,7 @@ def _marked_pieces(batch: pa.RecordBatch, length: int, table: np.ndarray) -> Ite
         yield block, row, first, last, anchor, hash_spans(block.data, first, last)
 
 
-def _piece_keys(docs: DataFrame, length: int, table: Broadcast) -> DataFrame:
+def _piece_keys(docs: DataFrame, length: int, table: Broadcast, firsts: Broadcast) -> DataFrame:
     """(anchor, key, size, first_doc, last_doc, alone): distinct pieces that matter.
 
     ``alone`` tells that all pieces of the anchor are equal. Pieces that are alone and stand
@@ -140,7 +171,7 @@ def _piece_keys(docs: DataFrame, length: int, table: Broadcast) -> DataFrame:
     """
 
     def keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in _without_copies(batches, firsts):
             ids, found = batch.column("doc").to_numpy(), [np.zeros((4, 0), np.int64)]
             for block, row, first, last, anchor, key in _marked_pieces(batch, length, table.value):
                 found.append(np.stack([anchor.view(np.int64), key.view(np.int64), last - first, ids[block.first + row]]))
@@ -162,11 +193,11 @@ def _piece_keys(docs: DataFrame, length: int, table: Broadcast) -> DataFrame:
     )
 
 
-def _piece_texts(docs: DataFrame, length: int, table: Broadcast, holders: Broadcast) -> DataFrame:
+def _piece_texts(docs: DataFrame, length: int, table: Broadcast, firsts: Broadcast, holders: Broadcast) -> DataFrame:
     """(anchor, key, first_doc, piece): the text of pieces, from the documents that ``holders`` marks."""
 
     def texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in _without_copies(batches, firsts):
             ids = batch.column("doc").to_numpy()
             for block, row, first, last, anchor, key in _marked_pieces(batch, length, table.value):
                 doc = ids[block.first + row]
@@ -184,11 +215,11 @@ def _piece_texts(docs: DataFrame, length: int, table: Broadcast, holders: Broadc
     )
 
 
-def _piece_places(docs: DataFrame, length: int, table: Broadcast) -> DataFrame:
+def _piece_places(docs: DataFrame, length: int, table: Broadcast, firsts: Broadcast) -> DataFrame:
     """(anchor, key, doc, start): every place of a piece."""
 
     def places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in _without_copies(batches, firsts):
             ids = batch.column("doc").to_numpy()
             for block, row, first, _, anchor, key in _marked_pieces(batch, length, table.value):
                 columns = [anchor.view(np.int64), key.view(np.int64), ids[block.first + row], first - block.offsets[row]]
@@ -307,37 +338,49 @@ def repeated_spans(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     """
     if length < ANCHOR_BYTES:
         raise ValueError(f"length must be at least {ANCHOR_BYTES} bytes")
-    source = docs.where(F.col(doc_id).isNotNull()).select(F.col(doc_id).cast("long").alias("doc"), F.col(text).alias("text"))
-    table = source.sparkSession.sparkContext.broadcast(membership_table(_shared_anchors(source, length), TABLE_BITS))
+    source = _with_ids(docs, doc_id, text)
+    copies = _first_of_copies(source, length).checkpoint()
+    return _repeated_spans(source, copies, _table_of_firsts(copies), length).withColumnRenamed("doc", doc_id)
+
+
+def _with_ids(docs: DataFrame, doc_id: str, text: str) -> DataFrame:
+    """(doc, text, doc_hash) of the rows that have an id."""
+    doc = F.col(doc_id).cast("long")
+    return docs.where(F.col(doc_id).isNotNull()).select(doc.alias("doc"), F.col(text).alias("text"), F.xxhash64(doc).alias("doc_hash"))
+
+
+def _table_of_firsts(copies: DataFrame) -> Broadcast:
+    return copies.sparkSession.sparkContext.broadcast(membership_table(copies.select(F.xxhash64("first_doc").alias("hash")), DOCUMENT_BITS))
+
+
+def _repeated_spans(source: DataFrame, copies: DataFrame, firsts: Broadcast, length: int) -> DataFrame:
+    table = source.sparkSession.sparkContext.broadcast(membership_table(_shared_anchors(source, length, firsts), TABLE_BITS))
     path = work_path(source.sparkSession, "repeated-pieces", uuid.uuid4().hex)
-    _piece_keys(source, length, table).write.parquet(path)
+    _piece_keys(source, length, table, firsts).write.parquet(path)
     keys = source.sparkSession.read.parquet(path)
     # Only pieces that differ from others of their anchor are sorted, each from the first document that has it.
     holder = F.col("key").bitwiseXOR(F.shiftleft("first_doc", 64 - TABLE_BITS)).alias("hash")
     holders = source.sparkSession.sparkContext.broadcast(membership_table(keys.where("not alone").select(holder), TABLE_BITS))
-    parts = _repeated_parts(_piece_texts(source, length, table, holders), length)
+    parts = _repeated_parts(_piece_texts(source, length, table, firsts, holders), length)
     equal = keys.where("alone").select("anchor", "key", F.lit(0).cast("long").alias("begin"), F.col("size").alias("end"), "first_doc")
     passages = (
-        _piece_places(source, length, table)
+        _piece_places(source, length, table, firsts)
         .join(parts.unionByName(equal), ["anchor", "key"])
         .where(F.col("first_doc") < F.col("doc"))
         .select("doc", (F.col("start") + F.col("begin")).alias("begin"), (F.col("start") + F.col("end")).alias("end"))
     )
     return (
-        passages.unionByName(_whole_copies(source, length))
+        passages.unionByName(_whole_copies(source, copies, length))
         .groupBy("doc")
         .agg(F.collect_list(F.struct("begin", "end")).alias("spans"))
         .mapInArrow(_joined, "doc bigint, spans array<struct<begin: bigint, end: bigint>>")
-        .withColumnRenamed("doc", doc_id)
     )
 
 
-def _whole_copies(docs: DataFrame, length: int) -> DataFrame:
+def _whole_copies(docs: DataFrame, copies: DataFrame, length: int) -> DataFrame:
     """(doc, begin, end) over the whole text of documents that equal an earlier one."""
-    named = docs.where(F.octet_length("text") >= length).select(
-        "doc", F.octet_length("text").cast("long").alias("end"), F.xxhash64("text").alias("a"), F.xxhash64("text", F.lit(1)).alias("b")
-    )
-    first = named.groupBy("a", "b", "end").agg(F.min("doc").alias("first_doc"), F.count("*").alias("texts")).where("texts > 1")
+    named = docs.where(F.octet_length("text") >= length).select("doc", *_text_names())
+    first = copies.where("texts > 1").drop("texts")
     return named.join(first, ["a", "b", "end"]).where("doc > first_doc").select("doc", F.lit(0).cast("long").alias("begin"), "end")
 
 
@@ -349,19 +392,50 @@ def remove_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     joined. What repeats is judged on the whole input. Null texts are empty; rows without an
     id are compared with nothing, and rows of one id not with each other.
     """
-    spans = broadcast_if_small(repeated_spans(docs, doc_id, text, length).withColumnRenamed(doc_id, "named").checkpoint(), "spans")
-    whole = docs.select(F.col(doc_id).alias("doc"), F.encode(F.coalesce(F.col(text), F.lit("")), "UTF-8").alias("bytes"))
-
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            kept = []
-            for data, removed in zip(batch.column("bytes").to_pylist(), batch.column("spans").to_pylist()):
-                ends = [0, *(span["end"] for span in removed or [])]
-                begins = [*(span["begin"] for span in removed or []), len(data)]
-                kept.append(b"".join(data[a:b] for a, b in zip(ends, begins)))
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(kept, pa.binary())], names=[*batch.schema.names, "kept"])
-
-    joined = whole.join(spans, F.col("doc") == F.col("named"), "left").select("doc", F.length("bytes").cast("long").alias("n_bytes"), "bytes", "spans")
-    kind = joined.schema["doc"].dataType.simpleString()
-    columns = f"doc {kind}, n_bytes bigint, bytes binary, spans array<struct<begin: bigint, end: bigint>>, kept binary"
-    return joined.mapInArrow(cut, columns).select(F.col("doc").alias(doc_id), "n_bytes", F.coalesce("spans", F.array()).alias("spans"), "kept")
+    source = _with_ids(docs, doc_id, text)
+    copies = _first_of_copies(source, length).checkpoint()
+    firsts = _table_of_firsts(copies)
+    spans = _repeated_spans(source, copies, firsts, length).withColumnRenamed("doc", "named").checkpoint()
+    losing = docs.sparkSession.sparkContext.broadcast(membership_table(spans.select(F.xxhash64("named").alias("hash")), DOCUMENT_BITS))
+    whole = docs.select(
+        F.col(doc_id).alias("doc"), F.xxhash64(F.col(doc_id).cast("long")).alias("doc_hash"), F.encode(F.coalesce(F.col(text), F.lit("")), "UTF-8").alias("bytes")
+    )
+    kind = whole.schema["doc"].dataType.simpleString()
+    columns = f"doc {kind}, n_bytes bigint, spans array<struct<begin: bigint, end: bigint>>, kept binary"
+
+    def cut(batch: pa.RecordBatch, spans: list[list[dict[str, int]]]) -> pa.RecordBatch:
+        kept = []
+        for data, removed in zip(batch.column("bytes").to_pylist(), spans):
+            ends = [0, *(span["end"] for span in removed)]
+            begins = [*(span["begin"] for span in removed), len(data)]
+            kept.append(b"".join(data[a:b] for a, b in zip(ends, begins)))
+        kinds = pa.list_(pa.struct([("begin", pa.int64()), ("end", pa.int64())]))
+        sizes = pc.binary_length(batch.column("bytes")).cast(pa.int64())
+        return pa.RecordBatch.from_arrays([batch.column("doc"), sizes, pa.array(spans, kinds), pa.array(kept, pa.binary())], names=["doc", "n_bytes", "spans", "kept"])
+
+    def parted(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
+        """Slices, with the rows that are copies for certain and the others that may lose something."""
+        for batch in text_slices(batches, "bytes"):
+            hashes = batch.column("doc_hash").to_numpy().view(np.uint64)
+            named = batch.column("doc").is_valid().to_numpy(zero_copy_only=False)
+            long = pc.binary_length(batch.column("bytes")).to_numpy() >= length
+            copied = named & long & ~marked(firsts.value, hashes)
+            yield batch, copied, named & ~copied & marked(losing.value, hashes)
+
+    # Only texts that lose a part, and a few others, move to meet their spans.
+    def settled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch, copied, open_rows in parted(batches):
+            batch, copied = batch.filter(pa.array(~open_rows)), copied[~open_rows]
+            sizes = pc.binary_length(batch.column("bytes")).to_pylist()
+            yield cut(batch, [[{"begin": 0, "end": size}] if gone else [] for gone, size in zip(copied.tolist(), sizes)])
+
+    def unsettled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch, _, open_rows in parted(batches):
+            yield batch.filter(pa.array(open_rows)).select(["doc", "bytes"])
+
+    def shorten(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in text_slices(batches, "bytes"):
+            yield cut(batch, [removed or [] for removed in batch.column("spans").to_pylist()])
+
+    moved = whole.mapInArrow(unsettled, f"doc {kind}, bytes binary").join(spans, F.col("doc") == F.col("named"), "left").select("doc", "bytes", "spans")
+    return whole.mapInArrow(settled, columns).unionByName(moved.mapInArrow(shorten, columns)).withColumnRenamed("doc", doc_id)
