@@ -19,8 +19,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from polarity.llm.membership import marked, membership_table
+from polarity.llm.names import unused_names
 from polarity.llm.sizes import broadcast_if_small
-from polarity.llm.words import document_shingles
+from polarity.llm.words import document_shingles, text_slices
 
 #: Size of the tables of item shingles, whatever the size of the benchmark: 2**25 bits, 4 MB.
 TABLE_BITS = 25
@@ -36,7 +37,7 @@ def item_sketches(items: DataFrame, ngram: int, containment: float) -> DataFrame
     """(item, shingles, sketch) for items (item, text); items without words are left out."""
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in text_slices(batches):
             rows, sets, sketches = [], [], []
             for row, found in document_shingles(batch.column("text"), ngram):
                 if len(found):
@@ -81,7 +82,7 @@ def find_benchmark_text(
     probes = session.broadcast(membership_table(items.select(F.explode("sketch").alias("hash")), TABLE_BITS))
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in text_slices(batches):
             rows, found, probing = [], [], []
             for row, hashes in document_shingles(batch.column("text"), ngram):
                 hits = hashes[marked(known.value, hashes)]
@@ -141,6 +142,7 @@ def drop_benchmark_text(
     text_hash = F.when(F.col(doc_id).isNull(), F.xxhash64(text))
     named = docs.select(F.struct(F.col(doc_id).alias("id"), text_hash.alias("text_hash")).alias("named"), F.col(text).alias("text"))
     leaks = find_benchmark_text(named, benchmark, doc_id="named", **options)
-    leaks = leaks.select(F.col("named.id").alias("leaking_doc"), F.col("named.text_hash").alias("leaking_text")).distinct().checkpoint()
-    same = F.col(doc_id).eqNullSafe(F.col("leaking_doc")) & text_hash.eqNullSafe(F.col("leaking_text"))
+    leaking_doc, leaking_text = unused_names(docs, "leaking_doc", "leaking_text")
+    leaks = leaks.select(F.col("named.id").alias(leaking_doc), F.col("named.text_hash").alias(leaking_text)).distinct().checkpoint()
+    same = F.col(doc_id).eqNullSafe(F.col(leaking_doc)) & text_hash.eqNullSafe(F.col(leaking_text))
     return docs.join(broadcast_if_small(leaks), same, "left_anti")

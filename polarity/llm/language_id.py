@@ -27,6 +27,7 @@ SETTLED_CHARS = 1000
 #: How many times the 95th percentile of held-back texts a text may stray.
 STRAY = 5.0
 
+#: Letters, and some numbers such as fractions.
 LETTER = re.compile(r"[^\W\d_]")
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 _SYMBOLS = np.arange(128, dtype=np.uint32)
@@ -34,6 +35,11 @@ _SYMBOLS[[c for c in range(128) if not chr(c).isalpha()]] = 32
 BLOCK_CHARS = 1 << 18
 
 
+def has_letter(text: str) -> bool:
+    """Whether a text holds a letter of any script."""
+    return any(found[0].isalpha() for found in LETTER.finditer(text))
+
+
 def characters(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
     """Lower-case code points of texts and where each begins, ASCII signs and digits as spaces.
 
@@ -122,6 +128,8 @@ class LanguageModels:
 
     def cross_entropies(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """Mean bits a character of each text in each language, and characters counted."""
+        if len(texts) == 1 and len(texts[0]) > BLOCK_CHARS:
+            return self._long_cross_entropy(texts[0])
         points, offsets = characters(texts)
         if len(points) < ORDER:
             return np.zeros((len(texts), len(self.languages))), np.zeros(len(texts), np.int64)
@@ -132,6 +140,16 @@ class LanguageModels:
         ends = offsets[1:] - (ORDER - 1)
         return -(sums[ends] - sums[ends - lengths]) / np.maximum(lengths, 1)[:, None], lengths
 
+    def _long_cross_entropy(self, text: str) -> tuple[np.ndarray, np.ndarray]:
+        """The same for one long text, in windows that each begin with the end of the one before."""
+        total, length, history = np.zeros(len(self.languages)), 0, ORDER - 1
+        for first in range(0, len(text), BLOCK_CHARS):
+            points, _ = characters([text[max(0, first - history) : first + BLOCK_CHARS]])
+            scored = self.log_probabilities(points[history:] if first else points)
+            total -= scored.sum(axis=0, dtype=np.float64)
+            length += len(scored)
+        return total[None, :] / length, np.array([length])
+
     def rejected(self, bits: np.ndarray, lengths: np.ndarray, languages: np.ndarray) -> np.ndarray:
         """Texts far less usual than nearly all texts held back for the limits, at their length."""
         return (bits - self.usual[languages] - 1.0) * _steadiness(lengths) > self.spread
@@ -208,17 +226,21 @@ def _row_hashes(grams: list[bytes], n: int) -> np.ndarray:
     return gram_hashes(points, n)[n - 1][::n]
 
 
-def train_models(labelled: DataFrame, docs_per_language: int = TRAINING_DOCS) -> LanguageModels:
+def train_models(labelled: DataFrame, docs_per_language: int = TRAINING_DOCS, required: bool = True) -> LanguageModels:
     """Learns from labelled (key, text, lang) rows, about ``docs_per_language`` of each language.
 
     A hash of ``key`` chooses them, so the sample stays this small whatever the size of the
     table, and the n-grams that reach the driver with it. Nulls are left out. A part of the
-    sample is held back to find how far from its model a language's own texts stray.
+    sample is held back to find how far from its model a language's own texts stray. Without
+    labelled rows there is an error or, unless a language is ``required``, models of no
+    language, by which every text is unknown.
     """
     labelled = labelled.where("text is not null and lang is not null")
     sizes = {row["lang"]: row["count"] for row in labelled.groupBy("lang").count().collect()}
     if not sizes:
-        raise ValueError("there are no labelled documents to learn from")
+        if required:
+            raise ValueError("there are no labelled documents to learn from")
+        return LanguageModels([], [], [], 0.0)
     shares = F.create_map(*[F.lit(x) for lang, count in sizes.items() for x in (lang, min(1.0, docs_per_language / count))])
     draw = F.shiftrightunsigned(F.xxhash64("key", F.lit("sample")), 11) * F.lit(2.0**-53)
     held_back = F.pmod(F.xxhash64("key", F.lit("limits")), F.lit(1000)) < int(1000 * CALIBRATION_SHARE)
@@ -260,14 +282,17 @@ def _predictions(column: pa.Array, models: LanguageModels) -> Iterator[pa.Record
     names, first = np.array([*models.languages, UNKNOWN], dtype=object), 0
     while first < len(column):
         texts, held = [], 0
-        while first + len(texts) < len(column) and held < BLOCK_CHARS:
-            texts.append(column[first + len(texts)].as_py() or "")
-            held += len(texts[-1])
+        while first + len(texts) < len(column):
+            text = column[first + len(texts)].as_py() or ""
+            if texts and held + len(text) > BLOCK_CHARS:  # a longer text is scored by itself
+                break
+            texts.append(text)
+            held += len(text)
         first += len(texts)
-        bits, lengths = models.cross_entropies(texts)
+        bits, lengths = models.cross_entropies(texts) if models.languages else (np.zeros((len(texts), 1)), np.zeros(len(texts), np.int64))
         best, lowest = bits.argmin(axis=1), bits.min(axis=1)
         score = 1 / np.exp2((lowest[:, None] - bits) * 8).sum(axis=1)
-        blank = np.array([LETTER.search(text) is None for text in texts])
+        blank = np.array([not models.languages or not has_letter(text) for text in texts])
         rejected = blank | (models.rejected(lowest, lengths, best) if models.usual is not None else False)
         yield pa.RecordBatch.from_arrays(
             [

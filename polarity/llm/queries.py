@@ -114,7 +114,7 @@ def _held_out() -> Column:
 def learned_languages(docs: DataFrame) -> language_id.LanguageModels:
     """Language models from the labelled documents that are not held out."""
     known = docs.where(~F.coalesce(_held_out(), F.lit(True)))
-    return language_id.train_models(known.select(F.col("doc_id").alias("key"), "text", "lang"))
+    return language_id.train_models(known.select(F.col("doc_id").alias("key"), "text", "lang"), required=False)
 
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:

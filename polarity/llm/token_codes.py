@@ -152,7 +152,8 @@ class TextEncoder:
         self.forget()
 
     def forget(self) -> None:
-        self.places: dict[int, int] = {}
+        self.known = np.zeros(0, np.uint64)  # hashes of pieces, sorted, and each one's row in ``starts``
+        self.rows = np.zeros(0, np.int64)
         self.ids = np.zeros(0, np.uint32)
         self.starts = np.zeros(1, np.int64)  # of each piece's ids, and the end of all
 
@@ -174,9 +175,12 @@ class TextEncoder:
                     break
                 cut[found.start() + 1 : found.end()] = False
 
-    def _learn(self, hashes: list[int], pieces: list[bytes]) -> None:
+    def _learn(self, hashes: np.ndarray, pieces: list[bytes]) -> None:
+        """Adds pieces with new hashes, given in ascending order."""
         found = [self._encode_piece(piece) for piece in pieces]
-        self.places.update(zip(hashes, range(len(self.places), len(self.places) + len(found))))
+        places = np.searchsorted(self.known, hashes)
+        self.rows = np.insert(self.rows, places, np.arange(len(self.known), len(self.known) + len(found)))
+        self.known = np.insert(self.known, places, hashes)
         ends = np.cumsum(np.fromiter(map(len, found), np.int64, len(found))) + len(self.ids)
         self.ids = np.concatenate([self.ids, np.fromiter((i for ids in found for i in ids), np.uint32)])
         self.starts = np.concatenate([self.starts, ends])
@@ -200,13 +204,11 @@ class TextEncoder:
         order = (np.sort((hashes & ~bits) | np.arange(len(hashes), dtype=np.uint64)) & bits).astype(np.int64)
         ranked = hashes[order]
         first = np.flatnonzero(np.append(True, ranked[1:] != ranked[:-1]))
-        distinct = ranked[first].tolist()
-        new = {key: row for key, row in zip(distinct, order[first].tolist()) if key not in self.places}
-        self._learn(list(new), [raw[starts[row] : ends[row]] for row in new.values()])
+        distinct = ranked[first]
+        new = ~np.isin(distinct, self.known, assume_unique=True)
+        self._learn(distinct[new], [raw[starts[row] : ends[row]] for row in order[first[new]].tolist()])
         entries = np.empty(len(hashes), dtype=np.int64)
-        entries[order] = np.repeat(
-            np.fromiter((self.places[key] for key in distinct), np.int64, len(distinct)), np.diff(np.append(first, len(order)))
-        )
+        entries[order] = np.repeat(self.rows[np.searchsorted(self.known, distinct)], np.diff(np.append(first, len(order))))
         begins = self.starts[entries]
         lengths = self.starts[entries + 1] - begins
         places = np.append(0, np.cumsum(lengths))

@@ -121,3 +121,24 @@ def test_long_odd_texts_do_not_lift_the_limit_for_foreign_ones(spark):
     asked = [(i, made_up(foreign, 10 + i)) for i in range(20)] + [(100 + i, made_up(own, 10 + i)) for i in range(20)]
     found = language_id.identify_languages(spark.createDataFrame(asked, "doc_id long, text string"), models).collect()
     assert {r.doc_id for r in found if r.rejected} == set(range(20))
+
+
+def test_long_texts_are_scored_in_windows_and_empty_tables_teach_nothing(spark, monkeypatch):
+    pick = random.Random(9)
+    rows = [(i, " ".join("".join(pick.choices(["ka", "to", "mi"], k=3)) for _ in range(20)), "aa") for i in range(80)]
+    labelled = spark.createDataFrame(rows, "key long, text string, lang string")
+    models = language_id.train_models(labelled)
+    text = " ".join(text for _, text, _ in rows) + " Ka7\n"
+    bits, characters = models.cross_entropies([text])
+    monkeypatch.setattr(language_id, "BLOCK_CHARS", 100)
+    in_windows, counted = models.cross_entropies([text])
+    assert counted == characters == len(text) and np.allclose(in_windows, bits, rtol=1e-5)
+    nothing = language_id.train_models(labelled.where("false"), required=False)
+    asked = labelled.select(F.col("key").alias("doc_id"), "text")
+    assert {r.language for r in language_id.identify_languages(asked, nothing).collect()} == {"und"}
+    assert language_id.keep_identified(asked.where("false"), nothing).count() == 0
+
+
+def test_fractions_and_signs_are_no_letters():
+    assert not any(map(language_id.has_letter, ["½ ² ① 12 !", "", "_", "٣"]))
+    assert all(map(language_id.has_letter, ["½a", "漢", "é", "٣ ב"]))
