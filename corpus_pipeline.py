@@ -21,19 +21,32 @@ from polarity.sources.tables import table_path
 from polarity.workspace import work_path
 
 
+#: Documents that Spark hands to a Python worker at once. They are long, and its usual
+#: 10,000 would fill tens of megabytes in several places of each task.
+BATCH_DOCUMENTS = 1000
+
+
+def hand_over_few(spark: SparkSession) -> None:
+    """Sets the size of the session's Arrow batches for documents."""
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", BATCH_DOCUMENTS)
+
+
 def identify_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drops documents that language models learned from the labelled ones reject."""
+    hand_over_few(spark)
     labelled = docs.select(F.col("doc_id").alias("key"), "text", "lang")
     return keep_identified(docs, train_models(labelled, required=not docs.isEmpty()))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keeps one document of each group whose five-word shingles are at least 0.8 similar."""
+    hand_over_few(spark)
     return keep_one_per_component(docs, ngram=5, percent=80)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drops documents that hold the wording of a benchmark item."""
+    hand_over_few(spark)
     return drop_benchmark_text(docs, spark.read.parquet(table_path(data_dir, "benchmark")))
 
 
@@ -44,6 +57,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFram
 
 def write_tokens(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Stores the mix as token ids and lists each document's place, length and checksum."""
+    hand_over_few(spark)
     return stored_token_documents(docs)
 
 
