@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import math
 import re
+from bisect import bisect_left
 from collections import Counter
 from collections.abc import Iterator, Sequence
 
@@ -48,7 +49,8 @@ _PLAIN_PART = rf"(?:{_UUID}|[A-Z]?[a-z]+|[A-Z]+|[0-9]+)"
 ALLOWED = (
     _UUID,
     r"(?i).*(example|sample|placeholder|changeme|xxxx).*",
-    rf"[/._=-]*(?:{_PLAIN_PART}[/._=-]+)*{_PLAIN_PART}?",
+    # What was read as a part is not read again in another way, so time grows with the length only.
+    rf"[/._=-]*(?>{_PLAIN_PART}[/._=-]+)*+{_PLAIN_PART}?",
     r"[A-Za-z]?[a-z._/=-]*",
     r"[A-Z._/=-]*",
     r"[0-9._/=+-]*",
@@ -89,6 +91,13 @@ def known_secrets(text: str) -> list[tuple[int, int, int]]:
 def random_strings(text: str, allowed: re.Pattern[str], known: Sequence[tuple[int, int, int]]) -> list[tuple[int, int, int]]:
     """(start, end, kind number) of random-looking stretches beside the known forms."""
     found = set()
+    taken: list[list[int]] = []  # the known forms, joined where they overlap
+    for start, end, _ in sorted(known):
+        if taken and start < taken[-1][1]:
+            taken[-1][1] = max(end, taken[-1][1])
+        else:
+            taken.append([start, end])
+    begins = [start for start, _ in taken]
     for candidate in CANDIDATE.finditer(text):
         if len(candidate[0]) < SHORTEST or allowed.fullmatch(candidate[0]):
             continue
@@ -98,7 +107,8 @@ def random_strings(text: str, allowed: re.Pattern[str], known: Sequence[tuple[in
                     continue
                 for start, end in random_stretches(run[0], SHORTEST, least):
                     start, end = candidate.start() + run.start() + start, candidate.start() + run.start() + end
-                    if not any(start < b and a < end for a, b, _ in known):
+                    before = bisect_left(begins, end) - 1
+                    if before < 0 or taken[before][1] <= start:
                         found.add((start, end))
     merged: list[tuple[int, int, int]] = []
     for start, end in sorted(found):
