@@ -301,3 +301,29 @@ used AS (
 weekly AS (SELECT week_start, hashtag, count(*) AS posts, avg(label) AS positive_share FROM used GROUP BY ALL)
 SELECT w.week_start, w.hashtag, w.posts, coalesce(b.posts, 0) AS previous_posts, w.positive_share
 FROM weekly w LEFT JOIN weekly b ON b.hashtag = w.hashtag AND b.week_start = w.week_start - 7"""
+
+
+def _x_ln_x(x: str) -> str:
+    return f"CASE WHEN {x} > 0 THEN ({x}) * ln({x}) ELSE 0 END"
+
+
+# The log-likelihood ratio as a difference of entropies, from the rows per pair and label.
+TELLING_WORD_PAIRS_SQL = f"""WITH {TERMS_CTE},
+known AS (SELECT label, tokens FROM termed WHERE target IS NOT NULL),
+total AS (SELECT count(*) FILTER (label = 0) AS t0, count(*) FILTER (label = 1) AS t1 FROM known),
+held AS (SELECT label, unnest(list_distinct(list_transform(range(1, length(tokens)), lambda i: tokens[i] || ' ' || tokens[i + 1]))) AS pair
+         FROM known),
+counts AS (SELECT pair, count(*) FILTER (label = 0) AS p0, count(*) FILTER (label = 1) AS p1 FROM held GROUP BY pair HAVING count(*) >= 5)
+SELECT pair, p0 AS negative_posts, p1 AS positive_posts, greatest(0, round(2 * (
+  {_x_ln_x("p0")} + {_x_ln_x("p1")} + {_x_ln_x("t0 - p0")} + {_x_ln_x("t1 - p1")} + {_x_ln_x("t0 + t1")}
+  - {_x_ln_x("t0")} - {_x_ln_x("t1")} - {_x_ln_x("p0 + p1")} - {_x_ln_x("t0 + t1 - p0 - p1")}), 3)) AS g2
+FROM counts, total"""
+
+AUTHOR_POSTING_SESSIONS_SQL = f"""WITH {POSTS_CTE},
+steps AS (SELECT *, CASE WHEN posted_at - lag(posted_at) OVER (PARTITION BY author ORDER BY posted_at) <= INTERVAL 30 MINUTE
+                         THEN 0 ELSE 1 END AS opens
+          FROM posts WHERE posted_at IS NOT NULL),
+numbered AS (SELECT *, sum(opens) OVER (PARTITION BY author ORDER BY posted_at) AS session FROM steps)
+SELECT author, min(posted_at) AS session_start, max(posted_at) AS session_end, count(*) AS posts,
+       count(DISTINCT id) AS distinct_ids, avg(label) AS positive_share
+FROM numbered GROUP BY author, session"""

@@ -24,17 +24,17 @@ from pyspark.sql.utils import AnalysisException
 from polarity import columns as C
 from polarity import workspace
 from polarity.functions import dates, labels, text
-from polarity.operators import approx, drift, explain, features, profile, quality, requests, round_trip, terms
+from polarity.operators import approx, drift, explain, features, intervals, profile, quality, requests, review, round_trip, sessions, terms, word_pairs
 from polarity.operators.prepare import prepare_posts, with_clean_text, with_date_features, with_label
 from polarity.operators.sampling import sample_rows, split_rows
 from polarity.operators.scoring import sentiment_result, with_positive_probability
 from polarity.operators.weights import class_weights as add_class_weights
 from polarity.operators.weights import label_counts as count_labels
-from polarity.plans import flows
-from polarity.plans.training import fit_sentiment_model, load_model, logistic_regression, model_stored, naive_bayes
+from polarity.plans import calibration, flows
+from polarity.plans.training import fit_sentiment_model, load_model, logistic_regression, model_stored, naive_bayes, save_model
 from polarity.sources.exports import export_line_faults, parse_export_lines
 from polarity.sources.exports import export_file_summary as summarize_export_files
-from polarity.sources.sinks import write_parquet, write_posts_csv
+from polarity.sources.sinks import write_json_record, write_parquet, write_posts_csv
 from polarity.sources.tables import read_posts_csv, read_raw_posts, read_table, stop_word_list, table_path
 from polarity.streaming import exports as export_stream
 from polarity.streaming import requests as request_stream
@@ -304,6 +304,11 @@ def author_sentiment_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return profile.author_sentiment_summary(_raw_with_times(spark, data_dir))
 
 
+def author_posting_sessions(spark: SparkSession, data_dir: str, gap: dt.timedelta = dt.timedelta(minutes=30)) -> DataFrame:
+    """Per account and sitting: first and last post, posts, distinct ids and share positive."""
+    return sessions.posting_sessions(with_label(with_date_features(raw_posts(spark, data_dir))), gap)
+
+
 def top_authors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten authors with most posts, with their share positive."""
     return profile.top_authors(with_label(raw_posts(spark, data_dir)), 10)
@@ -444,6 +449,12 @@ def negation_loss_by_label(spark: SparkSession, data_dir: str) -> DataFrame:
     return terms.negation_loss_by_label(tokens, stop_words(spark, data_dir))
 
 
+def telling_word_pairs(spark: SparkSession, data_dir: str, min_posts: int = 5) -> DataFrame:
+    """Per pair of neighbouring words, stop words included: how strongly it goes with one sentiment."""
+    known = with_label(with_clean_text(raw_posts(spark, data_dir).where(F.col("target").isNotNull())))
+    return word_pairs.telling_word_pairs(terms.tokenize(known), min_posts)
+
+
 def hash_bucket_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hash buckets shared by two or more distinct corpus terms."""
     return terms.hash_bucket_collisions(_with_terms(spark, data_dir))
@@ -532,6 +543,21 @@ def evaluate_saved_model(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def metric_confidence_intervals(
+    spark: SparkSession, data_dir: str, resamples: int = 200, level: float = 0.95, seed: int = C.SPLIT_SEED
+) -> DataFrame:
+    """Per held-out metric of the stored model: its value and how far chance may move it."""
+    test = flows.read_split(spark, splits_dir(spark, data_dir), "test")
+    scored = flows.scored_for_metrics(saved_model(spark, data_dir), test)
+    return intervals.metric_confidence_intervals(scored, resamples, level, seed)
+
+
+def find_mislabelled_posts(spark: SparkSession, data_dir: str, folds: int = 3, threshold: float = 0.7) -> DataFrame:
+    """Labelled posts with the probability that a model which never saw them gives to their label."""
+    known = prepare_posts(raw_posts(spark, data_dir).where(F.col("target").isNotNull()))
+    return flows.find_mislabelled_posts(known, stop_words(spark, data_dir), _place(spark, data_dir, "suspect_posts"), folds, threshold)
+
+
 def retrain_and_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole flow from raw posts to written reports, each stage through its outputs."""
     _loaded.pop(model_dir(spark, data_dir), None)
@@ -723,6 +749,28 @@ def explain_request_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return explain.score_contributions(saved_model(spark, data_dir), requests.prepare_requests(deduped))
 
 
+def calibrated_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per request: the model's probability and how often held-out posts with that score were positive.
+
+    The calibration is stored for later scoring, and a report of its effect on the held-out posts.
+    """
+    model = saved_model(spark, data_dir)
+    held_out = flows.scored_for_metrics(model, flows.read_split(spark, splits_dir(spark, data_dir), "test"))
+    fitted = calibration.fit_calibration(held_out)
+    save_model(fitted, _place(spark, data_dir, "models", "calibration"))
+    write_json_record(calibration.calibration_report(fitted, held_out), _place(spark, data_dir, "reports", "calibration.json"))
+    scored = _scored_requests(spark, data_dir).select("request_id", F.col("p_positive").alias("raw_probability"))
+    return calibration.calibrate(fitted, scored)
+
+
+def request_labelling_queue(spark: SparkSession, data_dir: str, k: int = 100) -> DataFrame:
+    """Per channel the requests that people should label next: those the model is least sure of."""
+    deduped = requests.dedup_requests(read_table(spark, data_dir, "scoring_requests"))
+    posts = with_clean_text(raw_posts(spark, data_dir).where(F.col("target").isNotNull())).select("clean_text")
+    labelled = posts.unionByName(_requests_with_feedback(spark, data_dir).select("clean_text"))
+    return review.labelling_queue(saved_model(spark, data_dir), requests.prepare_requests(deduped), labelled, k)
+
+
 def feature_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per week and feature: how far the scoring requests' values are from the posts'."""
     deduped = requests.dedup_requests(read_table(spark, data_dir, "scoring_requests"))

@@ -7,6 +7,7 @@ model, reports), so each can run as its own process.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.ml import Estimator, PipelineModel
 from pyspark.sql import DataFrame, SparkSession
@@ -284,6 +285,40 @@ def monthly_backtest(posts: DataFrame, stop_words: Sequence[str], time_col: str
     return spark.createDataFrame(found, "month date, train_rows bigint, test_rows bigint, auc double, f1_score double, accuracy double")
 
 
+def find_mislabelled_posts(
+    posts: DataFrame,
+    stop_words: Sequence[str],
+    review_dir: str,
+    folds: int = 3,
+    threshold: float = 0.7,
+    seed: int = C.SPLIT_SEED,
+) -> DataFrame:
+    """Posts beside the probability that a model which never saw their text gives to their label.
+
+    Every post is scored by a model fitted on the other folds; equal texts share a fold.
+    Returns one row per id, clean_text and label, with the lowest ``label_probability`` of its
+    copies and ``suspect``, true where that is under 1 - ``threshold``. Suspect posts are
+    written to ``review_dir``, replacing earlier ones. Posts with a NULL numeric feature are
+    left out.
+    """
+    fold = F.pmod(F.xxhash64(C.TEXT_COL, F.lit(seed)), F.lit(folds))
+    rows = posts.where(numeric_complete(list(C.NUMERIC_COLS))).withColumn("fold", fold).checkpoint(eager=True)
+    parts = []
+    for held_out in [row["fold"] for row in rows.select("fold").distinct().orderBy("fold").collect()]:
+        model, _ = fit_sentiment_model(rows.where(F.col("fold") != held_out).drop("fold"), stop_words)
+        parts.append(with_positive_probability(model, rows.where(F.col("fold") == held_out)))
+    given = F.when(F.col(C.LABEL_COL) == 1, F.col("p_positive")).otherwise(1 - F.col("p_positive"))
+    scored = reduce(DataFrame.unionByName, parts) if parts else rows.withColumn("p_positive", F.lit(None).cast("double"))
+    judged = (
+        scored.groupBy("id", C.TEXT_COL, C.LABEL_COL)
+        .agg(F.min(given).alias("label_probability"))
+        .withColumn("suspect", F.col("label_probability") < 1 - threshold)
+        .checkpoint(eager=True)
+    )
+    write_parquet(judged.where("suspect").drop("suspect"), review_dir)
+    return judged
+
+
 def model_round_trip(model: PipelineModel, prepared: DataFrame, model_dir: str) -> DataFrame:
     """Scores every row with the in-memory model and with the same model saved and loaded again."""
     save_model(model, model_dir)

@@ -55,6 +55,8 @@ PAIRS = {
     "hash_bucket_collisions": (jobs.hash_bucket_collisions, sql.HASH_BUCKET_COLLISIONS_SQL),
     "conflicting_text_labels": (jobs.conflicting_text_labels, sql.CONFLICTING_TEXT_LABELS_SQL),
     "hashtag_sentiment_trend": (jobs.hashtag_sentiment_trend, sql.HASHTAG_SENTIMENT_TREND_SQL),
+    "telling_word_pairs": (jobs.telling_word_pairs, sql.TELLING_WORD_PAIRS_SQL),
+    "author_posting_sessions": (jobs.author_posting_sessions, sql.AUTHOR_POSTING_SESSIONS_SQL),
     "negation_loss_by_label": (jobs.negation_loss_by_label, sql.NEGATION_LOSS_BY_LABEL_SQL),
 }
 
