@@ -30,7 +30,7 @@ from polarity.operators.sampling import sample_rows, split_rows
 from polarity.operators.scoring import sentiment_result, with_positive_probability
 from polarity.operators.weights import class_weights as add_class_weights
 from polarity.operators.weights import label_counts as count_labels
-from polarity.plans import calibration, flows
+from polarity.plans import calibration, daily_trend, flows
 from polarity.plans.training import fit_sentiment_model, load_model, logistic_regression, model_stored, naive_bayes, save_model
 from polarity.sources.exports import export_line_faults, parse_export_lines
 from polarity.sources.exports import export_file_summary as summarize_export_files
@@ -783,6 +783,14 @@ def channel_sentiment_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return requests.channel_sentiment_summary(_scored_requests(spark, data_dir))
 
 
+def update_daily_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored daily sentiment figures after taking in the export files that are new to them."""
+    store = _place(spark, data_dir, _input_version(spark, data_dir), "daily_trend")
+    daily_trend.start_daily_trend(raw_posts(spark, data_dir), store)
+    daily_trend.take_exports(read_table(spark, data_dir, "export_lines"), store)
+    return daily_trend.daily_trend(spark, store)
+
+
 def request_lateness_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per request channel: lag in seconds from the sent post time to arrival."""
     return requests.lateness_profile(requests.dedup_requests(read_table(spark, data_dir, "scoring_requests")))
