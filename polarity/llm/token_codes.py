@@ -15,6 +15,7 @@ import os
 import re
 import struct
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -216,6 +217,16 @@ class TextEncoder:
         return ids, places[np.searchsorted(starts, block.offsets)]
 
 
+@lru_cache(maxsize=1)
+def text_encoder(tokenizer_file: str) -> TextEncoder:
+    """The process's encoder for a tokenizer file, kept from one task to the next.
+
+    Loading a tokenizer takes longer than encoding a small partition, and the memory of one
+    that is dropped does not all return to the system.
+    """
+    return TextEncoder(tokenizer_file)
+
+
 def default_tokenizer_file() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 
@@ -243,7 +254,7 @@ def write_token_codes(
     kind = source.schema["doc"].dataType.simpleString()
 
     def segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = TextEncoder(file)
+        encoder = text_encoder(file)
         number, names, lengths, parts, held = 0, [], [], [], 0
 
         def close(part: int) -> pa.RecordBatch:
