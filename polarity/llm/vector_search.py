@@ -13,12 +13,15 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 BLOCK_ROWS = 4096
-#: Groups over which blocks of vectors are spread; each group meets every block of queries.
-GROUPS = 64
+#: Blocks of vectors are spread over groups, each of which meets every block of queries:
+#: at least so many groups, and more once each would hold over ``GROUP_BLOCKS`` full blocks.
+LEAST_GROUPS = 64
+GROUP_BLOCKS = 16
 CELLS = 256
 
 
@@ -26,8 +29,24 @@ def _matrix(column: pa.Array) -> np.ndarray:
     return column.flatten().to_numpy().reshape(len(column), -1)
 
 
+def _blocks_of_one_length(batch: pa.RecordBatch, rows: int) -> Iterator[tuple[int, pa.RecordBatch]]:
+    """(length, part) for parts of up to ``rows`` vectors that have the same number of components."""
+    lengths = pc.list_value_length(batch.column("vector")).to_numpy()
+    for length in np.unique(lengths).tolist():
+        same = batch if (lengths == length).all() else batch.filter(pa.array(lengths == length))
+        for first in range(0, same.num_rows, rows):
+            yield length, same.slice(first, rows)
+
+
+def group_count(vectors: int) -> int:
+    """Groups for so many vectors."""
+    return max(LEAST_GROUPS, -(-vectors // (BLOCK_ROWS * GROUP_BLOCKS)))
+
+
 def quantised_blocks(vectors: DataFrame, keep: int) -> DataFrame:
-    """Blocks of up to ``BLOCK_ROWS`` vectors (id, vector) as cells: ids, cells, and each dimension's first cell and width.
+    """Blocks of up to ``BLOCK_ROWS`` vectors (id, vector) as cells.
+
+    A row holds the vectors' length, ids and cells, and each dimension's first cell and width.
 
     Of equal vectors in a block only the ``keep`` smallest ids are stored: ties go to
     smaller ids, so no other can be in a result.
@@ -35,8 +54,7 @@ def quantised_blocks(vectors: DataFrame, keep: int) -> DataFrame:
 
     def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for first in range(0, batch.num_rows, BLOCK_ROWS):
-                part = batch.slice(first, BLOCK_ROWS)
+            for length, part in _blocks_of_one_length(batch, BLOCK_ROWS):
                 ids, values = part.column("id").to_numpy(), _matrix(part.column("vector"))
                 order = np.lexsort((ids, *values.T))
                 ids, values = ids[order], values[order]
@@ -47,11 +65,14 @@ def quantised_blocks(vectors: DataFrame, keep: int) -> DataFrame:
                 width = (values.max(axis=0) - low) // CELLS + 1
                 columns = [ids, ((values - low) // width).astype(np.uint8), low, width]
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array([x.astype(kind).tobytes()], pa.binary()) for x, kind in zip(columns, ("<i8", "u1", "<i8", "<i8"))],
-                    names=["ids", "cells", "low", "width"],
+                    [
+                        pa.array([length], pa.int32()),
+                        *(pa.array([x.astype(kind).tobytes()], pa.binary()) for x, kind in zip(columns, ("<i8", "u1", "<i8", "<i8"))),
+                    ],
+                    names=["length", "ids", "cells", "low", "width"],
                 )
 
-    return vectors.mapInArrow(blocks, "ids binary, cells binary, low binary, width binary")
+    return vectors.mapInArrow(blocks, "length int, ids binary, cells binary, low binary, width binary")
 
 
 def query_blocks(queries: DataFrame) -> DataFrame:
@@ -59,14 +80,14 @@ def query_blocks(queries: DataFrame) -> DataFrame:
 
     def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for first in range(0, batch.num_rows, BLOCK_ROWS // 4):
-                part = batch.slice(first, BLOCK_ROWS // 4)
+            for length, part in _blocks_of_one_length(batch, BLOCK_ROWS // 4):
                 columns = [part.column("id").to_numpy(), _matrix(part.column("vector"))]
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array([x.astype("<i8").tobytes()], pa.binary()) for x in columns], names=["query_ids", "query_values"]
+                    [pa.array([length], pa.int32()), *(pa.array([x.astype("<i8").tobytes()], pa.binary()) for x in columns)],
+                    names=["length", "query_ids", "query_values"],
                 )
 
-    return queries.mapInArrow(blocks, "query_ids binary, query_values binary")
+    return queries.mapInArrow(blocks, "length int, query_ids binary, query_values binary")
 
 
 def bounded_candidates(pairs: DataFrame, k: int) -> DataFrame:
@@ -104,12 +125,15 @@ def top_products(vectors: DataFrame, queries: DataFrame, k: int = 5) -> DataFram
     """Each query's ``k`` highest inner products with the vectors, its own row left out.
 
     ``vectors`` and ``queries`` have the columns id (bigint, unique) and vector (array of
-    bigint, all of one length, no nulls). Returns (query_id, rank, vec_id, score), ranks
-    from 1, ties to the smaller vec_id; all vectors where there are fewer than ``k``.
+    bigint, no nulls). Returns (query_id, rank, vec_id, score), ranks from 1, ties to the
+    smaller vec_id; all vectors where there are fewer than ``k``. A query is compared with
+    the vectors of its own length only, as there is no product with others. Empty tables
+    give an empty result.
     """
-    stored = quantised_blocks(vectors, k + 1).withColumn("group", F.pmod(F.xxhash64("ids"), F.lit(GROUPS)))
-    spread = query_blocks(queries).withColumn("group", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(GROUPS - 1).cast("long"))))
-    bounded = bounded_candidates(stored.join(spread, "group").drop("group"), k).checkpoint()
+    groups = group_count(vectors.count())
+    stored = quantised_blocks(vectors, k + 1).withColumn("group", F.pmod(F.xxhash64("ids"), F.lit(groups)))
+    spread = query_blocks(queries).withColumn("group", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(groups - 1).cast("long"))))
+    bounded = bounded_candidates(stored.join(spread, ["group", "length"]).drop("group", "length"), k).checkpoint()
 
     by_bound = Window.partitionBy("query_id").orderBy(F.desc("upper"), "vec_id")
     ordered = bounded.withColumn("place", F.row_number().over(by_bound))

@@ -62,6 +62,19 @@ def test_top_products_with_ties_equal_a_full_scan(spark):
     assert {tuple(r) for r in found} == expected
 
 
+def test_vectors_meet_those_of_their_own_length(spark):
+    rows = [(0, [3, 1]), (1, [2, 2]), (2, [9, 9, 9]), (50, [1, 1, 1]), (51, []), (100, [1, 2, 3, 4])]
+    table = spark.createDataFrame(rows, "id long, vector array<long>").coalesce(1)
+    found = vector_search.top_products(table, table.where("id % 50 = 0"), k=5)
+    assert sorted(map(tuple, found.collect())) == [(0, 1, 1, 8), (50, 1, 2, 27)]
+    assert vector_search.top_products(table.where("false"), table.where("false")).count() == 0
+
+
+def test_groups_grow_with_the_vectors():
+    assert vector_search.group_count(0) == vector_search.group_count(4_000_000) == 64
+    assert vector_search.group_count(10**9) == 15_259
+
+
 def test_reply_trees_keep_the_best_path_and_read_back(spark):
     # Made-up chat turns, some with text that looks like the template's marks.
     turns = [
