@@ -30,12 +30,29 @@ NOTICES = {
         <<beginOptional>>free software: you can redistribute it and/or modify it<<endOptional>>
         <<beginOptional>>licensed<<endOptional>> under <<beginOptional>>the terms of<<endOptional>> the GNU General Public License
         <<beginOptional>>as published by the Free Software Foundation, either<<endOptional>> version 3""",
+    "lgpl-2.1-notice": """
+        <<beginOptional>>This <<var;max=4>> is<<endOptional>>
+        <<beginOptional>>free software; you can redistribute it and/or modify it<<endOptional>>
+        <<beginOptional>>licensed<<endOptional>> under <<beginOptional>>the terms of<<endOptional>> the GNU Lesser General Public
+        License <<beginOptional>>as published by the Free Software Foundation; either<<endOptional>> version 2.1""",
+    "lgpl-3.0-notice": """
+        <<beginOptional>>This <<var;max=4>> is<<endOptional>>
+        <<beginOptional>>free software: you can redistribute it and/or modify it<<endOptional>>
+        <<beginOptional>>licensed<<endOptional>> under <<beginOptional>>the terms of<<endOptional>> the GNU Lesser General Public
+        License <<beginOptional>>as published by the Free Software Foundation, either<<endOptional>> version 3""",
+    "mpl-2.0-notice": """
+        <<beginOptional>>This Source Code Form is<<endOptional>> subject to the terms of the Mozilla Public License,
+        <<beginOptional>>version<<endOptional>> <<beginOptional>>v.<<endOptional>> 2.0""",
     "cc-by-nc-4.0-notice": """
         Licensed under <<beginOptional>>a<<endOptional>> CC BY-NC 4.0 <<beginOptional>>license<<endOptional>>""",
     "cc-by-4.0-notice": """
         Licensed under <<beginOptional>>a<<endOptional>> CC BY 4.0 <<beginOptional>>license<<endOptional>>""",
 }
 
+_VERBATIM = """
+    Everyone is permitted to copy and distribute verbatim copies of this license document, but changing it is not
+    allowed."""
+
 _BSD_START = """
     Redistribution and use in source and binary forms, with or without modification, are permitted provided that
     the following conditions are met:
@@ -48,6 +65,7 @@ _BSD_END = """
     THIS SOFTWARE IS PROVIDED BY <<var;max=20>> "AS IS" AND ANY EXPRESS OR IMPLIED WARRANTIES, INCLUDING, BUT NOT
     LIMITED TO, THE IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS FOR A PARTICULAR PURPOSE ARE DISCLAIMED."""
 
+#: Whole licence texts. Those of many pages are known by their title and opening terms.
 TEXTS = {
     "mit-text": """
         Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated
@@ -62,6 +80,45 @@ TEXTS = {
         Permission to use, copy, modify, and<<beginOptional>>/or<<endOptional>> distribute this software for any
         purpose with or without fee is hereby granted, provided that the above copyright notice and this permission
         notice appear in all copies.""",
+    "apache-2.0-text": """
+        Apache License Version 2.0, January 2004 <<beginOptional>>http://www.apache.org/licenses/<<endOptional>>
+        TERMS AND CONDITIONS FOR USE, REPRODUCTION, AND DISTRIBUTION <<beginOptional>>1.<<endOptional>> Definitions.
+        "License" shall mean the terms and conditions for use, reproduction, and distribution as defined by Sections 1
+        through 9 of this document.""",
+    "gpl-2.0-text": """
+        GNU General Public License Version 2, June 1991
+        <<beginOptional>>Copyright (C) 1989, 1991 Free Software Foundation, Inc.<<var;max=20>><<endOptional>>"""
+    + _VERBATIM,
+    "gpl-3.0-text": """
+        GNU General Public License Version 3, 29 June 2007
+        <<beginOptional>>Copyright (C) 2007 Free Software Foundation, Inc.<<var;max=20>><<endOptional>>"""
+    + _VERBATIM,
+    "lgpl-2.1-text": """
+        GNU Lesser General Public License Version 2.1, February 1999
+        <<beginOptional>>Copyright (C) 1991, 1999 Free Software Foundation, Inc.<<var;max=20>><<endOptional>>"""
+    + _VERBATIM,
+    "lgpl-3.0-text": """
+        GNU Lesser General Public License Version 3, 29 June 2007
+        <<beginOptional>>Copyright (C) 2007 Free Software Foundation, Inc.<<var;max=20>><<endOptional>>"""
+    + _VERBATIM,
+    "mpl-2.0-text": """
+        Mozilla Public License Version 2.0 <<beginOptional>>1.<<endOptional>> Definitions
+        <<beginOptional>>1.1.<<endOptional>> "Contributor" means each individual or legal entity that creates,
+        contributes to the creation of, or owns Covered Software.""",
+    "cc0-1.0-text": """
+        CC0 1.0 Universal
+        <<beginOptional>>CREATIVE COMMONS CORPORATION IS NOT A LAW FIRM <<var;max=80>><<endOptional>>
+        Statement of Purpose The laws of most jurisdictions throughout the world automatically confer exclusive
+        Copyright and Related Rights (defined below) upon the creator""",
+    "unlicense-text": """
+        This is free and unencumbered software released into the public domain. Anyone is free to copy, modify,
+        publish, use, compile, sell, or distribute this software, either in source code form or as a compiled binary,
+        for any purpose, commercial or non-commercial, and by any means.""",
+    "zlib-text": """
+        This software is provided 'as-is', without any express or implied warranty. In no event will the authors be
+        held liable for any damages arising from the use of this software. Permission is granted to anyone to use this
+        software for any purpose, including commercial applications, and to alter it and redistribute it freely,
+        subject to the following restrictions:""",
     "bsd-2-clause-text": _BSD_START + _BSD_END,
     "bsd-3-clause-text": _BSD_START
     + """
