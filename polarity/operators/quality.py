@@ -1,7 +1,7 @@
 """Validation of raw posts: data problem counts, quarantine and duplicate ids.
 
-Identical rows are counted with one grouping over all six columns (NULL equal
-to NULL), which collapses copies map-side before the shuffle.
+Identical rows (NULL equal to NULL) are counted by a digest of all six columns, so
+that whole texts are not shuffled; copies collapse map-side before the shuffle.
 """
 
 from __future__ import annotations
@@ -18,8 +18,9 @@ LONG_TEXT_CHARS = 1000
 
 
 def row_versions(raw: DataFrame) -> DataFrame:
-    """Distinct raw rows with the number of copies of each (``copies``)."""
-    return raw.groupBy(*RAW_POST_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))
+    """Distinct raw rows as (id, target, content, copies): a digest of the row and how often it occurs."""
+    content = F.unhex(F.sha2(F.to_json(F.struct(*RAW_POST_COLUMNS)), 256))  # NULL fields are left out, empty ones are not
+    return raw.groupBy("id", "target", content.alias("content")).agg(F.count(F.lit(1)).alias("copies"))
 
 
 def raw_post_quality_report(checked: DataFrame) -> DataFrame:

@@ -69,14 +69,18 @@ def export_line_faults(lines: DataFrame, raw_col: str = "raw", encoding: str = "
     but not a valid integer). First lines of files are not checked; good lines
     are absent.
     """
-    body = data_lines(lines).withColumn("_line", decode_line(F.col(raw_col), encoding))
-    fields = body.select(
-        "file_id",
-        "line_no",
-        "_line",
-        field_count(F.col("_line")).alias("_fields"),
-        F.from_csv(F.col("_line"), RAW_FIELDS_DDL, EXPORT_CSV_OPTIONS).alias("_text"),
-        F.from_csv(F.col("_line"), RAW_POSTS_DDL, EXPORT_CSV_OPTIONS).alias("_typed"),
+    judged = _judged(data_lines(lines), raw_col, encoding)
+    return judged.select("file_id", "line_no", "reason").where(F.col("reason").isNotNull())
+
+
+def _judged(lines: DataFrame, raw_col: str, encoding: str) -> DataFrame:
+    """The lines with ``_line``, their decoded text, and ``reason``, the first fault or NULL."""
+    fields = lines.withColumn("_line", decode_line(F.col(raw_col), encoding)).withColumns(
+        {
+            "_fields": field_count(F.col("_line")),
+            "_text": F.from_csv(F.col("_line"), RAW_FIELDS_DDL, EXPORT_CSV_OPTIONS),
+            "_typed": F.from_csv(F.col("_line"), RAW_POSTS_DDL, EXPORT_CSV_OPTIONS),
+        }
     )
 
     def bad_integer(name: str) -> Column:
@@ -90,7 +94,7 @@ def export_line_faults(lines: DataFrame, raw_col: str = "raw", encoding: str = "
         .when(bad_integer("target"), "bad_target")
         .when(bad_integer("id"), "bad_id")
     )
-    return fields.select("file_id", "line_no", reason.alias("reason")).where(F.col("reason").isNotNull())
+    return fields.withColumn("reason", reason).drop("_fields", "_text", "_typed")
 
 
 # The header line of an export file, compared case-insensitively once quotes are dropped.
@@ -100,26 +104,16 @@ EXPORT_HEADER = "target,id,date,flag,user,text"
 def export_file_summary(lines: DataFrame, raw_col: str = "raw", encoding: str = "ISO-8859-1") -> DataFrame:
     """Per export file: lines, whether its first line is the header, rows kept and faulty lines.
 
-    The first line is found with ``min_by`` inside the per-file aggregation, so a
-    very large file is summarised without a window holding all its lines.
+    One aggregation finds each file's first line number, a second one counts all lines, so
+    a very large file is summarised without a window holding all its lines.
     """
-    per_file = lines.groupBy("file_id").agg(
+    first = lines.groupBy("file_id").agg(F.min("line_no").alias("_first_no"))
+    judged = _judged(lines, raw_col, encoding).join(first, "file_id")
+    data = F.coalesce(F.col("line_no") != F.col("_first_no"), F.lit(True))
+    header = F.lower(F.replace(F.min_by("_line", "line_no"), F.lit('"'), F.lit(""))) == F.lit(EXPORT_HEADER)
+    return judged.groupBy("file_id").agg(
         F.count(F.lit(1)).alias("lines"),
-        F.min_by(decode_line(F.col(raw_col), encoding), F.col("line_no")).alias("_first"),
-    )
-    header = F.lower(F.replace(F.col("_first"), F.lit('"'), F.lit(""))) == F.lit(EXPORT_HEADER)
-    kept = parse_export_lines(lines, raw_col, encoding).groupBy("file_id").agg(F.count(F.lit(1)).alias("kept_rows"))
-    faulty = export_line_faults(lines, raw_col, encoding).groupBy("file_id").agg(
-        F.count(F.lit(1)).alias("faulty_lines")
-    )
-    return (
-        per_file.join(kept, "file_id", "left")
-        .join(faulty, "file_id", "left")
-        .select(
-            "file_id",
-            "lines",
-            F.coalesce(header, F.lit(False)).alias("has_header"),
-            F.coalesce(F.col("kept_rows"), F.lit(0)).alias("kept_rows"),
-            F.coalesce(F.col("faulty_lines"), F.lit(0)).alias("faulty_lines"),
-        )
+        F.coalesce(header, F.lit(False)).alias("has_header"),
+        F.count_if(data & (F.length("_line") > 0)).alias("kept_rows"),
+        F.count_if(data & F.col("reason").isNotNull()).alias("faulty_lines"),
     )
