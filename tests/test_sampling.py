@@ -79,3 +79,14 @@ def test_labels_of_copies_do_not_change_how_many_train(spark):
         return {r["id"]: r["count"] for r in split.where("split = 'train'").groupBy("id").count().collect()}
 
     assert trained(same) == trained(mixed)
+
+
+def test_rows_with_an_id_of_their_own_are_split_without_a_shuffle(spark):
+    rows = spark.range(3000).select("id", F.lit("x").alias("v"), (F.col("id") % 2).alias("label"))
+    rows = rows.unionByName(rows.where("id < 200")).unionByName(spark.createDataFrame([(None, "x", 0)] * 5, rows.schema))
+    got = sampling.split_rows(rows)
+    grouped = sampling.split_rows(rows, key="")  # every row is shuffled and grouped
+    assert sorted(map(str, got.collect())) == sorted(map(str, grouped.collect()))
+    alone = rows.where(~sampling._may_repeat(rows, "id"))
+    assert alone.where("id < 200 or id is null").isEmpty()
+    assert alone.count() > 2700
