@@ -11,6 +11,8 @@ document is never compared in one piece. What leads to the pairs:
 * The rest meet where they share one of the first shingles of the global order, as any
   pair over the threshold must. All members of such a meeting are first compared with
   one of them; only members that this leaves in different components meet again.
+* Links lead nowhere outside a component, so all of them are counted by comparing each
+  component's classes, a block with a block at a time.
 """
 
 from __future__ import annotations
@@ -19,7 +21,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from polarity.llm.components import connected_components
@@ -31,6 +33,11 @@ _MIX = np.uint64(0xD6E8FEB86659FD93)
 #: Numbers of 64 parity bits by which two sets are compared before their shingles are.
 PARITIES = 8
 _PARITY_NAMES = [f"parity_{k}" for k in range(PARITIES)]
+#: Shingles in a block of sets that meets other blocks; a set counts as at least ``LEAST_SHINGLES``.
+BLOCK_SHINGLES = 1 << 18
+LEAST_SHINGLES = 1 << 10
+#: Shingles whose holders are multiplied at once.
+COUNTED_SHINGLES = 1 << 12
 
 
 def _set_key(shingles: np.ndarray) -> tuple[int, int]:
@@ -134,6 +141,55 @@ def _linked(pairs: DataFrame, segments: DataFrame, percent: int) -> DataFrame:
     )
 
 
+def _block_links(sets: pa.Table, percent: int) -> pa.Table:
+    """(set_key, class_links): each set's links across two blocks, or within one where all sets are of one block."""
+    size, block = sets.column("n_shingles").to_numpy(), sets.column("block").to_numpy()
+    shingles = sets.column("shingles").combine_chunks()
+    holder = np.repeat(np.arange(len(size)), shingles.value_lengths().to_numpy())
+    _, shingle = np.unique(shingles.flatten().to_numpy(), return_inverse=True)
+    order = np.argsort(shingle, kind="stable")
+    holder, shingle = holder[order], shingle[order]
+    first, second = np.flatnonzero(block == block.min()), np.flatnonzero(block == block.max())
+    shared = np.zeros((len(first), len(second)), np.int64)
+    for begin in range(0, int(shingle[-1]) + 1 if len(shingle) else 0, COUNTED_SHINGLES):
+        some = slice(*np.searchsorted(shingle, (begin, begin + COUNTED_SHINGLES)))
+        held = np.zeros((len(size), min(COUNTED_SHINGLES, int(shingle[-1]) + 1 - begin)), np.float32)
+        held[holder[some], shingle[some] - begin] = 1
+        shared += (held[first] @ held[second].T).astype(np.int64)
+    linked = (100 + percent) * shared >= percent * (size[first][:, None] + size[second])
+    links = np.zeros(len(size), np.int64)
+    if block.min() == block.max():
+        np.fill_diagonal(linked, False)
+    else:
+        links[second] = linked.sum(axis=0)
+    links[first] = linked.sum(axis=1)
+    return pa.table({"set_key": sets.column("set_key"), "class_links": pa.array(links)})
+
+
+def _count_links(placed: DataFrame, ordered: DataFrame, percent: int) -> DataFrame:
+    """(set_key, class_links): with how many other sets each set of a component reaches the threshold."""
+    sizes = placed.join(ordered.select("set_key", "n_shingles"), "set_key")
+    before = F.sum(F.greatest("n_shingles", F.lit(LEAST_SHINGLES))).over(Window.partitionBy("component").orderBy("set_key"))
+    blocks = sizes.select("set_key", "component", F.floor(before / BLOCK_SHINGLES).alias("own_block"))
+    last = blocks.groupBy("component").agg(F.max("own_block").alias("last"))
+    meetings = blocks.join(last, "component").withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), "last")))
+    sets = ordered.select("set_key", "n_shingles", F.col("shared.shingle").alias("shingles"))
+    cells = meetings.join(sets, "set_key").select(
+        "component", F.least("own_block", "other").alias("low"), F.greatest("own_block", "other").alias("high"),
+        "set_key", "n_shingles", F.col("own_block").alias("block"), "shingles",
+    )
+
+    def count(key: tuple[pa.Scalar, ...], found: pa.Table) -> pa.Table:
+        # Numbers of blocks may be left out, so a block can find itself alone at a meeting with another.
+        alone = key[1] != key[2] and len(found.column("block").unique()) == 1
+        if alone:
+            return pa.table({"set_key": found.column("set_key"), "class_links": pa.array(np.zeros(len(found), np.int64))})
+        return _block_links(found, percent)
+
+    found = cells.groupBy("component", "low", "high").applyInArrow(count, "set_key bigint, class_links bigint")
+    return found.groupBy("set_key").agg(F.sum("class_links").alias("class_links"))
+
+
 def near_duplicate_components(
     docs: DataFrame,
     doc_id: str = "doc_id",
@@ -141,6 +197,7 @@ def near_duplicate_components(
     ngram: int = 4,
     percent: int = 85,
     share_bits: int = 2,
+    count_links: bool = True,
 ) -> DataFrame:
     """Groups documents that chains of similar pairs connect.
 
@@ -149,8 +206,8 @@ def near_duplicate_components(
     similarity of at least ``percent`` / 100, decided in whole numbers. Returns one row
     per row of ``docs``: (doc_id, n_shingles, component_id, class_links), the component
     being the smallest id that links lead to, itself included, and ``class_links`` the
-    links found from the document's set of shingles to others while connecting the
-    component (not all links: a component that is already connected is not searched on).
+    number of other sets of shingles that the document's own is linked with (documents with
+    equal sets count once). Without ``count_links`` that column is left out.
 
     Null and empty texts have no shingles and are linked with nothing. Ids are expected
     to be unique. A row without an id has the component of rows with the same shingles, null
@@ -240,26 +297,19 @@ def near_duplicate_components(
     )
     links = links.unionByName(_linked(crossing, segments, percent)).checkpoint()
 
-    counts = (
-        links.select(F.explode(F.array("a", "b")).alias("set_key")).groupBy("set_key").agg(F.count("*").alias("class_links"))
-    )
-    placed = connected_components(links).withColumnRenamed("node", "set_key")
+    placed = connected_components(links).withColumnRenamed("node", "set_key").checkpoint()
     named = (
         classes.select("set_key", "set_check", "first_doc")
         .join(placed, "set_key", "left")
         .withColumn("component", F.coalesce("component", "set_key"))
     )
     lowest = named.groupBy("component").agg(F.min("first_doc").alias("component_id"))
-    named = named.join(lowest, "component").join(counts, "set_key", "left").select("set_key", "set_check", "component_id", "class_links")
-    return (
-        profile.join(named, ["set_key", "set_check"], "left")
-        .select(
-            F.col("doc").alias(doc_id),
-            "n_shingles",
-            F.coalesce("component_id", "doc").alias("component_id"),
-            F.coalesce("class_links", F.lit(0).cast("long")).alias("class_links"),
-        )
-    )
+    named = named.join(lowest, "component").select("set_key", "set_check", "component_id")
+    columns = [F.col("doc").alias(doc_id), "n_shingles", F.coalesce("component_id", "doc").alias("component_id")]
+    if count_links:
+        named = named.join(_count_links(placed, ordered, percent), "set_key", "left")
+        columns.append(F.coalesce("class_links", F.lit(0).cast("long")).alias("class_links"))
+    return profile.join(named, ["set_key", "set_check"], "left").select(*columns)
 
 
 def keep_one_per_component(docs: DataFrame, doc_id: str = "doc_id", **options: object) -> DataFrame:
@@ -270,7 +320,7 @@ def keep_one_per_component(docs: DataFrame, doc_id: str = "doc_id", **options: o
     """
     listed, component, copies = unused_names(docs, "listed", "component", "copies")
     rows = (
-        near_duplicate_components(docs, doc_id=doc_id, **options)
+        near_duplicate_components(docs, doc_id=doc_id, count_links=False, **options)
         .where(F.col(doc_id).isNotNull())
         .groupBy(F.col(doc_id).alias(listed))
         .agg(F.min("component_id").alias(component), F.count("*").alias(copies))
