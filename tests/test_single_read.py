@@ -2,6 +2,7 @@
 
 from pyspark.sql import functions as F
 
+from polarity.plans.flows import find_mislabelled_posts
 from polarity.plans.training import fit_sentiment_models, naive_bayes
 
 STOP_WORDS = ["the"]
@@ -27,3 +28,10 @@ def test_a_fit_makes_each_text_once(spark):
     _, report = fit_sentiment_models(posts, STOP_WORDS, [naive_bayes()])[0]
     assert (report.train_rows, report.skipped_rows) == (60, 0)
     assert made.value == 60
+
+
+def test_all_folds_share_the_texts(spark, tmp_path):
+    posts, made = counted_posts(spark)
+    judged = find_mislabelled_posts(posts, STOP_WORDS, str(tmp_path / "review"), folds=2)
+    assert judged.count() == 60
+    assert made.value == 60
