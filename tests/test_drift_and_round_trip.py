@@ -1,6 +1,9 @@
 """Drift of features and loss in exported files, against plain Python."""
 
+import contextlib
+import io
 import math
+import re
 from collections import Counter
 
 import pytest
@@ -61,6 +64,25 @@ def test_only_the_named_losses_occur(spark, tmp_path):
     assert lost.survived == 14
 
 
+def test_posts_written_alike_are_counted_together(spark):
+    rows = [(0, 1, "d", "f", "a", ""), (0, 1, "d", "f", "a", None), (0, 2, "d", "f", "a", "b\nc"), (0, 2, "d", "f", "a", "b c")]
+    read = [(0, 1, "d", "f", "a", None)] * 2 + [(0, 2, "d", "f", "a", "b c")]
+    found = surviving_values(*(spark.createDataFrame(part, RAW_POSTS_DDL) for part in (rows, read))).collect()
+    assert {r.trait: (r.value_count, r.survived) for r in found if r.column_name == "text"} == {
+        "any": (4, 1), "null": (1, 1), "empty": (1, 0), "line_break": (1, 0),
+    }
+    assert {(r.value_count, r.survived) for r in found if r.column_name == "id"} == {(4, 2)}
+
+
+def test_no_text_is_shuffled_to_compare_files(spark):
+    posts = spark.createDataFrame([(0, 1, "d", "f", "a", "b")], RAW_POSTS_DDL)
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        surviving_values(posts, posts).explain("formatted")
+    shuffled = re.findall(r"\) Exchange\s*\nInput \[\d+\]: \[(.*)\]", out.getvalue())
+    assert shuffled and not [columns for columns in shuffled if re.search(r"\b(text|author|_groupingexpression)#", columns)]
+
+
 @pytest.mark.parametrize("text", ["x" * 5_000])
 def test_long_fields_come_back(spark, tmp_path, text):
     posts = spark.createDataFrame([(0, 1, None, "f", "a", text)], RAW_POSTS_DDL)
