@@ -105,3 +105,17 @@ def test_years_have_four_digits(spark):
     texts = ["Mon Apr 01 00:17:43 2024", "Mon Apr 01 00:17:43 -2024", "Mon Apr 01 00:17:43 +12024"]
     rows = spark.createDataFrame([(d,) for d in texts], "d string").select(dates.parse_post_date(dates.strip_timezone("d")).isNotNull()).collect()
     assert [r[0] for r in rows] == [True, False, False]
+
+
+def test_usual_dates_need_no_formatter(spark):
+    # Made-up dates: the first five have the usual form, though two of them name no real time.
+    texts = [
+        "Mon Apr 06 22:19:45 PDT 2024", "Mon Apr 06 22:19:45 2024", "Thu Feb 29 00:00:00 UTC 2024", "Wed Feb 29 00:00:00 UTC 2023",
+        "Mon Apr 06 24:00:00 PDT 2024", "Mon apr 06 22:19:45 PDT 2024", "Mon Apr 06 22:19:45 PDT 0000", "Mon Apr 06 22:19:45 PDT 2024\n",
+    ]
+    ways = {"direct": dates.post_time("d"), "stepwise": dates.parse_post_date(dates.strip_timezone("d"))}
+    both = [F.unix_seconds(time).alias(name) for name, time in ways.items()]
+    rows = spark.createDataFrame([(d,) for d in texts], "d string").coalesce(1).select(F.col("d").rlike(dates.USUAL_DATE_PATTERN).alias("usual"), *both).collect()
+    assert [r.usual for r in rows] == [True] * 5 + [False] * 3
+    assert [r.direct for r in rows] == [r.stepwise for r in rows]
+    assert [r.direct is None for r in rows[:5]] == [False, False, False, True, True]
