document_encodings: remember the tokens of words, not of words with their punctuation

Symptom: Encoding documents took about 1,030 CPU seconds per GB, nearly all of it in Python workers.
Evidence: A profile of 10,000 documents shows most of the time in full tokenizer calls for stretches not met before; "word", "word," and "word." each needed one.
Fix: Latin words are cut off from the signs behind them, where tokens always end, and go straight to the merge step. Texts that hold strings of added tokens are cut at blanks only, as before.
Effect: at 0.6 GB of input CPU 816 -> 683 s, shuffle 0.04 -> 0.04 GB, spill 0.00 -> 0.00 GB, read 1.21 -> 1.21 GB, longest task 56 -> 45 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 6659 -> 4336 s, shuffle 0.40 -> 0.40 GB, spill 0.00 -> 0.00 GB, read 12.09 -> 12.09 GB, longest task 151 -> 100 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 0.6 GB of input CPU 395 -> 256 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.36 GB, longest task 29 -> 15 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -25,13 +25,18 @@ from polarity.llm.words import text_slices
 PART_CHARS = 1 << 16
 #: Tokens at each end of a window that must be the neighbours' own.
 AGREEING = 3
-#: Ids that a task remembers for stretches it met.
+#: Ids that a task remembers for pieces of text it met.
 TABLE_IDS = 1 << 20
 
 #: A stretch of white space and what follows it. Tokens never reach across a blank that comes
 #: after something other than white space.
 STRETCH = re.compile(r"\s*(?:\S+(?:[^\S \t\n]\s*)?)+|\s+")
-#: Stretches longer than this are not remembered.
+#: A word of Latin letters and the space before it. Tokens end with it, unless another letter
+#: or a mark follows, which only characters beyond ASCII can be.
+WORD = re.compile(r" ?[A-Za-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u00ff]+(?![A-Za-z\u0080-\U0010ffff])")
+#: Words, and the stretches of what lies between them.
+PIECE = re.compile(f"{WORD.pattern}|{STRETCH.pattern}")
+#: Pieces longer than this are not remembered.
 LONGEST_KNOWN = 64
 
 
@@ -62,6 +67,9 @@ class BytePairCoder:
         if any(token["lstrip"] or token["rstrip"] or token["single_word"] or re.search(r"\s", token["content"]) for token in added):
             raise ValueError(f"{tokenizer_file} has added tokens that depend on the text around them")
         signs = byte_signs()
+        self.signs = {byte: sign for sign, byte in signs.items()}
+        self.model = self.tokenizer.model
+        self.added = re.compile("|".join(re.escape(token["content"]) for token in added) or "(?!)")
         texts = {token["id"]: token["content"].encode() for token in added}
         self.token_bytes = [b""] * (max([*self.tokenizer.get_vocab().values(), -1]) + 1)
         for token, number in self.tokenizer.get_vocab().items():
@@ -75,20 +83,26 @@ class BytePairCoder:
         """The tokenizer's own ids."""
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, np.uint32)
 
-    def _stretch(self, text: str) -> bytes:
-        found = self.known.get(text)
-        if found is None:
-            found = self.encode_whole(text).tobytes()
-            if len(text) <= LONGEST_KNOWN:
-                self.known[text] = found
-                self.known_ids += len(found) // 4
+    def _learn(self, piece: str) -> bytes:
+        if WORD.fullmatch(piece) and not self.added.search(piece):  # the tokenizer would not split it before merging
+            tokens = self.model.tokenize(piece.encode().decode("latin-1").translate(self.signs))
+            found = np.array([token.id for token in tokens], np.uint32).tobytes()
+        else:
+            found = self.encode_whole(piece).tobytes()
+        if len(piece) <= LONGEST_KNOWN:
+            self.known[piece] = found
+            self.known_ids += len(found) // 4
         return found
 
     def encode(self, text: str) -> np.ndarray:
-        """The same ids; stretches met before are taken from a table, which starts anew when it is full."""
+        """The same ids; pieces met before are taken from a table, which starts anew when it is full.
+
+        Strings of added tokens may hold words, so texts with such strings are cut at blanks only.
+        """
         if self.known_ids > TABLE_IDS:
             self.known, self.known_ids = {}, 0
-        return np.frombuffer(b"".join(map(self._stretch, STRETCH.findall(text))), np.uint32)
+        pieces = (STRETCH if self.added.search(text) else PIECE).findall(text)
+        return np.frombuffer(b"".join([self.known.get(piece) or self._learn(piece) for piece in pieces]), np.uint32)
 
     def text_bytes(self, ids: np.ndarray) -> bytes:
         return b"".join(map(self.token_bytes.__getitem__, ids.tolist()))

@@ -15,7 +15,7 @@ def coder():
     return bpe_trees.BytePairCoder(bpe_trees.default_tokenizer_file())
 
 
-@pytest.mark.parametrize("alphabet", [PARTS, "ab", "a", " \n", ["'", "s", "e", "?", " "], ["<|endoftext|>", "<", "|", "endoftext"], "xyzé漢"])
+@pytest.mark.parametrize("alphabet", [PARTS, "ab", "a", " \n", ["'", "s", "e", "?", " "], ["<|endoftext|>", "<", "|", "endoftext"], "xyzé漢", ["word", " naïve", "e\u0301", "слово", "ª", "µ", "×", "²", "7", "_", "'ll", ".", " ", "\x1c", "\xa0", "\r\n"]])
 def test_joined_halves_equal_the_whole_text(coder, alphabet):
     pick = random.Random(3)
     for _ in range(400):
@@ -27,6 +27,24 @@ def test_joined_halves_equal_the_whole_text(coder, alphabet):
         assert coder.decode(np.array(expected)) == text
 
 
+def test_a_word_is_encoded_once_whatever_signs_follow(monkeypatch):
+    coder, asked = bpe_trees.BytePairCoder(bpe_trees.default_tokenizer_file()), []
+    encode = coder.encode_whole
+    monkeypatch.setattr(coder, "encode_whole", lambda piece: asked.append(piece) or encode(piece))
+    text = "a harbour, a harbour. (A harbour) is the harbour's harbour; harbour"
+    assert coder.encode(text).tolist() == encode(text).tolist()
+    assert " harbour" in coder.known and not any("harbour" in piece for piece in asked)
+
+
+def test_added_tokens_that_are_words_keep_their_ids(tmp_path):
+    own = bpe_trees.BytePairCoder(bpe_trees.default_tokenizer_file()).tokenizer
+    own.add_tokens(["harbour", "x.y"])
+    own.save(str(tmp_path / "added.json"))
+    coder = bpe_trees.BytePairCoder(str(tmp_path / "added.json"))
+    for text in ["a harbour, harbours", "a harb our", "x.y and x .y", "ax.yb", "plain words", ""]:
+        assert coder.encode(text).tolist() == coder.encode_whole(text).tolist()
+
+
 def test_windows_stay_small_in_unsplit_text(coder, monkeypatch):
     text = "".join(random.Random(5).choices("acgt", k=20_000))
     parts, sizes = [coder.encode_whole(part) for part in bpe_trees.halves(text, 2_000)], []
