assemble_features: store term counts once and fit on the stored rows

Symptom: Building feature rows took about 1,410 CPU seconds per GB, though the posts are read only once.
Evidence: The plan parsed each post's date again for the check that no numeric feature is missing, and the rows were first cached with their texts and then stored a second time as vectors.
Fix: Term counts and numeric features are stored once, without the texts; the check, IDF, the scales and the vectors all read them from there.
Effect: at 1 GB of input CPU 1319 -> 861 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 3.43 -> 0.72 GB, longest task 85 -> 42 s, peak JVM execution memory of a task 1 -> 1 MB; at 6 GB of input CPU 6328 -> 4254 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 20.59 -> 4.29 GB, longest task 120 -> 64 s, peak JVM execution memory of a task 1 -> 1 MB; with hot keys, at 1 GB of input CPU 1349 -> 1025 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 3.43 -> 0.71 GB, longest task 90 -> 60 s, peak JVM execution memory of a task 1 -> 1 MB.

@@ -178,11 +178,12 @@ def assemble_features(
     """Feature vectors of the kept rows, one output row per non-zero slot: id, slot, value.
 
     IDF and the scale factors are fitted on the same kept rows (all rows for the
-    text-only variant, rows with complete numeric features otherwise).
+    text-only variant, rows with complete numeric features otherwise). The rows' term
+    counts are stored once; fitting and the vectors read them from there.
     """
-    _, featured, hashed = fit_and_featurize(prepared, stop_words, use_numeric)
-    vectors = featured.select(key_col, "features").checkpoint(eager=True)
-    hashed.unpersist()
-    return vectors.select(key_col, F.explode(sparse_entries("features")).alias("_e")).select(
+    used = [key_col, *(NUMERIC_COLS if use_numeric else []), "tf"]
+    counted = with_term_counts(prepared, stop_words).select(used).checkpoint(eager=True)
+    _, featured, _ = fit_and_featurize(counted, stop_words, use_numeric)
+    return featured.select(key_col, F.explode(sparse_entries("features")).alias("_e")).select(
         key_col, F.col("_e.index").cast("int").alias("slot"), F.col("_e.value").alias("value")
     )

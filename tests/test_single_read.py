@@ -2,6 +2,8 @@
 
 from pyspark.sql import functions as F
 
+from polarity.operators import features
+from polarity.operators.terms import sparse_entries
 from polarity.plans.flows import find_mislabelled_posts
 from polarity.plans.training import fit_sentiment_models, naive_bayes
 
@@ -35,3 +37,21 @@ def test_all_folds_share_the_texts(spark, tmp_path):
     judged = find_mislabelled_posts(posts, STOP_WORDS, str(tmp_path / "review"), folds=2)
     assert judged.count() == 60
     assert made.value == 60
+
+
+def test_feature_rows_are_fitted_on_stored_term_counts(spark, monkeypatch):
+    posts, made = counted_posts(spark)
+    late = posts.where("id < 9").withColumn("hour", F.lit(None).cast("int"))
+    rows = posts.unionByName(posts.where("id = 3")).unionByName(late)
+    _, featured, hashed = features.fit_and_featurize(rows, STOP_WORDS)
+    entries = featured.select("id", F.explode(sparse_entries("features")).alias("e"))
+    expected = sorted((r.id, r.e["index"], round(r.e["value"], 9)) for r in entries.collect())
+    hashed.unpersist()
+
+    fit, seen = features.fit_and_featurize, []
+    monkeypatch.setattr(features, "fit_and_featurize", lambda given, *rest: seen.append(given.columns) or fit(given, *rest))
+    before = made.value
+    found = features.assemble_features(rows, STOP_WORDS)
+    assert sorted((r.id, r.slot, round(r.value, 9)) for r in found.collect()) == expected
+    assert "tf" in seen[0] and "clean_text" not in seen[0]
+    assert made.value - before == 70
