conflicting_text_labels: find texts with both labels before counting their posts

Symptom: The query shuffled 478 MB for 76 MB of posts.
Evidence: Each post went through two shuffles as up to three rows with its whole text, although 4,854 of 1.4 million texts have both labels; the test for empty texts also cleaned every text twice.
Fix: A first grouping by a hash of the text finds those labelled both ways; a semi-join keeps only their posts for the exact counts. Spark chooses the kind of join by the measured size.
Effect: at 1 GB of input CPU 818 -> 570 s, shuffle 5.05 -> 1.43 GB, spill 0.00 -> 0.00 GB, read 0.70 -> 1.26 GB, longest task 50 -> 25 s, peak JVM execution memory of a task 705 -> 306 MB; at 6 GB of input CPU 4087 -> 2413 s, shuffle 29.76 -> 8.62 GB, spill 10.39 -> 0.00 GB, read 4.18 -> 7.54 GB, longest task 81 -> 32 s, peak JVM execution memory of a task 772 -> 321 MB; with hot keys, at 1 GB of input CPU 719 -> 534 s, shuffle 5.05 -> 1.42 GB, spill 0.00 -> 0.00 GB, read 0.69 -> 1.25 GB, longest task 40 -> 23 s, peak JVM execution memory of a task 705 -> 306 MB.

@@ -152,15 +152,24 @@ def conflicting_text_labels(posts: DataFrame) -> DataFrame:
     """Cleaned texts labelled both ways: distinct ids per label and distinct authors.
 
     ``posts`` holds target, id, author, clean_text and label. Posts without a target or
-    with an empty cleaned text are left out.
+    with an empty cleaned text are left out. Few texts have both labels, so these are found
+    first, by a hash of the text, and only their posts are counted.
     """
-    known = posts.where(F.col("target").isNotNull())
-    per_text = known.groupBy("clean_text").agg(
+    known = posts.where(F.col("target").isNotNull()).select(
+        "id",
+        "author",
+        "clean_text",
+        F.when(F.col("clean_text") != "", F.col("label")).alias("label"),
+        F.xxhash64("clean_text").alias("text_hash"),
+    )
+    labels = known.groupBy("text_hash").agg(F.min("label").alias("lowest"), F.max("label").alias("highest"))
+    both_ways = labels.where(F.col("lowest") < F.col("highest"))
+    per_text = known.join(both_ways, "text_hash", "left_semi").groupBy("clean_text").agg(
         F.countDistinct(F.when(F.col("label") == 0, F.col("id"))).alias("negative_posts"),
         F.countDistinct(F.when(F.col("label") == 1, F.col("id"))).alias("positive_posts"),
         F.countDistinct("author").alias("authors"),
     )
-    return per_text.where((F.col("negative_posts") > 0) & (F.col("positive_posts") > 0) & (F.col("clean_text") != ""))
+    return per_text.where((F.col("negative_posts") > 0) & (F.col("positive_posts") > 0))
 
 
 def hashtag_sentiment_trend(posts: DataFrame) -> DataFrame:

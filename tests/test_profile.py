@@ -59,3 +59,19 @@ def test_histograms_and_counts_cover_every_row(spark, medium):
     for job in (jobs.hour_distribution, jobs.weekday_distribution, jobs.exclaim_by_label, jobs.weekday_hour_activity):
         assert sum(r.posts for r in job(spark, medium).collect()) == rows
     assert sum(r.posts for r in jobs.label_counts(spark, medium).collect()) == rows
+
+
+def test_only_posts_of_texts_labelled_both_ways_are_counted(spark):
+    rows = [
+        (0, 1, "ann", "good day", 0), (4, 2, "Ann", "good day", 1), (4, 1, "ann", "good day", 1), (4, 2, "Ann", "good day", 1),
+        (0, 3, "bob", "bad day", 0), (None, 4, "bob", "bad day", 1),
+        (0, 5, "bob", "", 0), (4, 6, "bob", "", 1),
+        (0, None, "bob", "no id", 0), (4, 7, "bob", "no id", 1),
+        (0, 8, None, "no author", 0), (4, 9, None, "no author", 1),
+        (0, 10, "bob", None, 0), (4, 11, "bob", None, 1),
+    ]
+    posts = spark.createDataFrame(rows, "target int, id long, author string, clean_text string, label int")
+    found = profile.conflicting_text_labels(posts)
+    assert sorted(map(tuple, found.collect())) == [("good day", 1, 2, 2), ("no author", 1, 1, 0)]
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.index("Aggregate [clean_text") < plan.index("Join LeftSemi")
